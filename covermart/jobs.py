@@ -2,23 +2,538 @@
 
 Every function reads ``<source_dir>/raw_*.parquet`` (and the change feed where
 it needs it), builds what it needs of the star schema lazily and returns a
-DataFrame. Jobs that write tables put them under the session's shared folder
-(see :func:`covermart.session.shared_dir`).
+DataFrame. Jobs that store tables write them under the session's shared folder
+(:func:`covermart.sources.publish.warehouse_root`) and return the stored copy.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from covermart.plans import reports
+from covermart.operators import checks
+from covermart.operators.merge import merge_claim_updates as merge_changes
+from covermart.plans import audits, estimates, reports
+from covermart.plans.metrics import InvalidSlice, query_metrics
+from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_checks, star_tables
 from covermart.plans.star import StarSchema
+from covermart.sources.publish import publish_view, warehouse_root, write_and_read
+from covermart.sources.raw import RawTables, read_claim_updates
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
     return StarSchema.from_source_dir(spark, source_dir)
 
 
+def _mart(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return write_and_read(spark, df, f"{warehouse_root(spark)}/marts/{name}")
+
+
+# Staging: typed projections published as session views.
+
+
+def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged customers, published as the view ``stg_customers``."""
+    return publish_view(_star(spark, source_dir).stg_customers, "stg_customers")
+
+
+def stg_policies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged policies, published as the view ``stg_policies``."""
+    return publish_view(_star(spark, source_dir).stg_policies, "stg_policies")
+
+
+def stg_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged claims, published as the view ``stg_claims``."""
+    return publish_view(_star(spark, source_dir).stg_claims, "stg_claims")
+
+
+def stg_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged transactions, published as the view ``stg_transactions``."""
+    return publish_view(_star(spark, source_dir).stg_transactions, "stg_transactions")
+
+
+# Marts, each written as a table.
+
+
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with age bands, written as a mart table."""
+    return _mart(spark, _star(spark, source_dir).dim_customers, "dim_customers")
+
+
+def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension 2018-01-01 to 2028-12-31, written as a mart table."""
+    return _mart(spark, _star(spark, source_dir).dim_dates, "dim_dates")
+
+
+def fct_policies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy fact with the active flag, written as a mart table."""
+    return _mart(spark, _star(spark, source_dir).fct_policies, "fct_policies")
+
+
+def fct_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim fact with the holder and the settled flag, written as a mart table."""
+    return _mart(spark, _star(spark, source_dir).fct_claims, "fct_claims")
+
+
+def fct_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction fact with the holder and the completed flag, written as a mart table."""
+    return _mart(spark, _star(spark, source_dir).fct_transactions, "fct_transactions")
+
+
+def claims_by_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims rolled up per policy (counted once per matching policy row)."""
+    return _star(spark, source_dir).claims_by_policy
+
+
+def transactions_by_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions rolled up per policy (counted once per matching policy row)."""
+    return _star(spark, source_dir).transactions_by_policy
+
+
+def fct_policy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per policy and holder row with claim and transaction roll-ups, written as a mart."""
+    return _mart(spark, _star(spark, source_dir).fct_policy_summary, "fct_policy_summary")
+
+
+# Reports.
+
+
 def loss_ratio_by_policy_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policies, written premium, settled payout and loss ratio per policy type."""
     star = _star(spark, source_dir)
     return reports.loss_ratio_by_policy_type(star.fct_policies, star.claims_by_policy)
+
+
+def active_policy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active policies per policy type plus an ALL total."""
+    return reports.active_policy_rollup(_star(spark, source_dir).fct_policies)
+
+
+def settlement_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled claims and days to settle per claim category plus an ALL total."""
+    return reports.settlement_time_rollup(_star(spark, source_dir).fct_claims)
+
+
+def _customer_360(star: StarSchema) -> DataFrame:
+    return reports.customer_360(
+        star.dim_customers,
+        star.policies_by_customer,
+        star.claims_by_customer,
+        star.transactions_by_customer,
+    )
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer with policy, claim and transaction totals and a loss ratio."""
+    return _customer_360(_star(spark, source_dir))
+
+
+def top_customers_by_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customer rows with the highest loss ratio."""
+    return reports.top_customers_by_loss_ratio(_customer_360(_star(spark, source_dir)))
+
+
+def premium_collection_by_policy_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Written premium against collected premium per policy type."""
+    return reports.premium_collection_by_policy_type(_star(spark, source_dir).fct_policy_summary)
+
+
+def top_policies_by_transaction_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 policies with the most transactions and their share of all transactions."""
+    return reports.top_policies_by_transaction_count(_star(spark, source_dir).transactions_by_policy)
+
+
+# Governed metrics.
+
+
+def _metrics(spark, source_dir, metrics, group_by=None, where=None) -> DataFrame:
+    return query_metrics(_star(spark, source_dir), metrics, group_by, where)
+
+
+def metric_policy_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy count by policy status."""
+    return _metrics(spark, source_dir, ["policy_count"], ["policy__policy_status"])
+
+
+def metric_active_policies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active policies by the holder's state code."""
+    return _metrics(spark, source_dir, ["active_policies"], ["policy__state_code"])
+
+
+def metric_claim_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim count by claim category."""
+    return _metrics(spark, source_dir, ["claim_count"], ["claim__claim_category"])
+
+
+def metric_settled_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled claims by claim category (0 where none settled)."""
+    return _metrics(spark, source_dir, ["settled_claims"], ["claim__claim_category"])
+
+
+def metric_total_annual_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Written annual premium by customer segment."""
+    return _metrics(spark, source_dir, ["total_annual_premium"], ["policy__customer_segment"])
+
+
+def metric_total_settlement_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled payouts by the holder's age band."""
+    return _metrics(spark, source_dir, ["total_settlement_amount"], ["policy__age_band"])
+
+
+def metric_average_time_to_claim_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days to settle over settled claims, by claim category."""
+    return _metrics(
+        spark, source_dir, ["average_time_to_claim_settlement"], ["claim__claim_category"]
+    )
+
+
+def metric_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loss ratio by policy type."""
+    return _metrics(spark, source_dir, ["loss_ratio"], ["policy__policy_type"])
+
+
+def headline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight metrics, ungrouped, in one row."""
+    return _metrics(
+        spark,
+        source_dir,
+        [
+            "policy_count",
+            "active_policies",
+            "claim_count",
+            "settled_claims",
+            "total_annual_premium",
+            "total_settlement_amount",
+            "average_time_to_claim_settlement",
+            "loss_ratio",
+        ],
+    )
+
+
+def slice_claim_metrics_by_policy_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim metrics sliced by the type of the claim's policy."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["claim_count", "settled_claims", "average_time_to_claim_settlement"],
+        ["policy__policy_type"],
+    )
+
+
+def reject_policy_metric_by_claim_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which metric slices are refused, and the row counts of the allowed ones.
+
+    Policy metrics (premium, payouts, loss ratio, counts) grouped by claim
+    attributes are refused before anything runs; claim metrics by the same
+    attributes run normally.
+    """
+    star = _star(spark, source_dir)
+    attempts = [
+        (metric, dim)
+        for metric in ["total_annual_premium", "loss_ratio", "policy_count", "claim_count"]
+        for dim in ["claim__claim_category", "claim__claim_status"]
+    ]
+    rows = []
+    for metric, dim in attempts:
+        try:
+            result = query_metrics(star, [metric], [dim])
+            rows.append((metric, dim, False, None, result.count()))
+        except InvalidSlice as refused:
+            rows.append((metric, dim, True, str(refused), None))
+    return spark.createDataFrame(
+        rows, "metric string, group_by string, rejected boolean, reason string, result_rows bigint"
+    )
+
+
+def loss_ratio_by_start_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium, settled payouts and loss ratio per policy start year (a cohort view)."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["total_annual_premium", "total_settlement_amount", "loss_ratio"],
+        ["metric_time__year"],
+    )
+
+
+def claims_by_claim_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim count and settled claims per month of filing."""
+    return _metrics(spark, source_dir, ["claim_count", "settled_claims"], ["metric_time__month"])
+
+
+def claim_metrics_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim count and mean settlement days per filing week (Monday start)."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["claim_count", "average_time_to_claim_settlement"],
+        ["metric_time__week"],
+    )
+
+
+def settlement_days_by_settlement_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled claims and mean days to settle per quarter of settlement."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["settled_claims", "average_time_to_claim_settlement"],
+        ["claim__settlement_date__quarter"],
+        where="is_settled_claim",
+    )
+
+
+def policy_metrics_by_state_and_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five policy metrics per holder state and segment."""
+    return _metrics(
+        spark,
+        source_dir,
+        [
+            "policy_count",
+            "active_policies",
+            "total_annual_premium",
+            "total_settlement_amount",
+            "loss_ratio",
+        ],
+        ["policy__state_code", "policy__customer_segment"],
+    )
+
+
+def policy_and_claim_metrics_by_policy_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy and claim metrics side by side per policy type, each on its own grain."""
+    return _metrics(
+        spark,
+        source_dir,
+        [
+            "policy_count",
+            "total_annual_premium",
+            "loss_ratio",
+            "claim_count",
+            "average_time_to_claim_settlement",
+        ],
+        ["policy__policy_type"],
+    )
+
+
+def loss_ratio_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies, premium, settled payouts and loss ratio per holder age band."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["policy_count", "total_annual_premium", "total_settlement_amount", "loss_ratio"],
+        ["policy__age_band"],
+    )
+
+
+def policy_metrics_by_start_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy count, active policies and written premium per start month."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["policy_count", "active_policies", "total_annual_premium"],
+        ["metric_time__month"],
+    )
+
+
+def claim_metrics_by_category_and_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim count, settled claims and mean settlement days per category and status."""
+    return _metrics(
+        spark,
+        source_dir,
+        ["claim_count", "settled_claims", "average_time_to_claim_settlement"],
+        ["claim__claim_category", "claim__claim_status"],
+    )
+
+
+def reconcile_loss_ratio_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loss ratio per policy type from the metric and from the report, and whether they agree."""
+    star = _star(spark, source_dir)
+    metric = query_metrics(star, ["loss_ratio"], ["policy__policy_type"]).select(
+        F.col("policy__policy_type").alias("policy_type"),
+        F.col("loss_ratio").alias("metric_loss_ratio"),
+    )
+    report = reports.loss_ratio_by_policy_type(star.fct_policies, star.claims_by_policy).select(
+        "policy_type", F.col("loss_ratio").alias("report_loss_ratio")
+    )
+    both = (
+        metric.unionByName(report, allowMissingColumns=True)
+        .groupBy("policy_type")
+        .agg(
+            F.first("metric_loss_ratio", ignorenulls=True).alias("metric_loss_ratio"),
+            F.first("report_loss_ratio", ignorenulls=True).alias("report_loss_ratio"),
+        )
+    )
+    m, r = F.col("metric_loss_ratio"), F.col("report_loss_ratio")
+    close = F.abs(m - r) <= F.lit(1e-9) * F.greatest(F.abs(m), F.abs(r))
+    return both.withColumn(
+        "agrees", (m.isNull() & r.isNull()) | (m.isNotNull() & r.isNotNull() & F.coalesce(close, F.lit(False)))
+    )
+
+
+# Calendar slices.
+
+
+def transactions_by_calendar_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction count and completed amount per calendar month and weekend flag.
+
+    Transactions are first summed per date (the map-side aggregate leaves at
+    most one row per date and task), then matched to the calendar, whose size
+    is fixed by its date range, and summed again.
+    """
+    star = _star(spark, source_dir)
+    amount = F.col("transaction_amount")
+    per_day = star.fct_transactions.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("is_completed_transaction"), amount).otherwise(F.lit(0))).alias("completed"),
+    )
+    calendar = star.dim_dates.select("date_day", "year_month", "is_weekend")
+    joined = per_day.join(
+        F.broadcast(calendar), per_day["transaction_date"] == calendar["date_day"], "left"
+    )
+    return joined.groupBy("year_month", "is_weekend").agg(
+        F.sum("n").cast("bigint").alias("transaction_count"),
+        F.coalesce(F.sum("completed"), F.lit(0)).cast("decimal(38,2)").alias("completed_amount"),
+    )
+
+
+def claims_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims filed and settled per weekday name of the calendar (NULL outside it)."""
+    star = _star(spark, source_dir)
+    per_day = star.fct_claims.groupBy("claim_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_settled_claim")).alias("settled")
+    )
+    calendar = star.dim_dates.select("date_day", "day_name")
+    joined = per_day.join(F.broadcast(calendar), per_day["claim_date"] == calendar["date_day"], "left")
+    return joined.groupBy("day_name").agg(
+        F.sum("n").cast("bigint").alias("claim_count"),
+        F.sum("settled").cast("bigint").alias("settled_claims"),
+    )
+
+
+def facts_outside_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows dated before, after or outside the calendar, per fact date column."""
+    star = _star(spark, source_dir)
+    return audits.facts_outside_calendar(
+        [
+            ("fct_policies", star.fct_policies, ["policy_start_date"]),
+            ("fct_claims", star.fct_claims, ["claim_date", "settlement_date"]),
+            ("fct_transactions", star.fct_transactions, ["transaction_date"]),
+        ]
+    )
+
+
+# Data-quality checks.
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged policies with a NULL status."""
+    return checks.check_not_null(_star(spark, source_dir).stg_policies, "policy_status")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy numbers held by more than one policy fact row."""
+    return checks.check_unique(_star(spark, source_dir).fct_policies, "policy_number")
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim fact rows whose policy does not exist among policies."""
+    star = _star(spark, source_dir)
+    return checks.check_relationship(star.fct_claims, "policy_id", star.fct_policies, "policy_id")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged policy statuses outside the documented list, with their counts."""
+    return checks.check_accepted_values(
+        _star(spark, source_dir).stg_policies, "policy_status", DOCUMENTED_POLICY_STATUSES
+    )
+
+
+def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim fact rows with a negative settlement amount."""
+    return checks.check_expression(_star(spark, source_dir).fct_claims, "settlement_amount >= 0")
+
+
+def check_expression_where(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium payments with a negative amount."""
+    return checks.check_expression(
+        _star(spark, source_dir).fct_transactions,
+        "transaction_amount >= 0",
+        scope="transaction_type = 'Premium Payment'",
+    )
+
+
+def check_sources_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 19 source-layer checks on the raw tables."""
+    raw = RawTables.load(spark, source_dir)
+    tables = {
+        "raw_customers": raw.customers,
+        "raw_policies": raw.policies,
+        "raw_claims": raw.claims,
+        "raw_transactions": raw.transactions,
+    }
+    return run_warehouse_checks(spark, tables, layer="sources").drop("layer")
+
+
+def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 94 checks in one audit, kept as an audit table."""
+    star = _star(spark, source_dir)
+    result = run_warehouse_checks(spark, star_tables(star))
+    return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/run_checks")
+
+
+# Change feed.
+
+
+def _merged_claims(spark: SparkSession, source_dir: str, star: StarSchema) -> DataFrame:
+    return merge_changes(star.stg_claims, read_claim_updates(spark, source_dir))
+
+
+def merge_claim_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims after applying the change feed: latest change per claim wins."""
+    return _merged_claims(spark, source_dir, _star(spark, source_dir))
+
+
+def current_settlement_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settlement-time report on the claims as they stand after the change feed."""
+    star = _star(spark, source_dir)
+    current = star.with_claims(_merged_claims(spark, source_dir, star))
+    return reports.settlement_time_rollup(current.fct_claims)
+
+
+def claim_updates_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate deliveries, deletes, unknown claims and late arrivals in the change feed."""
+    raw = RawTables.load(spark, source_dir)
+    return audits.claim_updates_quality(raw.claims, read_claim_updates(spark, source_dir))
+
+
+def duplicate_deliveries_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated rows and ids with conflicting rows in each raw table."""
+    raw = RawTables.load(spark, source_dir)
+    return audits.duplicate_deliveries_report(
+        [
+            ("raw_customers", raw.customers, "customer_id"),
+            ("raw_policies", raw.policies, "policy_id"),
+            ("raw_claims", raw.claims, "claim_id"),
+            ("raw_transactions", raw.transactions, "transaction_id"),
+        ]
+    )
+
+
+def summary_grain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies repeated in the summary and whether policy or holder rows repeat them."""
+    star = _star(spark, source_dir)
+    return audits.summary_grain_audit(
+        star.fct_policy_summary, star.fct_policies, star.dim_customers, hot=star.holder_hot_keys
+    )
+
+
+# Estimates.
+
+
+def approx_settlement_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of days to settle per category."""
+    return estimates.settlement_days_quantiles(_star(spark, source_dir).fct_claims)
+
+
+def approx_distinct_claimants_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers filing claims per month."""
+    return estimates.distinct_claimants_by_month(_star(spark, source_dir).fct_claims)
+

@@ -180,9 +180,9 @@ def _final(m: Metric) -> Column:
 
 
 def _model_result(
-    star: StarSchema, model: str, metrics: list[str], dims: list[_Dim]
+    star: StarSchema, model: str, metrics: list[str], dims: list[_Dim], where: str | None
 ) -> DataFrame:
-    base_metrics = _base_metrics(metrics)
+    base_metrics = [m for m in _base_metrics(metrics) if m.model == model]
     components = [c for m in base_metrics for c in _components(m)]
     own = ENTITY_OF_MODEL[model]
     foreign = [d for d in dims if d.entity not in (None, own)]
@@ -191,17 +191,24 @@ def _model_result(
             f"policy metrics {metrics} cannot be grouped by claim attributes "
             f"{[d.name for d in foreign]}: a policy has many claims, so premium would repeat"
         )
+    policies = star.fct_policy_summary
+    claims = star.fct_claims
+    if where is not None:
+        if model == "policies":
+            policies = policies.where(where)
+        else:
+            claims = claims.where(where)
     if model == "policies":
-        grouped = star.fct_policy_summary.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
+        grouped = policies.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
         partial = grouped.agg(*components)
     elif not foreign:
-        grouped = star.fct_claims.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
+        grouped = claims.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
         partial = grouped.agg(*components)
     else:
         # Claims by policy attributes: pre-aggregate per policy and claim attribute,
         # attach the policy attributes of every matching summary row, re-aggregate.
         local = [d for d in dims if d not in foreign]
-        per_policy = star.fct_claims.groupBy(
+        per_policy = claims.groupBy(
             "policy_id", *[_dim_expr(d, model).alias(d.name) for d in local]
         ).agg(*components)
         policy_side = star.fct_policy_summary.where(F.col("policy_id").isNotNull()).select(
@@ -225,9 +232,17 @@ def _model_result(
     return result.select(*[d.name for d in dims], *[m.name for m in wanted])
 
 
-def query_metrics(star: StarSchema, metrics: list[str], group_by: list[str] | None = None) -> DataFrame:
+def query_metrics(
+    star: StarSchema,
+    metrics: list[str],
+    group_by: list[str] | None = None,
+    where: str | None = None,
+) -> DataFrame:
     """Metrics side by side, grouped by dimension names (none: one total row).
 
+    ``where`` is a SQL condition on the model's own columns, applied to its rows
+    before grouping (e.g. ``"is_settled_claim"`` for claim metrics).
+
     Output columns: the group-by names in order, then the metrics in order.
     Raises :class:`InvalidSlice` for unknown names or a policy metric grouped by
     a claim attribute.
@@ -238,7 +253,7 @@ def query_metrics(star: StarSchema, metrics: list[str], group_by: list[str] | No
         raise InvalidSlice(f"unknown metrics {unknown}; known: {sorted(METRICS)}")
     dims = [_parse(g) for g in group_by]
     models = [m for m in ("policies", "claims") if any(METRICS[n].model == m for n in metrics)]
-    parts = [_model_result(star, model, metrics, dims) for model in models]
+    parts = [_model_result(star, model, metrics, dims, where) for model in models]
     if len(parts) == 1:
         return parts[0].select(*group_by, *metrics)
     combined = parts[0].unionByName(parts[1], allowMissingColumns=True)
