@@ -1,0 +1,2 @@
+-- The dim_dates table as the star schema defines it.
+select * from dim_dates
