@@ -19,6 +19,7 @@ from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_ch
 from covermart.plans.star import StarSchema
 from covermart.sources.publish import publish_view, warehouse_root, write_and_read
 from covermart.sources.raw import RawTables, read_claim_updates
+from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
@@ -537,3 +538,110 @@ def approx_distinct_claimants_by_month(spark: SparkSession, source_dir: str) ->
     """Approximate distinct customers filing claims per month."""
     return estimates.distinct_claimants_by_month(_star(spark, source_dir).fct_claims)
 
+
+
+# Warehouse loads and refreshes (tables written under the shared folder).
+
+
+def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the five raw exports unchanged in the raw layer; rows read per table."""
+    from covermart.plans.refresh import load_raw_sources as load
+
+    return load(spark, source_dir, f"{warehouse_root(spark)}/raw")
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh: raw layer, staging views, six marts and 94 checks, published together."""
+    from covermart.plans.refresh import refresh_warehouse
+
+    return refresh_warehouse(spark, source_dir, f"{warehouse_root(spark)}/warehouse")
+
+
+def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restart a refresh: tables a stopped run finished are kept, the rest are rebuilt.
+
+    A completed run with the same inputs makes this a no-op that returns its report.
+    """
+    from covermart.plans.refresh import refresh_warehouse
+
+    return refresh_warehouse(spark, source_dir, f"{warehouse_root(spark)}/warehouse")
+
+
+# Incremental maintenance.
+
+
+def incremental_policy_summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute only the summary rows of policies the claim change feed touched.
+
+    The summary built before the changes is stored first; the refreshed one is
+    written as a new version beside it, so the old one stays readable until then.
+    """
+    from covermart.plans.incremental import refresh_policy_summary, touched_policies
+
+    star = _star(spark, source_dir)
+    root = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}"
+    before = write_and_read(spark, star.fct_policy_summary, f"{root}/fct_policy_summary/v=0")
+    updates = read_claim_updates(spark, source_dir)
+    current = merge_changes(star.stg_claims, updates)
+    touched = touched_policies(star.stg_claims, updates)
+    after = refresh_policy_summary(spark, before, star.raw, current, touched)
+    return write_and_read(spark, after, f"{root}/fct_policy_summary/v=1")
+
+
+def _tag(source_dir: str) -> str:
+    import hashlib
+
+    return hashlib.sha256(source_dir.encode()).hexdigest()[:12]
+
+
+# Streaming jobs over the raw files (run until everything available is processed).
+
+
+def _stream_dirs(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
+    base = f"{warehouse_root(spark)}/streams/{job}/{_tag(source_dir)}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_transactions_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw transactions into the transaction fact (restartable from its checkpoint)."""
+    from covermart.streaming import jobs as streams
+
+    table, checkpoint = _stream_dirs(spark, "transactions_to_fact", source_dir)
+    star = _star(spark, source_dir)
+    source = streams.read_stream(spark, source_dir, RAW_TRANSACTIONS, "raw_transactions*.parquet")
+    streams.transactions_to_fact(spark, source, star.stg_policies, table, checkpoint)
+    return streams.read_transaction_fact(spark, table)
+
+
+def stream_policy_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw transactions into running per-policy collections."""
+    from covermart.operators.rollups import policy_row_counts
+    from covermart.streaming import jobs as streams
+
+    table, checkpoint = _stream_dirs(spark, "policy_collections", source_dir)
+    star = _star(spark, source_dir)
+    rows = write_and_read(spark, policy_row_counts(star.stg_policies), f"{table}_policy_rows")
+    source = streams.read_stream(spark, source_dir, RAW_TRANSACTIONS, "raw_transactions*.parquet")
+    streams.policy_collections(spark, source, rows, table, checkpoint)
+    return streams.read_policy_collections(spark, table)
+
+
+def stream_daily_transaction_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw transactions into running daily counts and completed amounts."""
+    from covermart.streaming import jobs as streams
+
+    table, checkpoint = _stream_dirs(spark, "daily_transaction_totals", source_dir)
+    source = streams.read_stream(spark, source_dir, RAW_TRANSACTIONS, "raw_transactions*.parquet")
+    streams.daily_transaction_totals(spark, source, table, checkpoint)
+    return streams.read_daily_transaction_totals(spark, table)
+
+
+def stream_claim_updates_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the claim change feed into the claims table, latest change winning."""
+    from covermart.streaming import jobs as streams
+
+    table, checkpoint = _stream_dirs(spark, "claim_updates_merge", source_dir)
+    star = _star(spark, source_dir)
+    source = streams.read_stream(spark, source_dir, CLAIM_UPDATES, "claim_updates*.parquet")
+    streams.claim_updates_merge(spark, source, table, checkpoint)
+    return streams.read_merged_claims(spark, star.stg_claims, table)

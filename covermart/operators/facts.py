@@ -73,12 +73,15 @@ def fct_claims(stg_claims: DataFrame, stg_policies: DataFrame, **join_options) -
 
 
 def fct_transactions(
-    stg_transactions: DataFrame, stg_policies: DataFrame, **join_options
+    stg_transactions: DataFrame, stg_policies: DataFrame, carry: list[str] = (), **join_options
 ) -> DataFrame:
-    """Transactions with the holder of each matching policy row and ``is_completed_transaction``."""
+    """Transactions with the holder of each matching policy row and ``is_completed_transaction``.
+
+    ``carry`` names extra staged columns kept at the end (e.g. a batch name).
+    """
     joined = lookup_join(
         stg_transactions, policy_holders(stg_policies), "policy_id", **join_options
     )
     return joined.withColumn(
         "is_completed_transaction", flag_equals("transaction_status", "Completed")
-    ).select(*FCT_TRANSACTION_COLUMNS)
+    ).select(*FCT_TRANSACTION_COLUMNS, *carry)

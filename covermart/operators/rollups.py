@@ -39,7 +39,7 @@ def _completed(df: DataFrame) -> Column:
     return flag_equals("transaction_status", "Completed")
 
 
-def _claim_measures(df: DataFrame) -> list[Column]:
+def claim_measures(df: DataFrame) -> list[Column]:
     settled = _settled(df)
     return [
         F.count(F.lit(1)).alias("claim_count"),
@@ -51,7 +51,7 @@ def _claim_measures(df: DataFrame) -> list[Column]:
     ]
 
 
-def _transaction_measures(df: DataFrame) -> list[Column]:
+def transaction_measures(df: DataFrame) -> list[Column]:
     completed = _completed(df)
     amount = F.col("transaction_amount")
 
@@ -69,13 +69,13 @@ def _transaction_measures(df: DataFrame) -> list[Column]:
 def claims_by_policy(fct_claims: DataFrame) -> DataFrame:
     """One row per policy_id (NULL one group): claim_count, settled_claim_count,
     total_claim_amount and total_settlement_paid (settled claims only)."""
-    return fct_claims.groupBy("policy_id").agg(*_claim_measures(fct_claims))
+    return fct_claims.groupBy("policy_id").agg(*claim_measures(fct_claims))
 
 
 def transactions_by_policy(fct_transactions: DataFrame) -> DataFrame:
     """One row per policy_id (NULL one group): completed premium paid, completed
     adjustments, completed net collected (any type) and transaction_count (any status)."""
-    return fct_transactions.groupBy("policy_id").agg(*_transaction_measures(fct_transactions))
+    return fct_transactions.groupBy("policy_id").agg(*transaction_measures(fct_transactions))
 
 
 def policy_row_counts(stg_policies: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _times_policy_rows(
 
 def claims_by_policy_from_staged(stg_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
     """Same result as ``claims_by_policy(fct_claims(...))`` without the row-level join."""
-    rollup = stg_claims.groupBy("policy_id").agg(*_claim_measures(stg_claims))
+    rollup = stg_claims.groupBy("policy_id").agg(*claim_measures(stg_claims))
     return _times_policy_rows(rollup, stg_policies, CLAIM_COUNTS, CLAIM_SUMS)
 
 
@@ -114,7 +114,7 @@ def transactions_by_policy_from_staged(
     stg_transactions: DataFrame, stg_policies: DataFrame
 ) -> DataFrame:
     """Same result as ``transactions_by_policy(fct_transactions(...))`` without the row-level join."""
-    rollup = stg_transactions.groupBy("policy_id").agg(*_transaction_measures(stg_transactions))
+    rollup = stg_transactions.groupBy("policy_id").agg(*transaction_measures(stg_transactions))
     return _times_policy_rows(rollup, stg_policies, TRANSACTION_COUNTS, TRANSACTION_SUMS)
 
 
@@ -190,7 +190,7 @@ def policies_by_customer(fct_policies: DataFrame) -> DataFrame:
     )
 
 
-def _customer_claim_measures() -> list[Column]:
+def _customerclaim_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("claim_count"),
         money_sum("claim_amount").alias("total_claim_amount"),
@@ -198,7 +198,7 @@ def _customer_claim_measures() -> list[Column]:
     ]
 
 
-def _customer_transaction_measures() -> list[Column]:
+def _customertransaction_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("transaction_count"),
         money_sum("transaction_amount").alias("total_transaction_amount"),
@@ -211,7 +211,7 @@ def claims_by_customer(fct_claims: DataFrame) -> DataFrame:
     return (
         fct_claims.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(*_customer_claim_measures())
+        .agg(*_customerclaim_measures())
     )
 
 
@@ -220,7 +220,7 @@ def transactions_by_customer(fct_transactions: DataFrame) -> DataFrame:
     return (
         fct_transactions.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(*_customer_transaction_measures())
+        .agg(*_customertransaction_measures())
     )
 
 

@@ -54,8 +54,11 @@ def stg_claims(raw_claims: DataFrame) -> DataFrame:
     )
 
 
-def stg_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Transactions with the signed amount as ``decimal(18,2)`` and the date as a date."""
+def stg_transactions(raw_transactions: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Transactions with the signed amount as ``decimal(18,2)`` and the date as a date.
+
+    ``carry`` names extra columns passed through unchanged (e.g. a batch name).
+    """
     return raw_transactions.select(
         F.col("transaction_id").cast("bigint").alias("transaction_id"),
         F.col("policy_id").cast("bigint").alias("policy_id"),
@@ -63,6 +66,7 @@ def stg_transactions(raw_transactions: DataFrame) -> DataFrame:
         F.col("transaction_status"),
         strict_decimal("transaction_amount").alias("transaction_amount"),
         strict_date("transaction_date").alias("transaction_date"),
+        *carry,
     )
 
 
