@@ -17,6 +17,7 @@ from covermart.plans import audits, estimates, reports
 from covermart.plans.metrics import InvalidSlice, query_metrics
 from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_checks, star_tables
 from covermart.plans.star import StarSchema
+from covermart.session import shared_dir
 from covermart.sources.publish import publish_view, warehouse_root, write_and_read
 from covermart.sources.raw import RawTables, read_claim_updates
 from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
@@ -645,3 +646,15 @@ def stream_claim_updates_merge(spark: SparkSession, source_dir: str) -> DataFram
     source = streams.read_stream(spark, source_dir, CLAIM_UPDATES, "claim_updates*.parquet")
     streams.claim_updates_merge(spark, source, table, checkpoint)
     return streams.read_merged_claims(spark, star.stg_claims, table)
+
+
+def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a denial score on decided claims and score every open claim."""
+    from covermart.plans import denial_model
+
+    star = _star(spark, source_dir)
+    features = denial_model.claim_features(star.stg_claims, star.stg_policies, star.stg_customers)
+    shared_dir(spark)
+    features = features.checkpoint()
+    model = denial_model.train(features)
+    return denial_model.score_open_claims(model, features)
