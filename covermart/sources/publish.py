@@ -13,8 +13,15 @@ from pyspark.sql.utils import AnalysisException
 from covermart.session import shared_dir
 
 
+WAREHOUSE_DIR_CONF = "covermart.warehouse.dir"
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Default warehouse folder: ``covermart`` under the session's shared folder."""
+    """Warehouse folder: the session setting ``covermart.warehouse.dir`` when given,
+    else ``covermart`` under the session's shared folder."""
+    configured = spark.conf.get(WAREHOUSE_DIR_CONF, None)
+    if configured:
+        return configured.rstrip("/")
     return f"{shared_dir(spark)}/covermart"
 
 

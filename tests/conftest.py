@@ -12,6 +12,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from covermart.session import RECOMMENDED_CONF
@@ -32,16 +33,14 @@ def spark() -> SparkSession:
     builder = SparkSession.builder.master("local[4]").appName("covermart-tests")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="covermart-test-"))
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="covermart-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
