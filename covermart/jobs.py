@@ -8,6 +8,7 @@ DataFrame. Jobs that store tables write them under the session's shared folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -475,10 +476,25 @@ def check_sources_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 94 checks in one audit, kept as an audit table."""
+    """All 94 checks in one audit, kept as an audit table.
+
+    The three row-level marts are persisted (memory, then disk) while the
+    audit runs, so the several checks on each do not rebuild its joins; lost
+    blocks are recomputed from lineage.
+    """
     star = _star(spark, source_dir)
-    result = run_warehouse_checks(spark, star_tables(star))
-    return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/run_checks")
+    tables = star_tables(star)
+    kept = [tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in PERSISTED_FOR_CHECKS]
+    tables.update(dict(zip(PERSISTED_FOR_CHECKS, kept)))
+    try:
+        result = run_warehouse_checks(spark, tables)
+        return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/run_checks")
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
+PERSISTED_FOR_CHECKS = ["fct_claims", "fct_transactions", "fct_policy_summary"]
 
 
 # Change feed.

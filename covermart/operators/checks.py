@@ -132,39 +132,70 @@ def _stack(one_row: DataFrame, checks: list[Check]) -> DataFrame:
     )
 
 
-def _unique_failures(df: DataFrame, checks: list[Check]) -> list[DataFrame]:
-    """Distinct non-NULL values held by more than one row, for several columns in one scan.
+def _row_level_pass(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Not-NULL, expression and accepted-values checks of one table in one aggregate."""
+    one = df.agg(*[_row_level_failures(c).alias(f"f{i}") for i, c in enumerate(checks)])
+    return _stack(one, checks)
 
-    With several columns, one grouping-sets aggregation counts each column's
-    values (Spark expands every row once per set), and ``grouping_id`` tells the
-    sets apart, so a real NULL value is never confused with a rolled-up one.
+
+def _unique_pass(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Values held by more than one row, for every unique-checked column in one scan.
+
+    One grouping-sets aggregate counts the values of each column (Spark expands
+    each row once per column), then a global aggregate counts the repeated
+    non-NULL values per column; ``grouping_id`` tells the columns apart, so a
+    real NULL value is never mistaken for a rolled-up one.
     """
     columns = [c.column for c in checks]
     if len(columns) == 1:
-        col = columns[0]
-        dup = (
-            df.where(F.col(col).isNotNull())
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.count_if(F.col("n") > 1).alias("failures"))
-        )
-        return [dup.select(*_label(checks[0]), "failures")]
-    grouped = (
-        df.select(*columns)
-        .groupingSets([[c] for c in columns], *columns)
-        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
-    )
+        col = F.col(columns[0])
+        counts = df.where(col.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+        return _stack(counts.agg(F.count_if(F.col("__n") > 1).alias("f0")), checks)
     width = len(columns)
     set_ids = [(1 << width) - 1 - (1 << (width - 1 - i)) for i in range(width)]
-    counted = grouped.agg(
+    grouped = df.groupingSets([[c] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")
+    )
+    gid, n = F.col("__gid"), F.col("__n")
+    one = grouped.agg(
         *[
-            F.count_if(
-                (F.col("gid") == gid) & F.col(c.column).isNotNull() & (F.col("n") > 1)
-            ).alias(f"f{i}")
-            for i, (c, gid) in enumerate(zip(checks, set_ids))
+            F.count_if((gid == g) & F.col(c.column).isNotNull() & (n > 1)).alias(f"f{i}")
+            for i, (c, g) in enumerate(zip(checks, set_ids))
+        ]
+    )
+    return _stack(one, checks)
+
+
+def _relationship_failures(
+    tables: dict[str, DataFrame], parent: str, parent_field: str, checks: list[Check]
+) -> DataFrame:
+    """All relationship checks against one parent key in a single anti join.
+
+    The non-NULL child keys of every check are stacked with the check's index;
+    one anti join against the parent's distinct keys leaves the orphans, which
+    are counted per check, so each parent's keys are shuffled once.
+    """
+    children = _union(
+        [
+            tables[c.table]
+            .select(F.lit(i).alias("__check"), F.col(c.column).alias("__key"))
+            .where(F.col("__key").isNotNull())
+            for i, c in enumerate(checks)
         ]
     )
-    return [_stack(counted, checks)]
+    parent_keys = (
+        tables[parent].select(F.col(parent_field).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    )
+    orphans = children.join(parent_keys, "__key", "left_anti")
+    counted = orphans.agg(*[F.count_if(F.col("__check") == i).alias(f"f{i}") for i in range(len(checks))])
+    return _stack(counted, checks)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for p in parts:
+        out = p if out is None else out.unionByName(p)
+    return out
 
 
 def run_checks(
@@ -175,6 +206,9 @@ def run_checks(
 ) -> DataFrame:
     """Evaluate ``checks`` over ``tables`` (name -> DataFrame); optionally one layer only.
 
+    One aggregate per table covers its not-NULL, expression and accepted-values
+    checks, one more all its uniqueness checks, and one anti join per parent
+    table covers the relationship checks that point to it.
     Output: layer, table_name, check_name, column_name, failures, passed.
     """
     selected = [c for c in checks if layer is None or c.layer == layer]
@@ -190,24 +224,20 @@ def run_checks(
 
     parts: list[DataFrame] = []
     for table, group in by_table.items():
-        df = tables[table]
         if group.row_level:
-            fused = df.agg(
-                *[_row_level_failures(c).alias(f"f{i}") for i, c in enumerate(group.row_level)]
-            )
-            parts.append(_stack(fused, group.row_level))
+            parts.append(_row_level_pass(tables[table], group.row_level))
         if group.unique:
-            parts.extend(_unique_failures(df, group.unique))
+            parts.append(_unique_pass(tables[table], group.unique))
+    by_parent: dict[tuple[str, str], list[Check]] = {}
+    for group in by_table.values():
         for c in group.relationships:
-            orphans = check_relationship(df.select(c.column), c.column, tables[c.parent], c.parent_field)
-            parts.append(orphans.agg(*_label(c), F.count(F.lit(1)).alias("failures")))
+            by_parent.setdefault((c.parent, c.parent_field), []).append(c)
+    for (parent, parent_field), rel_checks in by_parent.items():
+        parts.append(_relationship_failures(tables, parent, parent_field, rel_checks))
 
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.select(
+    return _union(parts).select(
         "layer",
         "table_name",
         "check_name",

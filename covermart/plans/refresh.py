@@ -150,10 +150,17 @@ def refresh_warehouse(
     checks = step("audit/checks", lambda: run_warehouse_checks(spark, tables))
 
     def report() -> DataFrame:
-        counts = [("raw", t, raw[t].count()) for t in WAREHOUSE_SOURCES]
-        counts += [("staging", t, staged[t].count()) for t in STAGING]
-        counts += [("marts", t, marts[t].count()) for t in MARTS]
-        sizes = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+        layered = [("raw", t, raw[t]) for t in WAREHOUSE_SOURCES]
+        layered += [("staging", t, staged[t]) for t in STAGING]
+        layered += [("marts", t, marts[t]) for t in MARTS]
+        sizes = None
+        for layer, name, df in layered:
+            counted = df.agg(
+                F.lit(layer).alias("layer"),
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("row_count"),
+            )
+            sizes = counted if sizes is None else sizes.unionByName(counted)
         failed = checks.groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
         return sizes.join(failed, "table_name", "left").select(
             "layer",

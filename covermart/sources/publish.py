@@ -40,9 +40,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder was fully written (its ``_SUCCESS`` marker exists)."""
+    """Whether a table folder was fully written (its ``_SUCCESS`` marker exists).
+
+    Creating the reader resolves the path on the driver; no job is started.
+    """
     try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        spark.read.text(f"{path}/_SUCCESS")
         return True
     except AnalysisException:
         return False
