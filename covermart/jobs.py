@@ -375,39 +375,38 @@ def reconcile_loss_ratio_routes(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def transactions_by_calendar_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transaction count and completed amount per calendar month and weekend flag.
-
-    Transactions are first summed per date (the map-side aggregate leaves at
-    most one row per date and task), then matched to the calendar, whose size
-    is fixed by its date range, and summed again.
-    """
+    """Transaction count and completed amount per calendar month and weekend flag."""
     star = _star(spark, source_dir)
-    amount = F.col("transaction_amount")
-    per_day = star.fct_transactions.groupBy("transaction_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("is_completed_transaction"), amount).otherwise(F.lit(0))).alias("completed"),
-    )
-    calendar = star.dim_dates.select("date_day", "year_month", "is_weekend")
-    joined = per_day.join(
-        F.broadcast(calendar), per_day["transaction_date"] == calendar["date_day"], "left"
+    completed = F.when(F.col("is_completed_transaction"), F.col("transaction_amount")).otherwise(F.lit(0))
+    sliced = reports.slice_by_calendar(
+        star.fct_transactions,
+        "transaction_date",
+        star.dim_dates,
+        ["year_month", "is_weekend"],
+        {"transaction_count": F.count(F.lit(1)), "completed_amount": F.sum(completed)},
     )
-    return joined.groupBy("year_month", "is_weekend").agg(
-        F.sum("n").cast("bigint").alias("transaction_count"),
-        F.coalesce(F.sum("completed"), F.lit(0)).cast("decimal(38,2)").alias("completed_amount"),
+    return sliced.select(
+        "year_month",
+        "is_weekend",
+        F.col("transaction_count").cast("bigint").alias("transaction_count"),
+        F.coalesce(F.col("completed_amount"), F.lit(0)).cast("decimal(38,2)").alias("completed_amount"),
     )
 
 
 def claims_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims filed and settled per weekday name of the calendar (NULL outside it)."""
     star = _star(spark, source_dir)
-    per_day = star.fct_claims.groupBy("claim_date").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_settled_claim")).alias("settled")
+    sliced = reports.slice_by_calendar(
+        star.fct_claims,
+        "claim_date",
+        star.dim_dates,
+        ["day_name"],
+        {"claim_count": F.count(F.lit(1)), "settled_claims": F.count_if(F.col("is_settled_claim"))},
     )
-    calendar = star.dim_dates.select("date_day", "day_name")
-    joined = per_day.join(F.broadcast(calendar), per_day["claim_date"] == calendar["date_day"], "left")
-    return joined.groupBy("day_name").agg(
-        F.sum("n").cast("bigint").alias("claim_count"),
-        F.sum("settled").cast("bigint").alias("settled_claims"),
+    return sliced.select(
+        "day_name",
+        F.col("claim_count").cast("bigint").alias("claim_count"),
+        F.col("settled_claims").cast("bigint").alias("settled_claims"),
     )
 
 

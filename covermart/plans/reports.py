@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermart.functions.columns import SUM_MONEY, exact_round1, money_sum, safe_ratio
@@ -211,3 +211,27 @@ def top_policies_by_transaction_count(transactions_by_policy: DataFrame, n: int
         "total_net_premium_collected",
         F.try_divide(F.col("transaction_count").cast("double"), F.lit(float(total)) if total else F.lit(None).cast("double")).alias("share"),
     ).orderBy("rank")
+
+
+def slice_by_calendar(
+    fact: DataFrame,
+    date_column: str,
+    calendar: DataFrame,
+    attributes: list[str],
+    measures: dict[str, Column],
+) -> DataFrame:
+    """Group a fact by attributes of the calendar row of its date.
+
+    ``measures`` maps output names to additive aggregates over fact rows (counts
+    or sums). The fact is first aggregated per date, which leaves at most one
+    row per date and task before the shuffle; the per-date rows are matched to
+    the calendar (a left join: dates outside it, or NULL, keep NULL attributes)
+    and summed again. The calendar is broadcast: its size is fixed by its date
+    range, not by the data.
+    """
+    per_day = fact.groupBy(F.col(date_column).alias("__day")).agg(
+        *[agg.alias(name) for name, agg in measures.items()]
+    )
+    days = calendar.select("date_day", *attributes)
+    joined = per_day.join(F.broadcast(days), per_day["__day"] == days["date_day"], "left")
+    return joined.groupBy(*attributes).agg(*[F.sum(name).alias(name) for name in measures])
