@@ -5,9 +5,10 @@ and rows with a NULL key all hash to the same shuffle partition. A plain
 sort-merge join then sends that whole group to one task. ``lookup_join`` salts
 the join instead:
 
-* the keys that hold at least ``min_share`` of the fact's rows are found on a
-  sample; there can be at most ``1 / min_share`` of them, so the list is small
-  by construction and safe to broadcast;
+* the keys that hold at least ``min_share`` of the fact's rows, and more rows
+  than one task should process, are found on a sample; there can be at most
+  ``1 / min_share`` of them, so the list is small by construction and safe to
+  broadcast;
 * each fact row of a hot key gets a salt in ``[0, splits_k)`` from a hash of the
   row, and each lookup row of that key is repeated once per salt value, so the
   hot group is spread over ``splits_k`` tasks and every match is still made
@@ -36,29 +37,38 @@ def default_splits(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+# A key is worth splitting only when it alone holds more rows than one task
+# should process; below this many rows a whole group fits one task comfortably.
+MIN_HOT_ROWS = 500_000
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
     *,
     min_share: float = 0.01,
+    min_rows: int = MIN_HOT_ROWS,
     sample_rows: int = 1_000_000,
     seed: int = 7,
 ) -> list[tuple[object, float]]:
-    """Non-NULL keys holding at least ``min_share`` of ``df``'s rows, with their share.
+    """Non-NULL keys holding at least ``min_share`` of ``df``'s rows (and at least
+    ``min_rows`` rows), with their share.
 
     Shares are estimated on a sample of about ``sample_rows`` rows; at most
     ``ceil(1 / min_share)`` keys are returned, so the result is bounded whatever
-    the data. An estimate only steers work placement; it never changes results.
+    the data. A table too small for any key to reach ``min_rows`` is not
+    sampled at all. An estimate only steers work placement; it never changes
+    results.
     """
     total = df.count()
-    if total == 0:
+    if total == 0 or total < min_rows:
         return []
     fraction = min(1.0, sample_rows / total)
     keys = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         keys = keys.sample(withReplacement=False, fraction=fraction, seed=seed)
     expected = fraction * total
-    threshold = max(2.0, min_share * expected)
+    threshold = max(2.0, min_share * expected, min_rows * fraction)
     limit = math.ceil(1 / min_share)
     rows = (
         keys.groupBy(key)

@@ -20,7 +20,7 @@ def test_salted_join_equals_plain_join_with_hot_and_null_keys(spark):
     # Lookup rows repeat some keys (two rows for key 7 and key 3) and miss others.
     lookup_rows = [(k, f"c{k}") for k in range(1, 50)] + [(7, "c7b"), (3, "c3b")]
     lookup = spark.createDataFrame(lookup_rows, "k long, c string")
-    hot = hot_keys(fact, "k", min_share=0.05)
+    hot = hot_keys(fact, "k", min_share=0.05, min_rows=0)
     assert hot and hot[0][0] == 7 and len(hot) <= 20
     salted = lookup_join(fact, lookup, "k", hot=hot, splits=8)
     plain = fact.join(lookup, "k", "left").select("id", "k", "v", "c")
@@ -38,5 +38,26 @@ def test_join_without_hot_keys_spreads_nulls_only(spark):
 
 def test_hot_key_list_is_bounded(spark):
     fact = spark.range(10_000).selectExpr("id % 1000 as k")
-    assert hot_keys(fact, "k", min_share=0.01) == []
-    assert len(hot_keys(spark.range(100).selectExpr("id % 4 as k"), "k", min_share=0.2)) == 4
+    assert hot_keys(fact, "k", min_share=0.01, min_rows=0) == []
+    assert len(hot_keys(spark.range(100).selectExpr("id % 4 as k"), "k", min_share=0.2, min_rows=0)) == 4
+    assert hot_keys(spark.range(100).selectExpr("id % 4 as k"), "k", min_share=0.2) == []
+
+
+def test_salting_applies_to_real_hot_key(spark):
+    # Salting is exercised at full size: a key above the row floor is found.
+    fact = spark.range(600_000).selectExpr("case when id % 3 = 0 then 1 else id end as k")
+    hot = hot_keys(fact, "k", min_rows=100_000)
+    assert [k for k, _ in hot] == [1]
+
+
+def test_fact_with_salted_hot_policy_equals_unsalted_fact(spark):
+    from covermart.operators import facts
+    from covermart.plans.star import StarSchema
+    from tests.conftest import data_dir
+
+    star = StarSchema.from_source_dir(spark, data_dir("odd"))
+    hot = hot_keys(star.raw.transactions, "policy_id", min_rows=0)
+    assert hot, "the odd copy has a policy holding a tenth of the transactions"
+    salted = facts.fct_transactions(star.stg_transactions, star.stg_policies, hot=hot, splits=8)
+    plain = facts.fct_transactions(star.stg_transactions, star.stg_policies, hot=[])
+    assert _rows(salted) == _rows(plain)
