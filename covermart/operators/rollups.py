@@ -163,6 +163,7 @@ def fct_policy_summary(
         F.col("customer_id").isNotNull()
     )
     join_options.setdefault("detect_on", fct_policies)
+    join_options.setdefault("spread_by", ["policy_id", "policy_number"])
     joined = lookup_join(base, holders, "customer_id", **join_options)
     zero_default = {c: "bigint" for c in TRANSACTION_COUNTS + CLAIM_COUNTS}
     zero_default.update({c: SUM_MONEY for c in TRANSACTION_SUMS + CLAIM_SUMS})

@@ -89,18 +89,23 @@ def lookup_join(
     hot: list[tuple[object, float]] | None = None,
     detect_on: DataFrame | None = None,
     splits: int | None = None,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """``fact LEFT JOIN lookup USING (key)`` with hot and NULL keys spread over many tasks.
 
     ``hot`` lists (key, share) pairs; when omitted they are detected on
-    ``detect_on`` (default: ``fact``). ``lookup`` must not repeat fact column
-    names other than ``key``. Output columns: the fact's, then the lookup's.
+    ``detect_on`` (default: ``fact``). ``spread_by`` names the fact columns
+    hashed into the salt (default: all); naming a few that differ between rows
+    of one key, such as the fact's id, keeps the other columns prunable.
+    ``lookup`` must not repeat fact column names other than ``key``. Output
+    columns: the fact's, then the lookup's.
     """
     spark = fact.sparkSession
     parts = splits or default_splits(spark)
     if hot is None:
         hot = hot_keys(detect_on if detect_on is not None else fact, key)
-    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(parts))
+    row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or fact.columns)])
+    row_salt = F.pmod(row_hash, F.lit(parts))
     k = F.col(key)
 
     if not hot:
@@ -120,7 +125,7 @@ def lookup_join(
     salted_fact = fact.join(hot_df, key, "left").withColumn(
         SALT,
         F.when(k.isNull(), row_salt)
-        .when(n.isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), n))
+        .when(n.isNotNull(), F.pmod(row_hash, n))
         .otherwise(F.lit(0).cast("long")),
     )
     salted_lookup = lookup.join(hot_df, key, "left").withColumn(

@@ -53,8 +53,8 @@ def claim_features(stg_claims: DataFrame, stg_policies: DataFrame, stg_customers
     claims = stg_claims.select(
         "claim_id", "policy_id", "claim_category", "claim_status", "claim_amount", "claim_date"
     )
-    with_policy = lookup_join(claims, policies, "policy_id")
-    rows = lookup_join(with_policy, holders, "customer_id")
+    with_policy = lookup_join(claims, policies, "policy_id", spread_by=["claim_id"])
+    rows = lookup_join(with_policy, holders, "customer_id", spread_by=["claim_id"])
     amount = F.coalesce(F.col("claim_amount").cast("double"), F.lit(0.0))
     coverage = F.col("coverage_amount").cast("double")
     return rows.select(
