@@ -7,7 +7,8 @@ latest manifest (:func:`published_tables`), so they never see a half-written
 table or a mix of two runs: until a run publishes, the previous complete set
 stays current.
 
-Each table is written whole, and a table whose folder already carries Spark's
+Tables of one layer are written by concurrent Spark jobs. Each table is
+written whole, and a table whose folder already carries Spark's
 ``_SUCCESS`` marker is not written again. A refresh that stopped part-way is
 therefore resumed by running it again with the same inputs: finished tables
 are kept, an unfinished one is rewritten from scratch. Once a run is
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,10 +121,19 @@ def refresh_warehouse(
                 on_table_written(name)
         return spark.read.parquet(path)
 
-    raw = {
-        t: step(f"raw/{t}", lambda t=t: read_raw(spark, table_path(source_dir, t), t))
-        for t in WAREHOUSE_SOURCES
-    }
+    def steps(todo: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        # Tables of one layer do not depend on each other: their jobs are
+        # submitted together so small tables do not leave executors idle.
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            futures = {name: pool.submit(step, name, make) for name, make in todo.items()}
+            return {name.split("/", 1)[1]: future.result() for name, future in futures.items()}
+
+    raw = steps(
+        {
+            f"raw/{t}": (lambda t=t: read_raw(spark, table_path(source_dir, t), t))
+            for t in WAREHOUSE_SOURCES
+        }
+    )
     raw_tables = RawTables(
         customers=raw["raw_customers"],
         policies=raw["raw_policies"],
@@ -132,9 +143,13 @@ def refresh_warehouse(
     star = StarSchema(spark, raw_tables)
     staged = {name: publish_view(getattr(star, name), name) for name in STAGING}
 
-    marts: dict[str, DataFrame] = {}
-    for name in ["dim_customers", "dim_dates", "fct_policies", "fct_claims", "fct_transactions"]:
-        marts[name] = step(f"marts/{name}", lambda name=name: getattr(star, name))
+    star.hot_join_keys()
+    marts = steps(
+        {
+            f"marts/{name}": (lambda name=name: getattr(star, name))
+            for name in ["dim_customers", "dim_dates", "fct_policies", "fct_claims", "fct_transactions"]
+        }
+    )
     marts["fct_policy_summary"] = step(
         "marts/fct_policy_summary",
         lambda: rollups.fct_policy_summary(

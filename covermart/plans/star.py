@@ -66,15 +66,38 @@ class StarSchema:
     def fct_policies(self) -> DataFrame:
         return facts.fct_policies(self.stg_policies)
 
+    # hot join keys (each detection is two small jobs, done once per schema)
+    @cached_property
+    def claim_hot_keys(self) -> list:
+        claims = self.raw.claims if self._stg_claims_override is None else self.stg_claims
+        return hot_keys(claims, "policy_id")
+
+    @cached_property
+    def transaction_hot_keys(self) -> list:
+        return hot_keys(self.raw.transactions, "policy_id")
+
+    @cached_property
+    def holder_hot_keys(self) -> list:
+        return hot_keys(self.raw.policies, "customer_id")
+
+    def hot_join_keys(self) -> dict[str, list]:
+        """Hot keys of every salted join, detected now if not yet (e.g. before
+        facts are built from several threads) and cached for later use."""
+        return {
+            "claims.policy_id": self.claim_hot_keys,
+            "transactions.policy_id": self.transaction_hot_keys,
+            "policies.customer_id": self.holder_hot_keys,
+        }
+
     @cached_property
     def fct_claims(self) -> DataFrame:
-        hot = hot_keys(self.raw.claims if self._stg_claims_override is None else self.stg_claims, "policy_id")
-        return facts.fct_claims(self.stg_claims, self.stg_policies, hot=hot)
+        return facts.fct_claims(self.stg_claims, self.stg_policies, hot=self.claim_hot_keys)
 
     @cached_property
     def fct_transactions(self) -> DataFrame:
-        hot = hot_keys(self.raw.transactions, "policy_id")
-        return facts.fct_transactions(self.stg_transactions, self.stg_policies, hot=hot)
+        return facts.fct_transactions(
+            self.stg_transactions, self.stg_policies, hot=self.transaction_hot_keys
+        )
 
     # roll-ups (aggregated before any join with the parent)
     @cached_property
@@ -85,10 +108,6 @@ class StarSchema:
     def transactions_by_policy(self) -> DataFrame:
         return rollups.transactions_by_policy_from_staged(self.stg_transactions, self.stg_policies)
 
-    @cached_property
-    def holder_hot_keys(self) -> list:
-        return hot_keys(self.raw.policies, "customer_id")
-
     @cached_property
     def fct_policy_summary(self) -> DataFrame:
         return rollups.fct_policy_summary(
