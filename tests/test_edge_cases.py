@@ -222,3 +222,15 @@ def test_premium_payment_scope(spark):
     fct = StarSchema(spark, r).fct_transactions
     bad = check_expression(fct, "transaction_amount >= 0", scope="transaction_type = 'Premium Payment'")
     assert [x.transaction_id for x in bad.collect()] == [2]
+
+
+def test_headline_metrics_on_empty_inputs_is_one_row(spark):
+    from covermart.plans.metrics import query_metrics
+
+    names = [
+        "policy_count", "active_policies", "claim_count", "settled_claims",
+        "total_annual_premium", "total_settlement_amount", "average_time_to_claim_settlement", "loss_ratio",
+    ]
+    rows = query_metrics(StarSchema(spark, raw(spark)), names).collect()
+    assert len(rows) == 1
+    assert tuple(rows[0]) == (0, None, 0, 0, None, None, None, None)
