@@ -589,19 +589,24 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_policy_summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute only the summary rows of policies the claim change feed touched.
 
-    The summary built before the changes is stored first; the refreshed one is
-    written as a new version beside it, so the old one stays readable until then.
+    The summary built before the changes is stored partitioned by a hash
+    bucket of policy_id; the refresh rewrites only the buckets that hold a
+    touched policy and leaves every other bucket's files as they are.
     """
-    from covermart.plans.incremental import refresh_policy_summary, touched_policies
+    from covermart.plans.incremental import (
+        read_bucketed_summary,
+        refresh_stored_summary,
+        touched_policies,
+        write_bucketed_summary,
+    )
 
     star = _star(spark, source_dir)
-    root = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}"
-    before = write_and_read(spark, star.fct_policy_summary, f"{root}/fct_policy_summary/v=0")
+    path = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}/fct_policy_summary"
+    write_bucketed_summary(star.fct_policy_summary, path)
     updates = read_claim_updates(spark, source_dir)
     current = merge_changes(star.stg_claims, updates)
-    touched = touched_policies(star.stg_claims, updates)
-    after = refresh_policy_summary(spark, before, star.raw, current, touched)
-    return write_and_read(spark, after, f"{root}/fct_policy_summary/v=1")
+    refresh_stored_summary(spark, path, star.raw, current, touched_policies(star.stg_claims, updates))
+    return read_bucketed_summary(spark, path)
 
 
 def _tag(source_dir: str) -> str:
