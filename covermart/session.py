@@ -7,8 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution with skew-join splitting,
-# UTC dates, and a shuffle partition count the caller sizes to the data.
+# UTC dates, streaming state kept in RocksDB (per-claim and per-policy state can
+# outgrow executor memory), and a shuffle partition count the caller sizes to the data.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
