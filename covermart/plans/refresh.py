@@ -36,7 +36,6 @@ from covermart.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SOURCES
 
 STAGING = ["stg_customers", "stg_policies", "stg_claims", "stg_transactions"]
 MARTS = ["dim_customers", "dim_dates", "fct_policies", "fct_claims", "fct_transactions", "fct_policy_summary"]
-REPORT_SCHEMA = "layer string, table_name string, row_count bigint, failed_checks bigint"
 
 
 def load_raw_sources(
