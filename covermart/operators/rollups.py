@@ -88,10 +88,10 @@ def policy_row_counts(stg_policies: DataFrame) -> DataFrame:
 
 
 def _times_policy_rows(
-    rollup: DataFrame, stg_policies: DataFrame, counts: list[str], sums: list[str]
+    rollup: DataFrame, policy_rows: DataFrame, counts: list[str], sums: list[str]
 ) -> DataFrame:
     copies = F.coalesce(F.col("policy_rows"), F.lit(1))
-    joined = rollup.join(policy_row_counts(stg_policies), "policy_id", "left")
+    joined = rollup.join(policy_rows, "policy_id", "left")
     return joined.select(
         "policy_id",
         *[
@@ -104,18 +104,28 @@ def _times_policy_rows(
     )
 
 
-def claims_by_policy_from_staged(stg_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
-    """Same result as ``claims_by_policy(fct_claims(...))`` without the row-level join."""
+def claims_by_policy_from_staged(
+    stg_claims: DataFrame, stg_policies: DataFrame, policy_rows: DataFrame | None = None
+) -> DataFrame:
+    """Same result as ``claims_by_policy(fct_claims(...))`` without the row-level join.
+
+    ``policy_rows`` may pass a shared ``policy_row_counts(stg_policies)``.
+    """
     rollup = stg_claims.groupBy("policy_id").agg(*claim_measures(stg_claims))
-    return _times_policy_rows(rollup, stg_policies, CLAIM_COUNTS, CLAIM_SUMS)
+    rows = policy_rows if policy_rows is not None else policy_row_counts(stg_policies)
+    return _times_policy_rows(rollup, rows, CLAIM_COUNTS, CLAIM_SUMS)
 
 
 def transactions_by_policy_from_staged(
-    stg_transactions: DataFrame, stg_policies: DataFrame
+    stg_transactions: DataFrame, stg_policies: DataFrame, policy_rows: DataFrame | None = None
 ) -> DataFrame:
-    """Same result as ``transactions_by_policy(fct_transactions(...))`` without the row-level join."""
+    """Same result as ``transactions_by_policy(fct_transactions(...))`` without the row-level join.
+
+    ``policy_rows`` may pass a shared ``policy_row_counts(stg_policies)``.
+    """
     rollup = stg_transactions.groupBy("policy_id").agg(*transaction_measures(stg_transactions))
-    return _times_policy_rows(rollup, stg_policies, TRANSACTION_COUNTS, TRANSACTION_SUMS)
+    rows = policy_rows if policy_rows is not None else policy_row_counts(stg_policies)
+    return _times_policy_rows(rollup, rows, TRANSACTION_COUNTS, TRANSACTION_SUMS)
 
 
 SUMMARY_COLUMNS = [

@@ -100,13 +100,20 @@ class StarSchema:
         )
 
     # roll-ups (aggregated before any join with the parent)
+    @cached_property
+    def policy_rows(self) -> DataFrame:
+        """Policy rows per policy id, shared by both roll-ups."""
+        return rollups.policy_row_counts(self.stg_policies)
+
     @cached_property
     def claims_by_policy(self) -> DataFrame:
-        return rollups.claims_by_policy_from_staged(self.stg_claims, self.stg_policies)
+        return rollups.claims_by_policy_from_staged(self.stg_claims, self.stg_policies, self.policy_rows)
 
     @cached_property
     def transactions_by_policy(self) -> DataFrame:
-        return rollups.transactions_by_policy_from_staged(self.stg_transactions, self.stg_policies)
+        return rollups.transactions_by_policy_from_staged(
+            self.stg_transactions, self.stg_policies, self.policy_rows
+        )
 
     @cached_property
     def fct_policy_summary(self) -> DataFrame:
