@@ -678,3 +678,9 @@ def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
     features = features.checkpoint()
     model = denial_model.train(features)
     return denial_model.score_open_claims(model, features)
+
+
+def collections_by_month_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium paid, adjustments, refunds and net collected per month and policy type."""
+    star = _star(spark, source_dir)
+    return reports.collections_by_month_and_type(star.stg_transactions, star.stg_policies)

@@ -235,3 +235,38 @@ def slice_by_calendar(
     days = calendar.select("date_day", *attributes)
     joined = per_day.join(F.broadcast(days), per_day["__day"] == days["date_day"], "left")
     return joined.groupBy(*attributes).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def collections_by_month_and_type(stg_transactions: DataFrame, stg_policies: DataFrame) -> DataFrame:
+    """Money collected per transaction month and policy type.
+
+    Completed premium payments, completed adjustments, completed refunds and
+    the completed net of every type, plus the number of transactions of any
+    status; types compare exactly. Each transaction counts once per policy row
+    of its policy id (as in the transaction fact); transactions without a
+    matching policy fall into the NULL type. Transactions are summed per policy
+    and month first, so a policy with a large share of all rows becomes at most
+    one row per month before it meets the policy rows.
+    """
+    amount = F.col("transaction_amount")
+    completed = F.col("transaction_status").eqNullSafe("Completed")
+
+    def completed_sum(condition, name: str) -> Column:
+        return F.sum(F.when(completed & condition, amount)).alias(name)
+
+    per_policy = stg_transactions.groupBy(
+        "policy_id", F.trunc("transaction_date", "month").alias("transaction_month")
+    ).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        completed_sum(F.col("transaction_type").eqNullSafe("Premium Payment"), "premium_paid"),
+        completed_sum(F.col("transaction_type").eqNullSafe("Adjustment"), "adjustments"),
+        completed_sum(F.col("transaction_type").eqNullSafe("Refund"), "refunds"),
+        completed_sum(F.lit(True), "net_collected"),
+    )
+    types = stg_policies.select("policy_id", "policy_type").where(F.col("policy_id").isNotNull())
+    joined = per_policy.join(types, "policy_id", "left")
+    sums = ["premium_paid", "adjustments", "refunds", "net_collected"]
+    return joined.groupBy("transaction_month", "policy_type").agg(
+        F.sum("transaction_count").cast("bigint").alias("transaction_count"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM_MONEY).alias(c) for c in sums],
+    )
