@@ -28,8 +28,8 @@ def _star(spark: SparkSession, source_dir: str) -> StarSchema:
     return StarSchema.from_source_dir(spark, source_dir)
 
 
-def _mart(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return write_and_read(spark, df, f"{warehouse_root(spark)}/marts/{name}")
+def _mart(spark: SparkSession, df: DataFrame, name: str, source_dir: str) -> DataFrame:
+    return write_and_read(spark, df, f"{warehouse_root(spark)}/marts/{_tag(source_dir)}/{name}")
 
 
 # Staging: typed projections published as session views.
@@ -60,27 +60,27 @@ def stg_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with age bands, written as a mart table."""
-    return _mart(spark, _star(spark, source_dir).dim_customers, "dim_customers")
+    return _mart(spark, _star(spark, source_dir).dim_customers, "dim_customers", source_dir)
 
 
 def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension 2018-01-01 to 2028-12-31, written as a mart table."""
-    return _mart(spark, _star(spark, source_dir).dim_dates, "dim_dates")
+    return _mart(spark, _star(spark, source_dir).dim_dates, "dim_dates", source_dir)
 
 
 def fct_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy fact with the active flag, written as a mart table."""
-    return _mart(spark, _star(spark, source_dir).fct_policies, "fct_policies")
+    return _mart(spark, _star(spark, source_dir).fct_policies, "fct_policies", source_dir)
 
 
 def fct_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim fact with the holder and the settled flag, written as a mart table."""
-    return _mart(spark, _star(spark, source_dir).fct_claims, "fct_claims")
+    return _mart(spark, _star(spark, source_dir).fct_claims, "fct_claims", source_dir)
 
 
 def fct_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction fact with the holder and the completed flag, written as a mart table."""
-    return _mart(spark, _star(spark, source_dir).fct_transactions, "fct_transactions")
+    return _mart(spark, _star(spark, source_dir).fct_transactions, "fct_transactions", source_dir)
 
 
 def claims_by_policy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def transactions_by_policy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_policy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per policy and holder row with claim and transaction roll-ups, written as a mart."""
-    return _mart(spark, _star(spark, source_dir).fct_policy_summary, "fct_policy_summary")
+    return _mart(spark, _star(spark, source_dir).fct_policy_summary, "fct_policy_summary", source_dir)
 
 
 # Reports.
@@ -487,7 +487,7 @@ def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     tables.update(dict(zip(PERSISTED_FOR_CHECKS, kept)))
     try:
         result = run_warehouse_checks(spark, tables)
-        return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/run_checks")
+        return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/{_tag(source_dir)}/run_checks")
     finally:
         for df in kept:
             df.unpersist()
@@ -563,7 +563,7 @@ def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the five raw exports unchanged in the raw layer; rows read per table."""
     from covermart.plans.refresh import load_raw_sources as load
 
-    return load(spark, source_dir, f"{warehouse_root(spark)}/raw")
+    return load(spark, source_dir, f"{warehouse_root(spark)}/raw/{_tag(source_dir)}")
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
