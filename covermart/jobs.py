@@ -684,3 +684,8 @@ def collections_by_month_and_type(spark: SparkSession, source_dir: str) -> DataF
     """Premium paid, adjustments, refunds and net collected per month and policy type."""
     star = _star(spark, source_dir)
     return reports.collections_by_month_and_type(star.stg_transactions, star.stg_policies)
+
+
+def policy_attrition_by_start_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies per start year with lapsed, cancelled and expired counts and the attrition rate."""
+    return reports.policy_attrition_by_start_year(_star(spark, source_dir).fct_policies)

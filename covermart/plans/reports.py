@@ -270,3 +270,21 @@ def collections_by_month_and_type(stg_transactions: DataFrame, stg_policies: Dat
         F.sum("transaction_count").cast("bigint").alias("transaction_count"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM_MONEY).alias(c) for c in sums],
     )
+
+
+def policy_attrition_by_start_year(fct_policies: DataFrame) -> DataFrame:
+    """Policies per start year and how many ended: lapsed, cancelled or expired.
+
+    Statuses compare exactly (``lapsed`` is not ``Lapsed``). ``attrition_rate``
+    is ended policies over all policies of the year, as a double. NULL start
+    dates form their own year.
+    """
+    status = F.col("policy_status")
+    per_year = fct_policies.groupBy(F.trunc("policy_start_date", "year").alias("start_year")).agg(
+        F.count(F.lit(1)).alias("policy_count"),
+        F.count_if(status.eqNullSafe("Lapsed")).alias("lapsed"),
+        F.count_if(status.eqNullSafe("Cancelled")).alias("cancelled"),
+        F.count_if(status.eqNullSafe("Expired")).alias("expired"),
+    )
+    ended = F.col("lapsed") + F.col("cancelled") + F.col("expired")
+    return per_year.withColumn("attrition_rate", safe_ratio(ended, F.col("policy_count")))
