@@ -689,3 +689,10 @@ def collections_by_month_and_type(spark: SparkSession, source_dir: str) -> DataF
 def policy_attrition_by_start_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policies per start year with lapsed, cancelled and expired counts and the attrition rate."""
     return reports.policy_attrition_by_start_year(_star(spark, source_dir).fct_policies)
+
+
+def claims_aging_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open claims by age since filing, as of the latest filing date in the data."""
+    star = _star(spark, source_dir)
+    latest = star.stg_claims.agg(F.max("claim_date")).first()[0]
+    return reports.claims_aging(star.fct_claims, F.lit(latest).cast("date"))

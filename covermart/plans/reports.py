@@ -288,3 +288,31 @@ def policy_attrition_by_start_year(fct_policies: DataFrame) -> DataFrame:
     )
     ended = F.col("lapsed") + F.col("cancelled") + F.col("expired")
     return per_year.withColumn("attrition_rate", safe_ratio(ended, F.col("policy_count")))
+
+
+# Claims still being worked on, and the age buckets (days since filing, upper bounds inclusive).
+OPEN_STATUSES = ["Open", "In Review", "Pending"]
+AGE_BUCKETS = [(30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")]
+AGE_BUCKET_OLDEST = "over 365"
+
+
+def claims_aging(fct_claims: DataFrame, as_of: Column) -> DataFrame:
+    """Open claims (status exactly Open, In Review or Pending) by days since filing as of ``as_of``.
+
+    One row per age bucket (``0-30``, ``31-90``, ``91-180``, ``181-365``,
+    ``over 365``; NULL when the filing date is missing): open_claims and
+    amount_claimed (sum of claim amounts, 0 when none). Claims filed after
+    ``as_of`` are not yet open and are left out.
+    """
+    age = F.datediff(as_of, F.col("claim_date"))
+    bucket = F.when(age.isNull(), F.lit(None).cast("string"))
+    for upper, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGE_BUCKET_OLDEST))
+    open_claims = fct_claims.where(
+        F.col("claim_status").isin(OPEN_STATUSES) & (F.col("claim_date").isNull() | (age >= 0))
+    )
+    return open_claims.groupBy(bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("open_claims"),
+        F.coalesce(F.sum("claim_amount"), F.lit(0)).cast(SUM_MONEY).alias("amount_claimed"),
+    )
