@@ -696,3 +696,8 @@ def claims_aging_report(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     latest = star.stg_claims.agg(F.max("claim_date")).first()[0]
     return reports.claims_aging(star.fct_claims, F.lit(latest).cast("date"))
+
+
+def loss_development_by_filing_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled payouts per filing year by months from filing to settlement, with running totals."""
+    return reports.loss_development(_star(spark, source_dir).fct_claims)

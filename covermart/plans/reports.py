@@ -316,3 +316,31 @@ def claims_aging(fct_claims: DataFrame, as_of: Column) -> DataFrame:
         F.count(F.lit(1)).alias("open_claims"),
         F.coalesce(F.sum("claim_amount"), F.lit(0)).cast(SUM_MONEY).alias("amount_claimed"),
     )
+
+
+def loss_development(fct_claims: DataFrame) -> DataFrame:
+    """Settled payouts per filing year by development month (a loss triangle).
+
+    Over settled claims with both dates: development_month is the number of
+    calendar months from the filing month to the settlement month (negative
+    when settled before filing, as exported). Per (filing year, development
+    month): settled_claims, paid (sum of payouts, 0 when none) and
+    cumulative_paid (paid so far for that filing year). Claims are aggregated
+    first; the running total is a window over those few rows per filing year.
+    """
+    settled = fct_claims.where(
+        F.col("is_settled_claim") & F.col("claim_date").isNotNull() & F.col("settlement_date").isNotNull()
+    )
+    months = F.months_between(
+        F.trunc("settlement_date", "month"), F.trunc("claim_date", "month")
+    ).cast("int")
+    cells = settled.groupBy(
+        F.trunc("claim_date", "year").alias("filing_year"), months.alias("development_month")
+    ).agg(
+        F.count(F.lit(1)).alias("settled_claims"),
+        F.coalesce(F.sum("settlement_amount"), F.lit(0)).cast(SUM_MONEY).alias("paid"),
+    )
+    so_far = Window.partitionBy("filing_year").orderBy("development_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return cells.withColumn("cumulative_paid", F.sum("paid").over(so_far).cast(SUM_MONEY))
