@@ -701,3 +701,8 @@ def claims_aging_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def loss_development_by_filing_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled payouts per filing year by months from filing to settlement, with running totals."""
     return reports.loss_development(_star(spark, source_dir).fct_claims)
+
+
+def outstanding_liability_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open claims per category valued at the category's settled payout ratio."""
+    return reports.outstanding_liability(_star(spark, source_dir).fct_claims)

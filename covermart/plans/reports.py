@@ -344,3 +344,33 @@ def loss_development(fct_claims: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return cells.withColumn("cumulative_paid", F.sum("paid").over(so_far).cast(SUM_MONEY))
+
+
+def outstanding_liability(fct_claims: DataFrame) -> DataFrame:
+    """A simple reserve estimate per claim category, in one grouped pass.
+
+    payout_ratio: payouts over amounts claimed, over settled claims with both
+    amounts. For open claims (status exactly Open, In Review or Pending):
+    open_claims, open_claimed (their claimed amounts, 0 when none) and
+    estimated_outstanding = open_claimed x payout_ratio (NULL without a ratio).
+    """
+    settled = F.col("is_settled_claim") & F.col("claim_amount").isNotNull() & F.col(
+        "settlement_amount"
+    ).isNotNull()
+    still_open = F.col("claim_status").isin(OPEN_STATUSES)
+    per_category = fct_claims.groupBy("claim_category").agg(
+        F.sum(F.when(settled, F.col("settlement_amount"))).alias("__paid"),
+        F.sum(F.when(settled, F.col("claim_amount"))).alias("__claimed"),
+        F.count_if(still_open).alias("open_claims"),
+        F.coalesce(F.sum(F.when(still_open, F.col("claim_amount"))), F.lit(0)).cast(SUM_MONEY).alias(
+            "open_claimed"
+        ),
+    )
+    ratio = safe_ratio("__paid", "__claimed")
+    return per_category.select(
+        "claim_category",
+        "open_claims",
+        "open_claimed",
+        ratio.alias("payout_ratio"),
+        (F.col("open_claimed").cast("double") * ratio).alias("estimated_outstanding"),
+    )
