@@ -10,4 +10,6 @@ built-ins, so Catalyst prunes columns, pushes filters into the Parquet scan and
 plans the shuffles.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from covermart import __version__
 from covermart.session import shared_dir
 
 
@@ -18,11 +19,12 @@ WAREHOUSE_DIR_CONF = "covermart.warehouse.dir"
 
 def warehouse_root(spark: SparkSession) -> str:
     """Warehouse folder: the session setting ``covermart.warehouse.dir`` when given,
-    else ``covermart`` under the session's shared folder."""
+    else ``covermart-<version>`` under the session's shared folder, so stream
+    checkpoints and published runs of one release are never resumed by another."""
     configured = spark.conf.get(WAREHOUSE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return f"{shared_dir(spark)}/covermart"
+    return f"{shared_dir(spark)}/covermart-{__version__}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
