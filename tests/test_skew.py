@@ -61,3 +61,15 @@ def test_fact_with_salted_hot_policy_equals_unsalted_fact(spark):
     salted = facts.fct_transactions(star.stg_transactions, star.stg_policies, hot=hot, splits=8)
     plain = facts.fct_transactions(star.stg_transactions, star.stg_policies, hot=[])
     assert _rows(salted) == _rows(plain)
+
+
+def test_customer_roll_ups_agree_across_routes(spark):
+    from covermart.operators import rollups
+    from covermart.plans.star import StarSchema
+    from tests.conftest import data_dir
+
+    star = StarSchema.from_source_dir(spark, data_dir("odd"))
+    assert _rows(rollups.claims_by_customer(star.fct_claims)) == _rows(star.claims_by_customer)
+    assert _rows(rollups.transactions_by_customer(star.fct_transactions)) == _rows(star.transactions_by_customer)
+    assert _rows(rollups.claims_by_policy(star.fct_claims)) == _rows(star.claims_by_policy)
+    assert _rows(rollups.transactions_by_policy(star.fct_transactions)) == _rows(star.transactions_by_policy)
