@@ -79,3 +79,22 @@ def test_schema_mismatch_fails_the_load(spark, scratch):
     spark.createDataFrame([(1, "a", "CA", "40", "Standard")], "customer_id long, customer_name string, state string, age string, customer_segment string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_raw(spark, path, "raw_customers")
+
+
+def test_csv_with_wrong_header_fails(spark, scratch):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from covermart.sources.raw import read_raw_csv
+
+    # A made-up customers export whose header names a column the declaration lacks.
+    path = f"{scratch}/customers.csv"
+    with open(path, "w") as f:
+        f.write("customer_id,full_name,state,age,customer_segment\n1,A,CA,40,Standard\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_raw_csv(spark, path, "raw_customers").collect()
+    ok = f"{scratch}/ok.csv"
+    with open(ok, "w") as f:
+        f.write("customer_id,customer_name,state,age,customer_segment\n1, A ,ca ,,standard\n")
+    row = read_raw_csv(spark, ok, "raw_customers").first()
+    assert tuple(row) == (1, " A ", "ca ", None, "standard")
