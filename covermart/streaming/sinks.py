@@ -8,6 +8,11 @@ replaced by the same rows, so nothing is lost or counted twice.
 An *upsert log* holds, per micro-batch, the new value of every key the batch
 changed (the ``update`` output of a streaming aggregation). The current table
 is the row of each key from its latest batch (:func:`read_upsert_log`).
+:func:`compact_upsert_log` folds the log into a snapshot written under
+``upto=<last batch>``; readers then combine the newest snapshot with the batch
+partitions after it only, so reads stop growing with the log's history.
+Nothing is deleted: older snapshots and batches stay until their owner
+removes them.
 """
 
 from __future__ import annotations
@@ -49,15 +54,65 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Current value per key: the key's row from the latest micro-batch that changed it."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != BATCH_ID]
+UPTO = "upto"
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH_ID]
     return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v"))
+        rows.groupBy(*keys)
+        .agg(F.max_by(F.struct(*values, BATCH_ID), F.col(BATCH_ID)).alias("v"))
         .select(*keys, "v.*")
     )
+
+
+def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> tuple[DataFrame | None, int]:
+    if snapshot_root is None:
+        return None, -1
+    try:
+        snapshots = spark.read.parquet(snapshot_root)
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max(UPTO)).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col(UPTO) == upto).drop(UPTO), upto
+
+
+def read_upsert_log(
+    spark: SparkSession, path: str, keys: list[str], schema: str, snapshot_root: str | None = None
+) -> DataFrame:
+    """Current value per key: the key's row from the latest micro-batch that changed it.
+
+    With ``snapshot_root``, the newest compacted snapshot is combined with the
+    log partitions written after it only (pruned on ``batch_id``).
+    """
+    snapshot, upto = _newest_snapshot(spark, snapshot_root)
+    try:
+        log = spark.read.parquet(path).where(F.col(BATCH_ID) > upto)
+    except AnalysisException:
+        if snapshot is None:
+            return spark.createDataFrame([], schema)
+        log = None
+    rows = snapshot if log is None else (log if snapshot is None else snapshot.unionByName(log))
+    return _latest_per_key(rows, keys).drop(BATCH_ID)
+
+
+def compact_upsert_log(spark: SparkSession, path: str, keys: list[str], snapshot_root: str) -> int | None:
+    """Fold the log into a new snapshot ``snapshot_root/upto=<last batch>``.
+
+    Returns the last batch folded in (None when the log is empty). The new
+    snapshot is written whole before readers can pick it up; earlier
+    snapshots are left in place.
+    """
+    snapshot, upto = _newest_snapshot(spark, snapshot_root)
+    log = spark.read.parquet(path).where(F.col(BATCH_ID) > upto)
+    last = log.agg(F.max(BATCH_ID)).first()[0]
+    if last is None:
+        return None
+    rows = log.where(F.col(BATCH_ID) <= last)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    folded = _latest_per_key(rows, keys)
+    folded.write.mode("overwrite").parquet(f"{snapshot_root}/{UPTO}={last}")
+    return last

@@ -105,3 +105,24 @@ def test_running_aggregates_match_the_batch_roll_ups(spark, scratch):
         )
     )
     assert _rows(streams.read_daily_transaction_totals(spark, f"{scratch}/daily")) == _rows(expected)
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from covermart.streaming.sinks import compact_upsert_log
+
+    src = data_dir("odd")
+    star = StarSchema.from_source_dir(spark, src)
+    updates = read_claim_updates(spark, src)
+    landing, table, checkpoint, snaps = (f"{scratch}/{x}" for x in ("landing", "claims", "ck", "snap"))
+    ordered = updates.withColumn("__pos", F.dense_rank().over(Window.orderBy("change_seq")) - 1)
+    folded = []
+    for folder, part in _land_slices(ordered, "__pos", landing, 3):
+        part.write.parquet(folder)
+        source = streams.read_stream(spark, landing, CLAIM_UPDATES)
+        streams.claim_updates_merge(spark, source, table, checkpoint)
+        if len(folded) < 2:
+            folded.append(compact_upsert_log(spark, table, ["claim_id"], snaps))
+    assert folded[0] is not None and folded[1] > folded[0]
+    expected = _rows(merge_claim_updates(star.stg_claims, updates))
+    assert _rows(streams.read_merged_claims(spark, star.stg_claims, table, snaps)) == expected
+    assert _rows(streams.read_merged_claims(spark, star.stg_claims, table)) == expected
