@@ -191,24 +191,17 @@ def _model_result(
             f"policy metrics {metrics} cannot be grouped by claim attributes "
             f"{[d.name for d in foreign]}: a policy has many claims, so premium would repeat"
         )
-    policies = star.fct_policy_summary
-    claims = star.fct_claims
+    rows = star.fct_policy_summary if model == "policies" else star.fct_claims
     if where is not None:
-        if model == "policies":
-            policies = policies.where(where)
-        else:
-            claims = claims.where(where)
-    if model == "policies":
-        grouped = policies.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
-        partial = grouped.agg(*components)
-    elif not foreign:
-        grouped = claims.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
+        rows = rows.where(where)
+    if not foreign:
+        grouped = rows.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
         partial = grouped.agg(*components)
     else:
         # Claims by policy attributes: pre-aggregate per policy and claim attribute,
         # attach the policy attributes of every matching summary row, re-aggregate.
         local = [d for d in dims if d not in foreign]
-        per_policy = claims.groupBy(
+        per_policy = rows.groupBy(
             "policy_id", *[_dim_expr(d, model).alias(d.name) for d in local]
         ).agg(*components)
         policy_side = star.fct_policy_summary.where(F.col("policy_id").isNotNull()).select(
