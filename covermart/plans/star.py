@@ -69,8 +69,9 @@ class StarSchema:
     # hot join keys (each detection is two small jobs, done once per schema)
     @cached_property
     def claim_hot_keys(self) -> list:
-        claims = self.raw.claims if self._stg_claims_override is None else self.stg_claims
-        return hot_keys(claims, "policy_id")
+        # Detected on the raw claims even when another claims table is swapped in:
+        # the keys only steer work placement, and the raw scan is the cheap one.
+        return hot_keys(self.raw.claims, "policy_id")
 
     @cached_property
     def transaction_hot_keys(self) -> list:
