@@ -10,6 +10,7 @@ symbols are its tokens. Only ranks beside a merge are looked up again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from covermart.llm.words import slices, text_buffers
 PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# Counts of this many pre-tokens are remembered per worker, then forgotten and worked out anew.
+# Counts of this many pre-tokens are remembered by a worker process, then forgotten and worked out anew.
 REMEMBERED = 400_000
 _NO_RANK = np.int64(1 << 40)
 
@@ -87,11 +88,16 @@ def count_tokens(pre_tokens: list[str], table: PairRanks) -> np.ndarray:
     return result
 
 
+@lru_cache(maxsize=2)
+def _prepared(content: str) -> tuple[PairRanks, regex.Pattern, dict[str, int]]:
+    """Merge table, special tokens and remembered counts; they outlive a task in its worker process."""
+    vocabulary = Vocabulary(content)
+    return PairRanks(vocabulary), regex.compile("|".join(map(regex.escape, vocabulary.special)) or r"(?!)"), {}
+
+
 def _counter(content, text_col: str, new_names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content.value)
-        table, known = PairRanks(vocabulary), {}
-        special = regex.compile("|".join(map(regex.escape, vocabulary.special)) or r"(?!)")
+        table, special, known = _prepared(content.value)
         for batch in batches:
             texts = batch.column(text_col)
             offsets, _ = text_buffers(texts)
@@ -102,7 +108,7 @@ def _counter(content, text_col: str, new_names: list[str]) -> Callable:
                     parts = special.split(text) if text else []
                     found.append((max(0, len(parts) - 1), [t for part in parts for t in PRE_TOKENS.findall(part)]))
                 if len(known) > REMEMBERED:
-                    known = {}
+                    known.clear()
                 if new := list(set().union(*(tokens for _, tokens in found)) - known.keys()):
                     known.update(zip(new, count_tokens(new, table).tolist()))
                 counts += [n + sum(map(known.__getitem__, tokens)) for n, tokens in found]
