@@ -86,7 +86,7 @@ class Bands:
             n = self.slices(band)
             own = (members >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
             edge = np.searchsorted(own, np.arange(n + 1, dtype=np.uint64))
-            place = np.uint64(band) * _SEED + np.arange(n, dtype=np.uint64)
+            place = np.arange(n, dtype=np.uint64) + np.uint64(band << 40)
             found.append(mix(total[edge[1:]] - total[edge[:-1]] + mix(place)))
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 

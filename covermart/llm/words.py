@@ -61,6 +61,7 @@ class Words:
     data: np.ndarray  # the lower-cased bytes
     starts: np.ndarray  # of each word in data
     ends: np.ndarray
+    edges: np.ndarray  # of each text in data
 
     def rows(self) -> np.ndarray:
         """The text, counted in the slice, that each word belongs to."""
@@ -107,7 +108,7 @@ def words(texts: pa.Array, member: np.ndarray = NON_SPACE) -> Iterator[Words]:
         sums = np.zeros(len(low) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUE[low] * _power(_BASE, len(low))[: len(low)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(low) + 1)[starts])
-        yield Words(first, hashes, np.searchsorted(starts, edge), low, starts, ends)
+        yield Words(first, hashes, np.searchsorted(starts, edge), low, starts, ends, edge)
 
 
 def runs(w: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
