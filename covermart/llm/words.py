@@ -88,13 +88,14 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def words(texts: pa.Array, member: np.ndarray = NON_SPACE) -> Iterator[Words]:
+def words(texts: pa.Array, member: np.ndarray = NON_SPACE, size: int = SLICE_BYTES) -> Iterator[Words]:
     """Find and hash the words of a column of texts, slice by slice.
 
-    ``member`` says for each byte value whether it belongs to words.
+    ``member`` says for each byte value whether it belongs to words; ``size`` is
+    about how many bytes a slice has.
     """
     offsets, data = text_buffers(texts)
-    for first, last in slices(offsets):
+    for first, last in slices(offsets, size):
         edge = offsets[first : last + 1] - offsets[first]
         low = _LOWER[data[offsets[first] : offsets[last]]]
         inside = member[low]
