@@ -1,8 +1,8 @@
 """Exact Jaccard self-join of documents on word n-grams, as groups of linked documents.
 
 Two sets of similar size that agree enough differ in at most ``d`` members. If
-all n-grams are dealt by their hash into ``d + 1`` slices, such sets are equal in
-one slice at least. So each document goes to one tile per slice, named by its
+all n-grams are dealt by their hash into more than ``d`` slices, such sets are
+equal in one slice at least. So each document goes to one tile per slice, named by its
 size band, the slice and a hash of its members there, and every pair that can
 link shares a tile. Within a tile, small bitmaps are compared: each bit in which
 two bitmaps differ takes one member from the possible overlap. Pairs that pass
@@ -16,7 +16,9 @@ copies are never spelled out as pairs. Tiles and families of more than
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,25 +71,36 @@ class Bands:
         while self.first[-1] < 1 << 40:
             self.first.append(max(self.first[-1] + 1, int(self.first[-1] * _BAND)))
 
-    def of(self, size: int) -> list[int]:
-        """The band of a set, and the one below if a partner may lie there."""
-        own = int(np.searchsorted(self.first, size, side="right")) - 1
-        below = own > 0 and size * self.percent <= 100 * (self.first[own] - 1)
-        return [own, own - 1] if below else [own]
-
-    def slices(self, band: int) -> int:
-        return (self.first[band + 1] - 1) * (100 - self.percent) // self.percent + 1
+    def of(self, size: int) -> range:
+        """The bands in which a set meets partners of at most its own size."""
+        low, own = np.searchsorted(self.first, [-(-size * self.percent // 100), size], side="right") - 1
+        return range(int(low), int(own) + 1)
+
+    @lru_cache(maxsize=None)
+    def slices(self, band: int) -> tuple[int, int]:
+        """Number of slices, and how many of them are equal at least in sets that link.
+
+        So many that few sets of the band have as many empty slices as are
+        equal for sure; the others then need no tiles for empty slices.
+        """
+        low, high = self.first[band], self.first[band + 1] - 1
+        differ = high * (100 - self.percent) // self.percent
+        n = differ + 1
+        while n < 2 * differ and n - differ < 1.5 * n * math.exp(-low / n) + 1:
+            n += 1
+        return n, n - differ
 
     def tiles(self, members: np.ndarray) -> np.ndarray:
         """The tiles of a set (sorted hashes)."""
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(members))))
         found = []
         for band in self.of(len(members)) if len(members) else []:
-            n = self.slices(band)
+            n, equal = self.slices(band)
             own = (members >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
             edge = np.searchsorted(own, np.arange(n + 1, dtype=np.uint64))
             place = np.arange(n, dtype=np.uint64) + np.uint64(band << 40)
-            found.append(mix(total[edge[1:]] - total[edge[:-1]] + mix(place)))
+            tiles, full = mix(total[edge[1:]] - total[edge[:-1]] + mix(place)), edge[1:] > edge[:-1]
+            found.append(tiles if n - np.count_nonzero(full) >= equal else tiles[full])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
