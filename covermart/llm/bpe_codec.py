@@ -165,7 +165,7 @@ def _run(docs: DataFrame, vocabulary: str, text_col: str, make: Callable, new: l
     return docs.select(*keep).mapInArrow(_codec(content, text_col, make, names, [t for _, _, t in new]), schema)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, *, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, *, text_col: str = "text", decode: bool = True) -> DataFrame:
     """Add ``token_ids`` (array of int) and ``decoded`` (the text they stand for) to ``docs``.
 
     ``vocabulary`` is the content of a vocabulary file with word-end marks. Ids
@@ -173,13 +173,15 @@ def encode_texts(docs: DataFrame, vocabulary: str, *, text_col: str = "text") ->
     special tokens: decoding joins the tokens by one space, word-end marks
     included. NULL and empty texts have no tokens and an empty decoded text;
     repeated rows are encoded alike; columns named like a new one are replaced.
+    With ``decode=False`` the decoded text is left out.
     """
 
     def make(found):
-        return [int(i) for ids, _, _ in found for i in ids.split(" ")], " ".join(d for _, d, _ in found)
+        ids = [int(i) for ids, _, _ in found for i in ids.split(" ")]
+        return (ids, " ".join(d for _, d, _ in found)) if decode else (ids,)
 
     new = [("token_ids", T.ArrayType(T.IntegerType()), pa.list_(pa.int32())), ("decoded", T.StringType(), pa.string())]
-    return _run(docs, vocabulary, text_col, make, new)
+    return _run(docs, vocabulary, text_col, make, new if decode else new[:1])
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str, *, text_col: str = "text") -> DataFrame:
