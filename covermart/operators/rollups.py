@@ -161,20 +161,17 @@ def fct_policy_summary(
 ) -> DataFrame:
     """One row per policy row and matching holder row, with the policy's roll-ups.
 
-    The two policy_id joins run first and share one partitioning; the holder join
-    then goes through ``lookup_join`` so a group-plan holder with many policies
-    does not land on one task. Missing holders leave state, segment and age band
-    NULL; the eight rolled-up measures default to 0.
+    Holders are looked up first, on the narrow policy rows, through
+    ``lookup_join``, so neither a group-plan holder with many policies nor the
+    policies without a holder land on one task. Missing holders leave state,
+    segment and age band NULL; the eight rolled-up measures default to 0.
     """
-    base = fct_policies.join(claims_rollup, "policy_id", "left").join(
-        transactions_rollup, "policy_id", "left"
-    )
     holders = dim_customers.select("customer_id", "state_code", "customer_segment", "age_band").where(
         F.col("customer_id").isNotNull()
     )
-    join_options.setdefault("detect_on", fct_policies)
     join_options.setdefault("spread_by", ["policy_id", "policy_number"])
-    joined = lookup_join(base, holders, "customer_id", **join_options)
+    held = lookup_join(fct_policies, holders, "customer_id", **join_options)
+    joined = held.join(claims_rollup, "policy_id", "left").join(transactions_rollup, "policy_id", "left")
     zero_default = {c: "bigint" for c in TRANSACTION_COUNTS + CLAIM_COUNTS}
     zero_default.update({c: SUM_MONEY for c in TRANSACTION_SUMS + CLAIM_SUMS})
     return joined.select(

@@ -1,23 +1,19 @@
-"""Left lookup joins that stay balanced when one key holds a large share of rows.
-
-A fact such as transactions can put a tenth or more of its rows on one policy,
-and rows with a NULL key all hash to the same shuffle partition. A plain
-sort-merge join then sends that whole group to one task. ``lookup_join`` salts
-the join instead:
-
-* the keys that hold at least ``min_share`` of the fact's rows, and more rows
-  than one task should process, are found on a sample; there can be at most
-  ``1 / min_share`` of them, so the list is small by construction and safe to
-  broadcast;
-* each fact row of a hot key gets a salt in ``[0, splits_k)`` from a hash of the
-  row, and each lookup row of that key is repeated once per salt value, so the
-  hot group is spread over ``splits_k`` tasks and every match is still made
-  exactly once;
-* rows with a NULL key can never match, so they are spread by salt alone and
-  need no repeated lookup rows.
-
-Results are exactly those of ``fact.join(lookup, key, "left")``; only the work
-distribution changes. Adaptive skew-join handling stays on as a second line.
+"""Left lookup joins that stay balanced when a few keys hold many rows.
+
+A fact such as transactions can put a tenth or more of its rows on one policy. A
+plain sort-merge join sends that whole group to one task, and so it does with all
+rows that have no key. ``lookup_join`` avoids both:
+
+* rows with a NULL key match nothing, so they never enter the join: they get
+  NULLs for the lookup's columns and are put back afterwards, without a shuffle;
+* a key is hot if it alone holds more rows than one task's fair share (all rows
+  over the number of shuffle partitions). So there are never more hot keys than
+  partitions, whatever the data. Each hot key's rows are spread over as many tasks
+  as its share calls for, by a hash of the row, and the matching lookup rows are
+  repeated once per task.
+
+Results are exactly those of ``fact.join(lookup, key, "left")``. Shares are
+estimated on a sample; an estimate only places work and never changes results.
 """
 
 from __future__ import annotations
@@ -30,55 +26,49 @@ from pyspark.sql import types as T
 
 SALT = "__salt"
 SPLITS = "__splits"
+SAMPLED_PER_TASK = 1000
 
 
-def default_splits(spark: SparkSession) -> int:
-    """Spread factor for hot keys: the session's shuffle partition count."""
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
     return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-# A key is worth splitting only when it alone holds more rows than one task
-# should process; below this many rows a whole group fits one task comfortably.
-MIN_HOT_ROWS = 500_000
+def hot_keys(df: DataFrame, key: str, tasks: int | None = None, seed: int = 7) -> list[tuple[object, float]]:
+    """Non-NULL keys that hold more than 1 / ``tasks`` of ``df``'s rows, with their share.
 
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    *,
-    min_share: float = 0.01,
-    min_rows: int = MIN_HOT_ROWS,
-    sample_rows: int = 1_000_000,
-    seed: int = 7,
-) -> list[tuple[object, float]]:
-    """Non-NULL keys holding at least ``min_share`` of ``df``'s rows (and at least
-    ``min_rows`` rows), with their share.
-
-    Shares are estimated on a sample of about ``sample_rows`` rows; at most
-    ``ceil(1 / min_share)`` keys are returned, so the result is bounded whatever
-    the data. A table too small for any key to reach ``min_rows`` is not
-    sampled at all. An estimate only steers work placement; it never changes
-    results.
+    ``tasks`` defaults to the session's shuffle partitions. About
+    ``SAMPLED_PER_TASK`` rows per task are looked at.
     """
+    tasks = tasks or shuffle_tasks(df.sparkSession)
     total = df.count()
-    if total == 0 or total < min_rows:
+    if total == 0:
         return []
-    fraction = min(1.0, sample_rows / total)
+    fraction = min(1.0, tasks * SAMPLED_PER_TASK / total)
     keys = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         keys = keys.sample(withReplacement=False, fraction=fraction, seed=seed)
-    expected = fraction * total
-    threshold = max(2.0, min_share * expected, min_rows * fraction)
-    limit = math.ceil(1 / min_share)
-    rows = (
-        keys.groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(limit)
-        .collect()
+    share = F.count(F.lit(1)) / F.lit(fraction * total)
+    found = keys.groupBy(key).agg(share.alias("share"), F.count(F.lit(1)).alias("n"))
+    # A single row is no group, however small the table.
+    rows = found.where((F.col("share") > 1 / tasks) & (F.col("n") > 1)).orderBy(F.desc("share")).collect()
+    return [(r[key], r["share"]) for r in rows]
+
+
+def _salted_join(
+    fact: DataFrame, lookup: DataFrame, key: str, hot: list[tuple[object, float]], tasks: int, row_hash
+) -> DataFrame:
+    schema = T.StructType(
+        [T.StructField(key, fact.schema[key].dataType, False), T.StructField(SPLITS, T.LongType(), False)]
+    )
+    rows = [(value, max(2, min(tasks, math.ceil(2 * share * tasks)))) for value, share in hot]
+    hot_rows = F.broadcast(fact.sparkSession.createDataFrame(rows, schema))  # at most one row per task
+    splits = F.coalesce(F.col(SPLITS), F.lit(1).cast("long"))
+    salted = fact.join(hot_rows, key, "left").withColumn(SALT, F.pmod(row_hash, splits)).drop(SPLITS)
+    repeated = lookup.join(hot_rows, key, "left").withColumn(
+        SALT, F.explode(F.sequence(F.lit(0).cast("long"), splits - 1))
     )
-    return [(r[key], r["count"] / expected) for r in rows]
+    return salted.join(repeated.drop(SPLITS), [key, SALT], "left")
 
 
 def lookup_join(
@@ -87,54 +77,29 @@ def lookup_join(
     key: str,
     *,
     hot: list[tuple[object, float]] | None = None,
-    detect_on: DataFrame | None = None,
-    splits: int | None = None,
+    tasks: int | None = None,
     spread_by: list[str] | None = None,
 ) -> DataFrame:
-    """``fact LEFT JOIN lookup USING (key)`` with hot and NULL keys spread over many tasks.
-
-    ``hot`` lists (key, share) pairs; when omitted they are detected on
-    ``detect_on`` (default: ``fact``). ``spread_by`` names the fact columns
-    hashed into the salt (default: all); naming a few that differ between rows
-    of one key, such as the fact's id, keeps the other columns prunable.
-    ``lookup`` must not repeat fact column names other than ``key``. Output
-    columns: the fact's, then the lookup's.
+    """``fact LEFT JOIN lookup USING (key)`` with hot keys spread over tasks and NULL keys kept out.
+
+    ``hot`` lists (key, share) pairs; when omitted they are detected on ``fact``.
+    ``spread_by`` names the fact columns hashed into the salt (default: all);
+    naming a few that differ between rows of one key, such as the fact's id,
+    keeps the other columns prunable. ``lookup`` must not repeat fact column
+    names other than ``key``. Output columns: the fact's, then the lookup's.
     """
-    spark = fact.sparkSession
-    parts = splits or default_splits(spark)
+    tasks = tasks or shuffle_tasks(fact.sparkSession)
     if hot is None:
-        hot = hot_keys(detect_on if detect_on is not None else fact, key)
-    row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or fact.columns)])
-    row_salt = F.pmod(row_hash, F.lit(parts))
-    k = F.col(key)
-
-    if not hot:
-        salted_fact = fact.withColumn(SALT, F.when(k.isNull(), row_salt).otherwise(F.lit(0)))
-        salted_lookup = lookup.withColumn(SALT, F.lit(0).cast("long"))
-        joined = salted_fact.join(salted_lookup, [key, SALT], "left")
-        return joined.select(*fact.columns, *[c for c in lookup.columns if c != key])
-
-    key_type = fact.schema[key].dataType
-    hot_schema = T.StructType(
-        [T.StructField(key, key_type, False), T.StructField(SPLITS, T.IntegerType(), False)]
-    )
-    hot_rows = [(value, max(2, min(parts, math.ceil(share * parts * 2)))) for value, share in hot]
-    hot_df = F.broadcast(spark.createDataFrame(hot_rows, hot_schema))
-
-    n = F.col(SPLITS)
-    salted_fact = fact.join(hot_df, key, "left").withColumn(
-        SALT,
-        F.when(k.isNull(), row_salt)
-        .when(n.isNotNull(), F.pmod(row_hash, n))
-        .otherwise(F.lit(0).cast("long")),
-    )
-    salted_lookup = lookup.join(hot_df, key, "left").withColumn(
-        SALT,
-        F.explode(
-            F.when(n.isNull(), F.array(F.lit(0).cast("long"))).otherwise(
-                F.sequence(F.lit(0).cast("long"), (n - 1).cast("long"))
-            )
-        ),
+        hot = hot_keys(fact, key, tasks)
+    added = [f for f in lookup.schema.fields if f.name != key]
+    columns = [*fact.columns, *[f.name for f in added]]
+    keyed = fact.where(F.col(key).isNotNull())
+    if hot:
+        row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or fact.columns)])
+        joined = _salted_join(keyed, lookup, key, hot, tasks, row_hash)
+    else:
+        joined = keyed.join(lookup, key, "left")
+    unkeyed = fact.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in added]
     )
-    joined = salted_fact.drop(SPLITS).join(salted_lookup.drop(SPLITS), [key, SALT], "left")
-    return joined.select(*fact.columns, *[c for c in lookup.columns if c != key])
+    return joined.select(*columns).unionByName(unkeyed.select(*columns))

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.operators.skew import lookup_join
+from covermart.operators.skew import hot_keys, lookup_join
 
 DECIDED = ["Settled", "Denied"]
 OPEN = ["Open", "In Review", "Pending"]
@@ -54,7 +54,8 @@ def claim_features(stg_claims: DataFrame, stg_policies: DataFrame, stg_customers
         "claim_id", "policy_id", "claim_category", "claim_status", "claim_amount", "claim_date"
     )
     with_policy = lookup_join(claims, policies, "policy_id", spread_by=["claim_id"])
-    rows = lookup_join(with_policy, holders, "customer_id", spread_by=["claim_id"])
+    hot = hot_keys(stg_policies, "customer_id")  # found on the policies, so the join above runs once
+    rows = lookup_join(with_policy, holders, "customer_id", hot=hot, spread_by=["claim_id"])
     amount = F.coalesce(F.col("claim_amount").cast("double"), F.lit(0.0))
     coverage = F.col("coverage_amount").cast("double")
     return rows.select(
