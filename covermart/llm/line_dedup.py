@@ -191,16 +191,17 @@ def repeated_lines(
     word may differ, be added or be missing. White space parts words, and case
     of A-Z is ignored.
     """
-    given = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"),
-        F.xxhash64(id_col, text_col).alias("doc"),
-        F.col(text_col).alias("text"),
-    ).where("text is not null")
-    keys = given.mapInArrow(_line_keys(min_words, near_words), _ROWS)
+    return _repeated(docs.withColumn("doc", F.xxhash64(id_col, text_col)), id_col, text_col, min_words, near_words)
+
+
+def _repeated(docs: DataFrame, id_col: str, text_col: str, min_words: int, near_words: int) -> DataFrame:
+    ident = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id")
+    text = F.col(text_col).alias("text")
+    keys = docs.select(ident, "doc", text).mapInArrow(_line_keys(min_words, near_words), _ROWS)
     order = ["key", "kind", "hash", "id", "doc", "line"]
     first = durable(keys.repartition("key").sortWithinPartitions(*order).mapInArrow(_equal_and_near, _ROWS))
     near = first.where(F.col("kind") == HALF).groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    variants = given.join(near, "doc").select("id", "doc", "text", "lines").mapInArrow(_variants, _ROWS)
+    variants = docs.join(near, "doc").select(ident, "doc", text, "lines").mapInArrow(_variants, _ROWS)
     order = ["key", "kind", "id", "doc", "line"]
     copies = variants.repartition("key").sortWithinPartitions(*order).mapInArrow(_near_copies, _ROWS)
     copies = copies.union(first.where(F.col("kind") == EQUAL))
@@ -208,7 +209,13 @@ def repeated_lines(
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None, **options
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    removed_col: str | None = None,
+    min_words: int = 3,
+    near_words: int = 8,
 ) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; the earliest of each stays.
 
@@ -221,7 +228,7 @@ def remove_repeated_lines(
     own = [f"own_{k}" for k in range(len(columns))]  # so that no column clashes with a new one
     ident, text = own[columns.index(id_col)], own[columns.index(text_col)]
     given = docs.toDF(*own).withColumn("doc", F.xxhash64(ident, text))
-    found = repeated_lines(docs, id_col=id_col, text_col=text_col, **options)
+    found = _repeated(given, ident, text, min_words, near_words)  # both joins deal out the same texts, once
     joined = given.join(found, "doc", "left")
     kept = F.filter(F.split(text, "\n"), lambda x, k: ~F.array_contains("lines", k))
     joined = joined.withColumn(text, F.when(F.col("lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
