@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covermart.llm.vocabulary import Vocabulary, read_vocabulary, symbols
-from covermart.llm.words import slices, text_buffers
+from covermart.llm.words import cut, slices, text_buffers
 
 # How the vocabulary splits a normalised text into words; a published constant of the format.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Encodings of this many words, and borders of this many token pairs, are remembered per worker.
+# Encodings of this many words, and borders of this many token pairs, are remembered during a task.
 REMEMBERED = 250_000
 _NEVER = 1 << 40
 
@@ -97,7 +97,7 @@ class TrieEncoder:
 
     def encode(self, words: list[str]) -> dict[str, list[str]]:
         """The tokens of each word. Sorted words are their trie in depth-first order."""
-        if len(self.fits) > 4 * REMEMBERED:
+        if len(self.fits) > 2 * REMEMBERED:
             self.fits.clear()
         encoded, before = {}, ""
         stack = [("", 0)]  # stack[d]: the last token of the first d symbols
@@ -133,7 +133,7 @@ def _codec(content, text_col: str, make: Callable, fields: list[str], types: lis
         encoder, known = TrieEncoder(vocabulary), {}
         special = regex.compile("(" + ("|".join(map(regex.escape, vocabulary.special)) or r"(?!)") + ")")
         marks = {t: (str(i), vocabulary.tokens[i], 1) for t, i in vocabulary.special.items()}
-        for batch in batches:
+        for batch in cut(batches, text_col):
             texts = batch.column(text_col)
             rows = []
             for first, last in slices(text_buffers(texts)[0]):

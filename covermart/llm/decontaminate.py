@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covermart.llm.words import LETTERS_DIGITS, Words, mix, words
+from covermart.llm.words import LETTERS_DIGITS, Words, cut, mix, words
 
 _PROBE_BITS = 22
 _FOUND = [
@@ -143,7 +143,7 @@ def _scan(b: Block | None, text_col: str, keep: list[str], again: bool) -> Calla
     kept = [f.name for f in _FOUND]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut(batches, text_col):
             rows = []
             before = batch.select(kept).to_pylist() if again else None
             for w in words(batch.column(text_col), LETTERS_DIGITS):

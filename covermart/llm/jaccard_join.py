@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.llm.components import connected_components, durable
-from covermart.llm.words import mix, runs, words
+from covermart.llm.words import cut, mix, runs, words
 
 BLOCK = 4096
 _BAND = 1.4  # sizes of a band differ by this factor at most
@@ -138,7 +138,7 @@ def link_forest(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int, sets
 
 def _signatures(id_col: str, text_col: str, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut(batches, text_col):
             rows = [(len(s), _key(s), bitmap(s).tobytes()) for s in ngram_sets(batch.column(text_col), length)]
             size, key, bits = zip(*rows) if rows else ((), (), ())
             columns = [pa.array(size, pa.int64()), pa.array([k if n else None for k, n in zip(key, size)], pa.int64()), pa.array(bits, pa.binary())]
@@ -149,7 +149,7 @@ def _signatures(id_col: str, text_col: str, length: int) -> Callable:
 
 def _tiles(text_col: str, length: int, bands: Bands) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut(batches, text_col):
             tiles, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for members in ngram_sets(batch.column(text_col), length):
                 tiles.append(bands.tiles(members))
@@ -228,7 +228,7 @@ def _link(percent: int, names: list[str]) -> Callable:
 
 def _members(text_col: str, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut(batches, text_col):
             sets, keys = list(ngram_sets(batch.column(text_col), length)), batch.column("key").to_numpy()
             own = pa.array([k == _key(s) for k, s in zip(keys, sets)], pa.bool_())  # an id may have several texts
             columns = [*(batch.column(c) for c in names), pa.array([s.tobytes() for s in sets], pa.binary())]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covermart.llm.words import Words, words
+from covermart.llm.words import Words, cut, words
 
 LONGEST = 5
 LETTERS = np.zeros(256, dtype=bool)
@@ -165,7 +165,7 @@ def _score_words(w: Words, m: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
 def _detect(model, text_col: str, names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: LanguageModel = model.value
-        for batch in batches:
+        for batch in cut(batches, text_col):
             texts, picked, sure = batch.column(text_col), [], []
             for w in words(texts, LETTERS):
                 n = len(w.bounds) - 1

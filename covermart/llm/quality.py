@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covermart.llm.words import text_buffers, words
+from covermart.llm.words import cut, text_buffers, words
 
 TELLING_WORDS = 300
 METADATA_SLOTS = 256
@@ -154,7 +154,7 @@ def _metadata_slots(columns: list[tuple[str, T.DataType]]) -> F.Column:
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in cut(batches, "text"):
         shapes, found = text_shapes(batch.column("text"))
         own = pa.array([h.tobytes() for _, h in found], pa.binary())
         columns = [pa.array([s.tobytes() for s in shapes], pa.binary()), own]
@@ -205,11 +205,11 @@ def fit_quality(
     return [co_train(shapes, hashes, metadata, np.array([np.nan if r[t] is None else r[t] for r in rows])) for t in names]
 
 
-def _classify(shared, names: list[str]) -> Callable:
+def _classify(shared, text_col: str, keep: list[str], names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models: list[TwoViews] = shared.value
-        for batch in batches:
-            shapes, found = text_shapes(batch.column("own_text"))
+        for batch in cut(batches, text_col):
+            shapes, found = text_shapes(batch.column(text_col))
             present = np.zeros((len(models), len(shapes)))
             for row, own in found:
                 for k, m in enumerate(models):
@@ -222,7 +222,7 @@ def _classify(shared, names: list[str]) -> Callable:
                 metadata = np.array([m.metadata_weights[sorted(set(s))].sum() for s in slots]) + m.metadata_weights[-1]
                 odds = m.log_odds(shapes, present[k], metadata)
                 scores.append(pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))).astype(float)))
-            kept = [c for c in batch.schema.names if c not in ("own_text", "own_slots")]
+            kept = [c for c in batch.schema.names if c in keep]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *scores], kept + names)
 
     return run
@@ -245,9 +245,9 @@ def classify(
     """
     keep = [c for c in docs.columns if c not in names]
     kinds = [(c, docs.schema[c].dataType) for c in metadata_cols if c in docs.columns]
-    given = docs.select(*keep, F.col(text_col).alias("own_text"), _metadata_slots(kinds).alias("own_slots"))
+    given = docs.select(*dict.fromkeys([*keep, text_col]), _metadata_slots(kinds).alias("own_slots"))
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, T.DoubleType()) for n in names])
-    return given.mapInArrow(_classify(docs.sparkSession.sparkContext.broadcast(models), names), schema)
+    return given.mapInArrow(_classify(docs.sparkSession.sparkContext.broadcast(models), text_col, keep, names), schema)
 
 
 def judge(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

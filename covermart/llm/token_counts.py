@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covermart.llm.vocabulary import BYTE_SYMBOLS, Vocabulary, read_vocabulary
-from covermart.llm.words import slices, text_buffers
+from covermart.llm.words import cut, slices, text_buffers
 
 # How the vocabulary splits a text before merging; a published constant of the format.
 PRE_TOKENS = regex.compile(
@@ -98,7 +98,7 @@ def _prepared(content: str) -> tuple[PairRanks, regex.Pattern, dict[str, int]]:
 def _counter(content, text_col: str, new_names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, special, known = _prepared(content.value)
-        for batch in batches:
+        for batch in cut(batches, text_col):
             texts = batch.column(text_col)
             offsets, _ = text_buffers(texts)
             counts = []

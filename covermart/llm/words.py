@@ -88,14 +88,20 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def words(texts: pa.Array, member: np.ndarray = NON_SPACE, size: int = SLICE_BYTES) -> Iterator[Words]:
+def cut(batches: Iterator[pa.RecordBatch], text_col: str, size: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so results leave a task bit by bit."""
+    for batch in batches:
+        for first, last in slices(text_buffers(batch.column(text_col))[0], size):
+            yield batch.slice(first, last - first)
+
+
+def words(texts: pa.Array, member: np.ndarray = NON_SPACE) -> Iterator[Words]:
     """Find and hash the words of a column of texts, slice by slice.
 
-    ``member`` says for each byte value whether it belongs to words; ``size`` is
-    about how many bytes a slice has.
+    ``member`` says for each byte value whether it belongs to words.
     """
     offsets, data = text_buffers(texts)
-    for first, last in slices(offsets, size):
+    for first, last in slices(offsets):
         edge = offsets[first : last + 1] - offsets[first]
         low = _LOWER[data[offsets[first] : offsets[last]]]
         inside = member[low]
@@ -112,6 +118,28 @@ def words(texts: pa.Array, member: np.ndarray = NON_SPACE, size: int = SLICE_BYT
         yield Words(first, hashes, np.searchsorted(starts, edge), low, starts, ends, edge)
 
 
+def joined(parts: Iterator[Words], size: int) -> Iterator[Words]:
+    """Join consecutive slices into larger ones of about ``size`` bytes."""
+    held: list[Words] = []
+
+    def whole() -> Words:
+        shift = np.cumsum([0, *(len(w.data) for w in held)])
+        count = np.cumsum([0, *(len(w.hashes) for w in held)])
+        put = lambda name: np.concatenate([getattr(w, name) + d for w, d in zip(held, shift)])
+        edges = [w.edges[:-1] + d for w, d in zip(held, shift)] + [shift[-1:]]
+        bounds = [w.bounds[:-1] + c for w, c in zip(held, count)] + [count[-1:]]
+        hashes, data = (np.concatenate([getattr(w, name) for w in held]) for name in ("hashes", "data"))
+        return Words(held[0].first_row, hashes, np.concatenate(bounds), data, put("starts"), put("ends"), np.concatenate(edges))
+
+    for w in parts:
+        held.append(w)
+        if sum(len(x.data) for x in held) >= size:
+            yield whole()
+            held = []
+    if held:
+        yield whole()
+
+
 def runs(w: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``length`` consecutive words within a text, and the word each starts at."""
     n = len(w.hashes) - length + 1
