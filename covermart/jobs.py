@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.operators import checks
+from covermart.operators.merge import claim_versions, latest_changes, update_claims_table
 from covermart.operators.merge import merge_claim_updates as merge_changes
 from covermart.plans import audits, estimates, reports
 from covermart.plans.metrics import InvalidSlice, query_metrics
 from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_checks, star_tables
+from covermart.plans.refresh import input_fingerprint
 from covermart.plans.star import StarSchema
 from covermart.session import shared_dir
 from covermart.sources.publish import publish_view, warehouse_root, write_and_read
-from covermart.sources.raw import RawTables, read_claim_updates
+from covermart.sources.raw import RawTables, read_claim_updates, read_claims_exports, table_path
 from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
+from covermart.sources.versions import VersionedTable
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
@@ -114,7 +117,7 @@ def active_policy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def settlement_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled claims and days to settle per claim category plus an ALL total."""
-    return reports.settlement_time_rollup(_star(spark, source_dir).fct_claims)
+    return reports.settlement_time_rollup(_star(spark, source_dir).claim_rows)
 
 
 def _customer_360(star: StarSchema) -> DataFrame:
@@ -379,7 +382,7 @@ def transactions_by_calendar_month(spark: SparkSession, source_dir: str) -> Data
     star = _star(spark, source_dir)
     completed = F.when(F.col("is_completed_transaction"), F.col("transaction_amount")).otherwise(F.lit(0))
     sliced = reports.slice_by_calendar(
-        star.fct_transactions,
+        star.transaction_rows,
         "transaction_date",
         star.dim_dates,
         ["year_month", "is_weekend"],
@@ -397,7 +400,7 @@ def claims_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims filed and settled per weekday name of the calendar (NULL outside it)."""
     star = _star(spark, source_dir)
     sliced = reports.slice_by_calendar(
-        star.fct_claims,
+        star.claim_rows,
         "claim_date",
         star.dim_dates,
         ["day_name"],
@@ -416,8 +419,8 @@ def facts_outside_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.facts_outside_calendar(
         [
             ("fct_policies", star.fct_policies, ["policy_start_date"]),
-            ("fct_claims", star.fct_claims, ["claim_date", "settlement_date"]),
-            ("fct_transactions", star.fct_transactions, ["transaction_date"]),
+            ("fct_claims", star.claim_rows, ["claim_date", "settlement_date"]),
+            ("fct_transactions", star.transaction_rows, ["transaction_date"]),
         ]
     )
 
@@ -474,10 +477,10 @@ def check_sources_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_warehouse_checks(spark, tables, layer="sources").drop("layer")
 
 
-def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_checks(spark: SparkSession, source_dir: str, layer: str | None = None) -> DataFrame:
     """All 94 checks in one audit, kept as an audit table.
 
-    The three row-level marts are persisted (memory, then disk) while the
+    ``layer`` (sources, staging or marts) limits the audit to one layer. The three row-level marts are persisted (memory, then disk) while the
     audit runs, so the several checks on each do not rebuild its joins; lost
     blocks are recomputed from lineage.
     """
@@ -486,8 +489,8 @@ def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = [tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in PERSISTED_FOR_CHECKS]
     tables.update(dict(zip(PERSISTED_FOR_CHECKS, kept)))
     try:
-        result = run_warehouse_checks(spark, tables)
-        return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/{_tag(source_dir)}/run_checks")
+        result = run_warehouse_checks(spark, tables, layer=layer)
+        return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/{_tag(source_dir)}/{layer or 'all'}")
     finally:
         for df in kept:
             df.unpersist()
@@ -503,16 +506,27 @@ def _merged_claims(spark: SparkSession, source_dir: str, star: StarSchema) -> Da
     return merge_changes(star.stg_claims, read_claim_updates(spark, source_dir))
 
 
+def _claims_table(spark: SparkSession, source_dir: str, job: str) -> VersionedTable:
+    """The stored claims table of ``job``, begun from the staged claims if these exports are new."""
+    mark = input_fingerprint(spark, source_dir, ["raw_claims"])
+    table = VersionedTable(spark, f"{warehouse_root(spark)}/{job}/{_tag(source_dir)}/{mark}/claims", "claim_id")
+    if not table.exists():
+        table.write(_star(spark, source_dir).stg_claims)
+    return table
+
+
 def merge_claim_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claims after applying the change feed: latest change per claim wins."""
-    return _merged_claims(spark, source_dir, _star(spark, source_dir))
+    """The stored claims table after applying the change feed: latest change per claim wins."""
+    table = _claims_table(spark, source_dir, "merge")
+    update_claims_table(table, latest_changes(read_claim_updates(spark, source_dir)))
+    return table.read()
 
 
 def current_settlement_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settlement-time report on the claims as they stand after the change feed."""
     star = _star(spark, source_dir)
     current = star.with_claims(_merged_claims(spark, source_dir, star))
-    return reports.settlement_time_rollup(current.fct_claims)
+    return reports.settlement_time_rollup(current.claim_rows)
 
 
 def claim_updates_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -547,7 +561,7 @@ def summary_grain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_settlement_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of days to settle per category."""
-    return estimates.settlement_days_quantiles(_star(spark, source_dir).fct_claims)
+    return estimates.settlement_days_quantiles(_star(spark, source_dir).claim_rows)
 
 
 def approx_distinct_claimants_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -589,24 +603,22 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_policy_summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute only the summary rows of policies the claim change feed touched.
 
-    The summary built before the changes is stored partitioned by a hash
-    bucket of policy_id; the refresh rewrites only the buckets that hold a
-    touched policy and leaves every other bucket's files as they are.
+    The summary built before the changes is a stored table; the refresh writes the
+    touched policies' new rows, publishes them together, and leaves the files of
+    all others as they are.
     """
-    from covermart.plans.incremental import (
-        read_bucketed_summary,
-        refresh_stored_summary,
-        touched_policies,
-        write_bucketed_summary,
-    )
+    from covermart.plans.incremental import refresh_stored_summary, touched_policies
 
     star = _star(spark, source_dir)
-    path = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}/fct_policy_summary"
-    write_bucketed_summary(star.fct_policy_summary, path)
+    mark = input_fingerprint(spark, source_dir)
+    path = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}/{mark}/fct_policy_summary"
+    table = VersionedTable(spark, path, "policy_id")
+    if not table.exists():
+        table.write(star.fct_policy_summary)
     updates = read_claim_updates(spark, source_dir)
     current = merge_changes(star.stg_claims, updates)
-    refresh_stored_summary(spark, path, star.raw, current, touched_policies(star.stg_claims, updates))
-    return read_bucketed_summary(spark, path)
+    refresh_stored_summary(table, star.raw, current, touched_policies(star.stg_claims, updates))
+    return table.read()
 
 
 def _tag(source_dir: str) -> str:
@@ -629,7 +641,7 @@ def stream_transactions_to_fact(spark: SparkSession, source_dir: str) -> DataFra
 
     table, checkpoint = _stream_dirs(spark, "transactions_to_fact", source_dir)
     star = _star(spark, source_dir)
-    source = streams.read_stream(spark, source_dir, RAW_TRANSACTIONS, "raw_transactions*.parquet")
+    source = streams.read_stream(spark, table_path(source_dir, "raw_transactions"), RAW_TRANSACTIONS)
     streams.transactions_to_fact(spark, source, star.stg_policies, table, checkpoint)
     return streams.read_transaction_fact(spark, table)
 
@@ -642,7 +654,7 @@ def stream_policy_collections(spark: SparkSession, source_dir: str) -> DataFrame
     table, checkpoint = _stream_dirs(spark, "policy_collections", source_dir)
     star = _star(spark, source_dir)
     rows = write_and_read(spark, policy_row_counts(star.stg_policies), f"{table}_policy_rows")
-    source = streams.read_stream(spark, source_dir, RAW_TRANSACTIONS, "raw_transactions*.parquet")
+    source = streams.read_stream(spark, table_path(source_dir, "raw_transactions"), RAW_TRANSACTIONS)
     streams.policy_collections(spark, source, rows, table, checkpoint)
     return streams.read_policy_collections(spark, table)
 
@@ -652,7 +664,7 @@ def stream_daily_transaction_totals(spark: SparkSession, source_dir: str) -> Dat
     from covermart.streaming import jobs as streams
 
     table, checkpoint = _stream_dirs(spark, "daily_transaction_totals", source_dir)
-    source = streams.read_stream(spark, source_dir, RAW_TRANSACTIONS, "raw_transactions*.parquet")
+    source = streams.read_stream(spark, table_path(source_dir, "raw_transactions"), RAW_TRANSACTIONS)
     streams.daily_transaction_totals(spark, source, table, checkpoint)
     return streams.read_daily_transaction_totals(spark, table)
 
@@ -661,11 +673,10 @@ def stream_claim_updates_merge(spark: SparkSession, source_dir: str) -> DataFram
     """Stream the claim change feed into the claims table, latest change winning."""
     from covermart.streaming import jobs as streams
 
-    table, checkpoint = _stream_dirs(spark, "claim_updates_merge", source_dir)
-    star = _star(spark, source_dir)
-    source = streams.read_stream(spark, source_dir, CLAIM_UPDATES, "claim_updates*.parquet")
-    streams.claim_updates_merge(spark, source, table, checkpoint)
-    return streams.read_merged_claims(spark, star.stg_claims, table)
+    table = _claims_table(spark, source_dir, "stream_merge")
+    source = streams.read_stream(spark, table_path(source_dir, "claim_updates"), CLAIM_UPDATES)
+    streams.claim_updates_merge(source, table, f"{table.path}-checkpoint")
+    return table.read()
 
 
 def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -695,14 +706,43 @@ def claims_aging_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open claims by age since filing, as of the latest filing date in the data."""
     star = _star(spark, source_dir)
     latest = star.stg_claims.agg(F.max("claim_date")).first()[0]
-    return reports.claims_aging(star.fct_claims, F.lit(latest).cast("date"))
+    return reports.claims_aging(star.stg_claims, F.lit(latest).cast("date"))
 
 
 def loss_development_by_filing_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled payouts per filing year by months from filing to settlement, with running totals."""
-    return reports.loss_development(_star(spark, source_dir).fct_claims)
+    return reports.loss_development(_star(spark, source_dir).stg_claims)
 
 
 def outstanding_liability_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open claims per category valued at the category's settled payout ratio."""
-    return reports.outstanding_liability(_star(spark, source_dir).fct_claims)
+    return reports.outstanding_liability(_star(spark, source_dir).stg_claims)
+
+
+def cash_loss_ratio_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payouts against premium collected per calendar year and policy type, by the date money moved."""
+    star = _star(spark, source_dir)
+    return reports.cash_loss_ratio(star.stg_transactions, star.stg_claims, star.stg_policies)
+
+
+def open_claims_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims opened, closed and still open at each month end, to follow the backlog."""
+    return reports.open_claims_by_month_end(_star(spark, source_dir).stg_claims)
+
+
+def premium_to_claims_lag_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from policy start to first claim per policy type, to spot early claims after writing."""
+    star = _star(spark, source_dir)
+    return reports.premium_to_claims_lag(star.stg_policies, star.stg_claims)
+
+
+def claim_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each changed claim with the time span in which it held, written as a table."""
+    return _mart(spark, claim_versions(read_claim_updates(spark, source_dir)), "claim_history", source_dir)
+
+
+def load_claims_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims exports that arrive as header CSV files, stored in the raw layer."""
+    files = spark.read.parquet(table_path(source_dir, "raw_claims_csv"))
+    path = f"{warehouse_root(spark)}/raw/{_tag(source_dir)}/raw_claims_csv"
+    return write_and_read(spark, read_claims_exports(files), path)

@@ -87,3 +87,25 @@ def fct_transactions(
     return joined.withColumn(
         "is_completed_transaction", flag_equals("transaction_status", "Completed")
     ).select(*FCT_TRANSACTION_COLUMNS, *carry)
+
+
+def _with_repeats(staged: DataFrame, policy_rows: DataFrame) -> DataFrame:
+    """``staged`` with each row as often as its policy id has policy rows (once if it has none).
+
+    Few ids have several policy rows, so all rows are taken once as they are, and
+    only those of the repeated ids are joined and added again.
+    """
+    more = policy_rows.where("policy_rows > 1").select("policy_id", (F.col("policy_rows") - 1).alias("__more"))
+    again = staged.join(more, "policy_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__more").cast("int"))))
+    return staged.unionByName(again.select(*staged.columns))
+
+
+def claim_rows(stg_claims: DataFrame, policy_rows: DataFrame) -> DataFrame:
+    """The rows of ``fct_claims`` without their holder (``policy_rows``: policy rows per id)."""
+    return _with_repeats(stg_claims, policy_rows).withColumn("is_settled_claim", flag_equals("claim_status", "Settled"))
+
+
+def transaction_rows(stg_transactions: DataFrame, policy_rows: DataFrame) -> DataFrame:
+    """The rows of ``fct_transactions`` without their holder (``policy_rows``: policy rows per id)."""
+    rows = _with_repeats(stg_transactions, policy_rows)
+    return rows.withColumn("is_completed_transaction", flag_equals("transaction_status", "Completed"))

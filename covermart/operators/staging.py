@@ -38,8 +38,11 @@ def stg_policies(raw_policies: DataFrame) -> DataFrame:
     )
 
 
-def stg_claims(raw_claims: DataFrame) -> DataFrame:
-    """Claims with typed amounts and dates; the exported day count is copied, never recomputed."""
+def stg_claims(raw_claims: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Claims with typed amounts and dates; the exported day count is copied, never recomputed.
+
+    ``carry`` names extra columns passed through unchanged.
+    """
     return raw_claims.select(
         F.col("claim_id").cast("bigint").alias("claim_id"),
         F.col("policy_id").cast("bigint").alias("policy_id"),
@@ -51,6 +54,7 @@ def stg_claims(raw_claims: DataFrame) -> DataFrame:
         strict_date("claim_date").alias("claim_date"),
         strict_date("settlement_date").alias("settlement_date"),
         strict_int_from_text("days_to_settlement").alias("days_to_settlement"),
+        *carry,
     )
 
 

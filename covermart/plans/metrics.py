@@ -191,7 +191,8 @@ def _model_result(
             f"policy metrics {metrics} cannot be grouped by claim attributes "
             f"{[d.name for d in foreign]}: a policy has many claims, so premium would repeat"
         )
-    rows = star.fct_policy_summary if model == "policies" else star.fct_claims
+    claims = star.claim_rows if where is None or "customer_id" not in where else star.fct_claims
+    rows = star.fct_policy_summary if model == "policies" else claims
     if where is not None:
         rows = rows.where(where)
     if not foreign:

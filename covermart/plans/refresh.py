@@ -13,7 +13,8 @@ written whole, and a table whose folder already carries Spark's
 therefore resumed by running it again with the same inputs: finished tables
 are kept, an unfinished one is rewritten from scratch. Once a run is
 published, running it again changes nothing and returns the same report.
-The run id defaults to a fingerprint of the input files and row counts.
+The run id defaults to a fingerprint of the input files. The staging views are
+views over a run's stored raw tables and switch to it when it is published.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from covermart.operators import rollups
 from covermart.plans.quality import run_warehouse_checks
-from covermart.plans.star import StarSchema
+from covermart.plans.star import StarSchema, StoredStar
 from covermart.sources.publish import is_committed, publish_view, write_table
 from covermart.sources.raw import RawTables, read_raw, table_path
 from covermart.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SOURCES
@@ -54,15 +55,21 @@ def load_raw_sources(
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """A run id from the source files and their row counts (same inputs, same id)."""
+def input_fingerprint(spark: SparkSession, source_dir: str, tables: list[str] | None = None) -> str:
+    """A run id from the names, sizes and modification times of the source files.
+
+    A file that changes gets another id even if its name and row count stay. The
+    files are listed by Spark and only one number per table reaches the driver.
+    """
     digest = hashlib.sha256()
-    for table in WAREHOUSE_SOURCES:
-        df = spark.read.parquet(table_path(source_dir, table))
-        digest.update(table.encode())
-        for name in sorted(df.inputFiles()):
-            digest.update(name.encode())
-        digest.update(str(df.count()).encode())
+    for table in tables or WAREHOUSE_SOURCES:
+        files = spark.read.parquet(table_path(source_dir, table)).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").alias("changed"),
+        )
+        mark = F.sum(F.xxhash64("path", "size", "changed").cast("decimal(38,0)"))
+        digest.update(f"{table} {files.distinct().agg(mark).first()[0]}".encode())
     return digest.hexdigest()[:16]
 
 
@@ -93,6 +100,18 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{build}/{layer}/{name}") for layer, name in names}
 
 
+def published_star(spark: SparkSession, root: str) -> StarSchema:
+    """The star schema of the latest published run, read from its stored raw tables and marts."""
+    return StoredStar(spark, published_tables(spark, root))
+
+
+def publish_staging_views(spark: SparkSession, root: str) -> None:
+    """Point this session's staging views at the latest published run."""
+    star = published_star(spark, root)
+    for name in STAGING:
+        publish_view(getattr(star, name), name)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -110,6 +129,7 @@ def refresh_warehouse(
     build = f"{root}/builds/{run_id}"
     published = current_run(spark, root)
     if published is not None and published["run_id"] == run_id:
+        publish_staging_views(spark, root)
         return spark.read.parquet(f"{published['build_dir']}/audit/report")
 
     def step(name: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -140,7 +160,7 @@ def refresh_warehouse(
         transactions=raw["raw_transactions"],
     )
     star = StarSchema(spark, raw_tables)
-    staged = {name: publish_view(getattr(star, name), name) for name in STAGING}
+    staged = {name: getattr(star, name) for name in STAGING}
 
     star.hot_join_keys()
     marts = steps(
@@ -189,6 +209,7 @@ def refresh_warehouse(
         "run_id string, build_dir string, published_at bigint",
     )
     write_table(manifest, f"{root}/_manifests/run={run_id}")
+    publish_staging_views(spark, root)
     if on_table_written is not None:
         on_table_written("published")
     return result

@@ -237,14 +237,20 @@ def slice_by_calendar(
     return joined.groupBy(*attributes).agg(*[F.sum(name).alias(name) for name in measures])
 
 
+def type_by_policy(stg_policies: DataFrame) -> DataFrame:
+    """One policy_type per policy id: of several rows, the first non-NULL type in code-point order."""
+    known = stg_policies.where(F.col("policy_id").isNotNull())
+    return known.groupBy("policy_id").agg(F.min("policy_type").alias("policy_type"))
+
+
 def collections_by_month_and_type(stg_transactions: DataFrame, stg_policies: DataFrame) -> DataFrame:
     """Money collected per transaction month and policy type.
 
     Completed premium payments, completed adjustments, completed refunds and
     the completed net of every type, plus the number of transactions of any
-    status; types compare exactly. Each transaction counts once per policy row
-    of its policy id (as in the transaction fact); transactions without a
-    matching policy fall into the NULL type. Transactions are summed per policy
+    status; types compare exactly. Each transaction counts once, under its
+    policy's type (of several policy rows, see ``type_by_policy``); transactions
+    without a matching policy fall into the NULL type. Transactions are summed per policy
     and month first, so a policy with a large share of all rows becomes at most
     one row per month before it meets the policy rows.
     """
@@ -263,8 +269,7 @@ def collections_by_month_and_type(stg_transactions: DataFrame, stg_policies: Dat
         completed_sum(F.col("transaction_type").eqNullSafe("Refund"), "refunds"),
         completed_sum(F.lit(True), "net_collected"),
     )
-    types = stg_policies.select("policy_id", "policy_type").where(F.col("policy_id").isNotNull())
-    joined = per_policy.join(types, "policy_id", "left")
+    joined = per_policy.join(type_by_policy(stg_policies), "policy_id", "left")
     sums = ["premium_paid", "adjustments", "refunds", "net_collected"]
     return joined.groupBy("transaction_month", "policy_type").agg(
         F.sum("transaction_count").cast("bigint").alias("transaction_count"),
@@ -275,12 +280,18 @@ def collections_by_month_and_type(stg_transactions: DataFrame, stg_policies: Dat
 def policy_attrition_by_start_year(fct_policies: DataFrame) -> DataFrame:
     """Policies per start year and how many ended: lapsed, cancelled or expired.
 
+    A policy id exported several times is one policy, with its latest start date
+    and, of the rows that have it, an ended status if there is one.
+
     Statuses compare exactly (``lapsed`` is not ``Lapsed``). ``attrition_rate``
     is ended policies over all policies of the year, as a double. NULL start
     dates form their own year.
     """
+    ended_first = F.when(F.col("policy_status").isin("Lapsed", "Cancelled", "Expired"), 1).otherwise(0)
+    latest = F.max(F.struct("policy_start_date", ended_first.alias("ended"), "policy_status")).alias("latest")
+    policies = fct_policies.groupBy("policy_id").agg(latest).select("latest.*")
     status = F.col("policy_status")
-    per_year = fct_policies.groupBy(F.trunc("policy_start_date", "year").alias("start_year")).agg(
+    per_year = policies.groupBy(F.trunc("policy_start_date", "year").alias("start_year")).agg(
         F.count(F.lit(1)).alias("policy_count"),
         F.count_if(status.eqNullSafe("Lapsed")).alias("lapsed"),
         F.count_if(status.eqNullSafe("Cancelled")).alias("cancelled"),
@@ -296,7 +307,7 @@ AGE_BUCKETS = [(30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")]
 AGE_BUCKET_OLDEST = "over 365"
 
 
-def claims_aging(fct_claims: DataFrame, as_of: Column) -> DataFrame:
+def claims_aging(stg_claims: DataFrame, as_of: Column) -> DataFrame:
     """Open claims (status exactly Open, In Review or Pending) by days since filing as of ``as_of``.
 
     One row per age bucket (``0-30``, ``31-90``, ``91-180``, ``181-365``,
@@ -309,7 +320,7 @@ def claims_aging(fct_claims: DataFrame, as_of: Column) -> DataFrame:
     for upper, label in AGE_BUCKETS:
         bucket = bucket.when(age <= upper, F.lit(label))
     bucket = bucket.otherwise(F.lit(AGE_BUCKET_OLDEST))
-    open_claims = fct_claims.where(
+    open_claims = stg_claims.where(
         F.col("claim_status").isin(OPEN_STATUSES) & (F.col("claim_date").isNull() | (age >= 0))
     )
     return open_claims.groupBy(bucket.alias("age_bucket")).agg(
@@ -318,7 +329,7 @@ def claims_aging(fct_claims: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def loss_development(fct_claims: DataFrame) -> DataFrame:
+def loss_development(stg_claims: DataFrame) -> DataFrame:
     """Settled payouts per filing year by development month (a loss triangle).
 
     Over settled claims with both dates: development_month is the number of
@@ -328,8 +339,8 @@ def loss_development(fct_claims: DataFrame) -> DataFrame:
     cumulative_paid (paid so far for that filing year). Claims are aggregated
     first; the running total is a window over those few rows per filing year.
     """
-    settled = fct_claims.where(
-        F.col("is_settled_claim") & F.col("claim_date").isNotNull() & F.col("settlement_date").isNotNull()
+    settled = stg_claims.where(
+        F.col("claim_status").eqNullSafe("Settled") & F.col("claim_date").isNotNull() & F.col("settlement_date").isNotNull()
     )
     months = F.months_between(
         F.trunc("settlement_date", "month"), F.trunc("claim_date", "month")
@@ -346,7 +357,7 @@ def loss_development(fct_claims: DataFrame) -> DataFrame:
     return cells.withColumn("cumulative_paid", F.sum("paid").over(so_far).cast(SUM_MONEY))
 
 
-def outstanding_liability(fct_claims: DataFrame) -> DataFrame:
+def outstanding_liability(stg_claims: DataFrame) -> DataFrame:
     """A simple reserve estimate per claim category, in one grouped pass.
 
     payout_ratio: payouts over amounts claimed, over settled claims with both
@@ -354,11 +365,11 @@ def outstanding_liability(fct_claims: DataFrame) -> DataFrame:
     open_claims, open_claimed (their claimed amounts, 0 when none) and
     estimated_outstanding = open_claimed x payout_ratio (NULL without a ratio).
     """
-    settled = F.col("is_settled_claim") & F.col("claim_amount").isNotNull() & F.col(
+    settled = F.col("claim_status").eqNullSafe("Settled") & F.col("claim_amount").isNotNull() & F.col(
         "settlement_amount"
     ).isNotNull()
     still_open = F.col("claim_status").isin(OPEN_STATUSES)
-    per_category = fct_claims.groupBy("claim_category").agg(
+    per_category = stg_claims.groupBy("claim_category").agg(
         F.sum(F.when(settled, F.col("settlement_amount"))).alias("__paid"),
         F.sum(F.when(settled, F.col("claim_amount"))).alias("__claimed"),
         F.count_if(still_open).alias("open_claims"),
@@ -374,3 +385,93 @@ def outstanding_liability(fct_claims: DataFrame) -> DataFrame:
         ratio.alias("payout_ratio"),
         (F.col("open_claimed").cast("double") * ratio).alias("estimated_outstanding"),
     )
+
+
+def cash_loss_ratio(stg_transactions: DataFrame, stg_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
+    """Settled payouts against premium collected, per year in which the money moved and policy type.
+
+    Completed transactions of any type count in their transaction's year, settled
+    claims' payouts in their settlement's year. Both are summed per policy and year
+    before they meet the policies' types (see ``type_by_policy``).
+    """
+    none = F.lit(None).cast("decimal(18,2)")
+    collected = stg_transactions.where(F.col("transaction_status") == "Completed").select(
+        "policy_id", F.year("transaction_date").alias("calendar_year"), F.col("transaction_amount").alias("collected"), none.alias("paid")
+    )
+    paid = stg_claims.where(F.col("claim_status") == "Settled").select(
+        "policy_id", F.year("settlement_date").alias("calendar_year"), none.alias("collected"), F.col("settlement_amount").alias("paid")
+    )
+    per_policy = collected.unionByName(paid).groupBy("policy_id", "calendar_year").agg(
+        F.sum("collected").alias("collected"), F.sum("paid").alias("paid")
+    )
+    sums = per_policy.join(type_by_policy(stg_policies), "policy_id", "left").groupBy("calendar_year", "policy_type").agg(
+        F.coalesce(F.sum("collected"), F.lit(0)).cast(SUM_MONEY).alias("net_premium_collected"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(SUM_MONEY).alias("total_settlement_paid"),
+    )
+    return sums.withColumn("cash_loss_ratio", safe_ratio("total_settlement_paid", "net_premium_collected"))
+
+
+def open_claims_by_month_end(stg_claims: DataFrame) -> DataFrame:
+    """Claims opened, closed and still open per month, without gaps, with the amount still open.
+
+    A claim closes when it is settled, at the earliest on its filing date. Claims
+    are counted per month first, so the running totals go over a row per month.
+    """
+    amount = F.coalesce("claim_amount", F.lit(0))
+    dated = stg_claims.where(F.col("claim_date").isNotNull())
+    closed = F.when(F.col("settlement_date").isNotNull(), F.greatest("settlement_date", "claim_date"))
+    moves = dated.select(
+        F.explode(
+            F.array(
+                F.struct(F.last_day("claim_date").alias("month_end"), F.lit(1).alias("opened"), F.lit(0).alias("closed"), amount.alias("amount")),
+                F.struct(F.last_day(closed).alias("month_end"), F.lit(0).alias("opened"), F.lit(1).alias("closed"), (-amount).alias("amount")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    per_month = moves.where(F.col("month_end").isNotNull()).groupBy("month_end").agg(
+        F.sum("opened").alias("opened_claims"), F.sum("closed").alias("closed_claims"), F.sum("amount").alias("amount")
+    )
+    first, last = (F.trunc(f("claim_date"), "month") for f in (F.min, F.max))
+    months = dated.agg(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    months = months.select(F.last_day("month").alias("month_end"))
+    so_far = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = months.join(per_month, "month_end", "left").select(
+        "month_end", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("opened_claims", "closed_claims", "amount")]
+    )
+    return rows.select(
+        "month_end",
+        "opened_claims",
+        "closed_claims",
+        F.sum(F.col("opened_claims") - F.col("closed_claims")).over(so_far).alias("open_claims"),
+        F.sum("amount").over(so_far).cast(SUM_MONEY).alias("open_claim_amount"),
+    )
+
+
+def premium_to_claims_lag(stg_policies: DataFrame, stg_claims: DataFrame) -> DataFrame:
+    """Days from a policy's start to its first claim, per policy type.
+
+    Policy rows that share an id are one policy with the earliest start; claims are
+    reduced to each policy's first before the join. The two percentiles are lags
+    that occur: the smallest that at least that share of the lags don't exceed.
+    """
+    policies = stg_policies.where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(
+        F.min("policy_type").alias("policy_type"), F.min("policy_start_date").alias("started")
+    )
+    first = stg_claims.where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(F.min("claim_date").alias("filed"))
+    lags = policies.join(first, "policy_id", "left").select("policy_type", F.datediff("filed", "started").alias("lag"))
+    # One row per type and lag: percentiles follow from running counts, whatever the number of policies.
+    counts = lags.groupBy("policy_type", "lag").agg(F.count(F.lit(1)).alias("n"))
+    of_type = Window.partitionBy("policy_type")
+    n = F.when(F.col("lag").isNotNull(), F.col("n")).otherwise(0)
+    counts = counts.withColumn("known", F.sum(n).over(of_type)).withColumn(
+        "up_to", F.sum(n).over(of_type.orderBy(F.asc_nulls_first("lag")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    reached = lambda tenths: F.min(F.when(10 * F.col("up_to") >= tenths * F.col("known"), F.col("lag")))
+    return counts.groupBy("policy_type").agg(
+        F.sum("n").alias("policy_count"),
+        F.max("known").alias("claimed_policy_count"),
+        F.min("lag").alias("min_lag_days"),
+        reached(1).alias("p10_lag_days"),
+        reached(5).alias("median_lag_days"),
+        F.try_divide(F.sum(F.col("lag") * F.col("n")).cast("double"), F.max("known").cast("double")).alias("avg_lag_days"),
+    )

@@ -2,7 +2,7 @@
 with as_of as (select max(claim_date) as d from stg_claims),
 aged as (
     select c.*, (select d from as_of) - c.claim_date as age
-    from fct_claims c
+    from stg_claims c
     where c.claim_status in ('Open', 'In Review', 'Pending')
 )
 select case when age is null then null

@@ -5,8 +5,8 @@ with cells as (
                as development_month,
            count(*) as settled_claims,
            cast(coalesce(sum(settlement_amount), 0) as decimal(38,2)) as paid
-    from fct_claims
-    where is_settled_claim and claim_date is not null and settlement_date is not null
+    from stg_claims
+    where claim_status = 'Settled' and claim_date is not null and settlement_date is not null
     group by 1, 2
 )
 select filing_year, development_month, settled_claims, paid,

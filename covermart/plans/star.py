@@ -100,6 +100,15 @@ class StarSchema:
             self.stg_transactions, self.stg_policies, hot=self.transaction_hot_keys
         )
 
+    # fact rows without their holder, for measures that need none: no join of every row
+    @cached_property
+    def claim_rows(self) -> DataFrame:
+        return facts.claim_rows(self.stg_claims, self.policy_rows)
+
+    @cached_property
+    def transaction_rows(self) -> DataFrame:
+        return facts.transaction_rows(self.stg_transactions, self.policy_rows)
+
     # roll-ups (aggregated before any join with the parent)
     @cached_property
     def policy_rows(self) -> DataFrame:
@@ -137,3 +146,16 @@ class StarSchema:
     @cached_property
     def policies_by_customer(self) -> DataFrame:
         return rollups.policies_by_customer(self.fct_policies)
+
+
+class StoredStar(StarSchema):
+    """The same schema over stored tables: marts are read as they were built, the rest
+    follows from the stored raw tables. Metrics and reports give the same answers on it."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        names = ("raw_customers", "raw_policies", "raw_claims", "raw_transactions")
+        super().__init__(spark, RawTables(*[tables[n] for n in names]))
+        for name in ("dim_customers", "dim_dates", "fct_policies", "fct_claims", "fct_transactions", "fct_policy_summary"):
+            self.__dict__[name] = tables[name]  # takes the place of the cached property
+        self.__dict__["claim_rows"] = tables["fct_claims"]
+        self.__dict__["transaction_rows"] = tables["fct_transactions"]

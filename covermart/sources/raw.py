@@ -6,9 +6,15 @@ nothing is inferred, coerced, trimmed, filtered or de-duplicated.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covermart.sources.schemas import RAW_SCHEMAS
@@ -54,10 +60,42 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')  # a quote inside a quoted field is doubled
+        .option("multiLine", True)
         .csv(path)
     )
 
 
+CLAIMS_EXPORT = [*(f.name for f in RAW_SCHEMAS["raw_claims"].fields), "loss_description"]
+
+
+def read_claims_exports(files: DataFrame) -> DataFrame:
+    """The records of claims exports held as whole CSV texts (column ``content``, one file per row).
+
+    Fields are separated by commas and may be quoted, with quotes inside doubled;
+    lines end in LF or CRLF. An empty field is NULL, anything else stays as
+    written, and only the two ids are typed. A header other than the declared
+    columns, or a record with more or fewer fields, fails the load.
+    """
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*(batch.column(c).to_pylist() for c in ("file_name", "content"))):
+                rows = csv.reader(io.StringIO(content, newline=""), strict=True)
+                if next(rows, None) != CLAIMS_EXPORT:
+                    raise SchemaMismatch(f"{name}: the header is not {','.join(CLAIMS_EXPORT)}")
+                while part := list(islice(rows, 10_000)):
+                    for row in part:
+                        if len(row) != len(CLAIMS_EXPORT):
+                            raise SchemaMismatch(f"{name}: a record has {len(row)} fields, near line {rows.line_num}")
+                    columns = [pa.array([x or None for x in column], pa.string()) for column in zip(*part)]
+                    yield pa.RecordBatch.from_arrays(columns, CLAIMS_EXPORT)
+
+    text = files.select("file_name", "content").mapInArrow(records, ", ".join(f"{c} string" for c in CLAIMS_EXPORT))
+    ids = {c: F.col(c).cast("bigint") for c in ("claim_id", "policy_id")}
+    return text.withColumns(ids)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw exports as lazy DataFrames."""

@@ -28,6 +28,7 @@ _DUCK_TO_SPARK = {
     "DOUBLE": "double",
     "DATE": "date",
     "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp",
 }
 
 

@@ -67,6 +67,47 @@ def test_previous_run_stays_current_until_the_next_publishes(spark, scratch):
     assert current_run(spark, root)["run_id"] == "second"
 
 
+def test_changed_input_is_rebuilt_and_views_switch_on_publishing(spark, scratch):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from covermart.plans.metrics import query_metrics
+    from covermart.plans.refresh import published_star
+    from covermart.plans.star import StarSchema
+
+    src, root = f"{scratch}/in", f"{scratch}/wh"
+    shutil.copytree(data_dir("sf0.001"), src)
+    refresh_warehouse(spark, src, root)
+    premiums = lambda: spark.table("stg_policies").selectExpr("sum(annual_premium_amount)").first()[0]
+    before, rows = premiums(), spark.table("stg_policies").count()
+
+    # The same name and row count, but every premium is 1.
+    changed = spark.read.parquet(f"{src}/raw_policies.parquet").selectExpr("* except (annual_premium)", "'1' as annual_premium")
+    columns = spark.read.parquet(f"{src}/raw_policies.parquet").columns
+    pq.write_table(changed.select(*columns).toArrow(), f"{src}/raw_policies.parquet")
+
+    def stop(name):
+        if name == "marts/fct_claims":
+            raise Stop(name)
+
+    with pytest.raises(Stop):
+        refresh_warehouse(spark, src, root, on_table_written=stop)
+    assert premiums() == before
+    refresh_warehouse(spark, src, root)
+    assert premiums() == rows
+
+    # A run that is already published still gives a new session its views.
+    for name in ("stg_customers", "stg_policies", "stg_claims", "stg_transactions"):
+        spark.catalog.dropTempView(name)
+    refresh_warehouse(spark, src, root)
+    assert premiums() == rows
+
+    stored, fresh = published_star(spark, root), StarSchema.from_source_dir(spark, src)
+    for metrics, by in ((["loss_ratio", "claim_count"], ["policy__policy_type"]), (["settled_claims"], ["metric_time__year"])):
+        assert _rows(query_metrics(stored, metrics, by)) == _rows(query_metrics(fresh, metrics, by))
+
+
 def test_load_raw_sources_counts_every_row(spark, scratch):
     out = {r.table_name: r.row_count for r in load_raw_sources(spark, data_dir("odd"), f"{scratch}/raw").collect()}
     assert set(out) == {"raw_customers", "raw_policies", "raw_claims", "raw_transactions", "claim_updates"}
@@ -98,3 +139,7 @@ def test_csv_with_wrong_header_fails(spark, scratch):
         f.write("customer_id,customer_name,state,age,customer_segment\n1, A ,ca ,,standard\n")
     row = read_raw_csv(spark, ok, "raw_customers").first()
     assert tuple(row) == (1, " A ", "ca ", None, "standard")
+    quoted = f"{scratch}/quoted.csv"
+    with open(quoted, "w") as f:
+        f.write('customer_id,customer_name,state,age,customer_segment\n1,"Acme ""Best"" Trust, Inc",CA,40,\n')
+    assert read_raw_csv(spark, quoted, "raw_customers").first()[1] == 'Acme "Best" Trust, Inc'

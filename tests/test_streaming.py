@@ -5,14 +5,17 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from covermart import jobs
 from covermart.operators.merge import merge_claim_updates
 from covermart.operators.rollups import policy_row_counts
 from covermart.plans.star import StarSchema
 from covermart.sources.raw import read_claim_updates, read_raw, table_path
 from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
+from covermart.sources.versions import VersionedTable
 from covermart.streaming import jobs as streams
 from covermart.streaming.sinks import read_appended, write_batch
 from tests.conftest import data_dir
@@ -66,15 +69,47 @@ def test_claim_updates_stream_matches_the_batch_merge_in_any_order(spark, scratc
     src = data_dir("odd")
     star = StarSchema.from_source_dir(spark, src)
     updates = read_claim_updates(spark, src)
-    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/claims", f"{scratch}/ck"
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/ck"
+    table = VersionedTable(spark, f"{scratch}/claims", "claim_id")
+    table.write(star.stg_claims)
     # Later changes land first, so older changes arrive after newer ones.
     ordered = updates.withColumn("__pos", F.dense_rank().over(Window.orderBy("change_seq")) - 1)
     for folder, part in _land_slices(ordered, "__pos", landing, 3, reverse=True):
         part.write.parquet(folder)
-        source = streams.read_stream(spark, landing, CLAIM_UPDATES)
-        streams.claim_updates_merge(spark, source, table, checkpoint)
-    streamed = streams.read_merged_claims(spark, star.stg_claims, table)
-    assert _rows(streamed) == _rows(merge_claim_updates(star.stg_claims, updates))
+        streams.claim_updates_merge(streams.read_stream(spark, landing, CLAIM_UPDATES), table, checkpoint)
+    expected = _rows(merge_claim_updates(star.stg_claims, updates))
+    assert _rows(table.read()) == expected
+    # Streaming the whole feed once more, as after a lost checkpoint, changes nothing.
+    versions = len(table._manifests())
+    streams.claim_updates_merge(streams.read_stream(spark, landing, CLAIM_UPDATES), table, f"{scratch}/ck2")
+    assert len(table._manifests()) == versions and _rows(table.read()) == expected
+
+
+STREAMS = {
+    "stream_transactions_to_fact": lambda star: star.fct_transactions,
+    "stream_policy_collections": lambda star: star.transactions_by_policy,
+    "stream_claim_updates_merge": lambda star: merge_claim_updates(
+        star.stg_claims, read_claim_updates(star.spark, data_dir("sf0.001"))
+    ),
+}
+
+
+@pytest.mark.parametrize("layout", ["files", "folders"])
+def test_streams_read_what_the_batch_jobs_read(spark, scratch, layout):
+    src = data_dir("sf0.001")
+    if layout == "folders":
+        for name in ("raw_customers", "raw_policies", "raw_claims", "raw_transactions", "claim_updates"):
+            spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/in/{name}.parquet")
+        src = f"{scratch}/in"
+    spark.conf.set("covermart.warehouse.dir", f"{scratch}/warehouse")
+    try:
+        star = StarSchema.from_source_dir(spark, src)
+        for name, batch in STREAMS.items():
+            assert _rows(getattr(jobs, name)(spark, src)) == _rows(batch(star)), name
+        daily = jobs.stream_daily_transaction_totals(spark, src).agg(F.sum("transaction_count")).first()[0]
+        assert daily == star.raw.transactions.count()
+    finally:
+        spark.conf.unset("covermart.warehouse.dir")
 
 
 def test_running_aggregates_match_the_batch_roll_ups(spark, scratch):
@@ -110,19 +145,16 @@ def test_running_aggregates_match_the_batch_roll_ups(spark, scratch):
 def test_compacted_log_reads_the_same(spark, scratch):
     from covermart.streaming.sinks import compact_upsert_log
 
-    src = data_dir("odd")
-    star = StarSchema.from_source_dir(spark, src)
-    updates = read_claim_updates(spark, src)
-    landing, table, checkpoint, snaps = (f"{scratch}/{x}" for x in ("landing", "claims", "ck", "snap"))
-    ordered = updates.withColumn("__pos", F.dense_rank().over(Window.orderBy("change_seq")) - 1)
+    star = StarSchema.from_source_dir(spark, data_dir("odd"))
+    raw = star.raw.transactions.withColumn("__pos", F.col("_metadata.row_index"))
+    landing, table, checkpoint, snaps = (f"{scratch}/{x}" for x in ("landing", "daily", "ck", "snap"))
     folded = []
-    for folder, part in _land_slices(ordered, "__pos", landing, 3):
+    for folder, part in _land_slices(raw, "__pos", landing, 3):
         part.write.parquet(folder)
-        source = streams.read_stream(spark, landing, CLAIM_UPDATES)
-        streams.claim_updates_merge(spark, source, table, checkpoint)
+        source = streams.read_stream(spark, landing, RAW_TRANSACTIONS)
+        streams.daily_transaction_totals(spark, source, table, checkpoint)
         if len(folded) < 2:
-            folded.append(compact_upsert_log(spark, table, ["claim_id"], snaps))
+            folded.append(compact_upsert_log(spark, table, ["transaction_date"], snaps))
     assert folded[0] is not None and folded[1] > folded[0]
-    expected = _rows(merge_claim_updates(star.stg_claims, updates))
-    assert _rows(streams.read_merged_claims(spark, star.stg_claims, table, snaps)) == expected
-    assert _rows(streams.read_merged_claims(spark, star.stg_claims, table)) == expected
+    expected = _rows(streams.read_daily_transaction_totals(spark, table))
+    assert _rows(streams.read_daily_transaction_totals(spark, table, snaps)) == expected
