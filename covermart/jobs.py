@@ -16,12 +16,12 @@ from covermart.operators import checks
 from covermart.operators.merge import claim_versions, latest_changes, update_claims_table
 from covermart.operators.merge import merge_claim_updates as merge_changes
 from covermart.plans import audits, estimates, reports
-from covermart.plans.metrics import InvalidSlice, query_metrics
+from covermart.plans.metrics import InvalidSlice, metric_extract, query_metrics
 from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_checks, star_tables
 from covermart.plans.refresh import input_fingerprint
 from covermart.plans.star import StarSchema
 from covermart.session import shared_dir
-from covermart.sources.publish import publish_view, warehouse_root, write_and_read
+from covermart.sources.publish import publish_view, warehouse_root, write_and_read, write_table
 from covermart.sources.raw import RawTables, read_claim_updates, read_claims_exports, table_path
 from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
 from covermart.sources.versions import VersionedTable
@@ -746,3 +746,28 @@ def load_claims_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     files = spark.read.parquet(table_path(source_dir, "raw_claims_csv"))
     path = f"{warehouse_root(spark)}/raw/{_tag(source_dir)}/raw_claims_csv"
     return write_and_read(spark, read_claims_exports(files), path)
+
+
+def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows that break a source rule, with the reason; accepted and quarantined rows are stored apart."""
+    from covermart.plans.quarantine import split_sources
+
+    raw = RawTables.load(spark, source_dir)
+    names = {"raw_customers": raw.customers, "raw_policies": raw.policies, "raw_claims": raw.claims, "raw_transactions": raw.transactions}
+    folder = f"{warehouse_root(spark)}/quarantine/{_tag(source_dir)}"
+    out = None
+    for name, split in split_sources(names).items():
+        write_table(split.accepted, f"{folder}/accepted/{name}")
+        stored = write_and_read(spark, split.quarantined, f"{folder}/quarantined/{name}")
+        part = stored.select(F.lit(name).alias("table_name"), F.col(stored.columns[0]).alias("record_id"), "reason")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def metric_extract_from_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All metrics by every attribute that may slice them, from the published marts, stored for dashboards."""
+    from covermart.plans.refresh import published_star
+
+    warehouse_refresh(spark, source_dir)  # does nothing if these exports are published already
+    extract = metric_extract(published_star(spark, f"{warehouse_root(spark)}/warehouse"))
+    return _mart(spark, extract, "metric_extract", source_dir)

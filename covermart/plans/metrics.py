@@ -256,3 +256,49 @@ def query_metrics(
     return combined.groupBy(*group_by).agg(
         *[F.first(m, ignorenulls=True).alias(m) for m in metrics]
     )
+
+
+POLICY_SLICES = ["policy_type", "policy_status", "is_active_policy", "state_code", "customer_segment", "age_band"]
+CLAIM_SLICES = ["claim_category", "claim_status", "is_settled_claim"]
+
+
+def _sliced(rows: DataFrame, entity: str, columns: list[str], total: bool) -> DataFrame:
+    """Each row once per slice, with the slice's name and value as text."""
+    value = lambda name, v: F.struct(F.lit(name).alias("dimension_name"), v.cast("string").alias("dimension_value"))
+    slices = [value(f"{entity}__{c}", F.col(c)) for c in columns]
+    if total:
+        slices.append(value("ALL", F.lit(None)))
+    return rows.select("*", F.inline(F.array(*slices)))
+
+
+def metric_extract(star: StarSchema) -> DataFrame:
+    """Every metric by every attribute that may slice it, and in total, as one long table.
+
+    Columns: metric_name, dimension_name ('ALL' for the total), dimension_value (as
+    text) and metric_value (double). Each mart is read once for all its slices; a
+    filtered metric has no row for a value where no row passes its filter.
+    """
+    by = ["dimension_name", "dimension_value"]
+    parts = []
+    for model in ("policies", "claims"):
+        names = [n for n, m in METRICS.items() if m.model == model]
+        base = [m for m in _base_metrics(names) if m.model == model]
+        components, summed = [c for m in base for c in _components(m)], [n for m in base for n in _component_names(m)]
+        if model == "policies":
+            found = _sliced(star.fct_policy_summary, "policy", POLICY_SLICES, True).groupBy(*by).agg(*components)
+        else:
+            found = _sliced(star.claim_rows, "claim", CLAIM_SLICES, True).groupBy(*by).agg(*components)
+            policies = star.fct_policy_summary.where(F.col("policy_id").isNotNull()).select("policy_id", *POLICY_SLICES)
+            per_policy = star.claim_rows.groupBy("policy_id").agg(*components).join(policies, "policy_id", "left")
+            sliced = _sliced(per_policy, "policy", POLICY_SLICES, False).groupBy(*by)
+            found = found.unionByName(sliced.agg(*[F.sum(n).alias(n) for n in summed]))
+        values = [
+            F.struct(
+                F.lit(n).alias("metric_name"),
+                _final(METRICS[n]).cast("double").alias("metric_value"),
+                (F.col(f"{n}__rows") > 0 if METRICS[n].row_filter else F.lit(True)).alias("has_rows"),
+            )
+            for n in names
+        ]
+        parts.append(found.select(*by, F.inline(F.array(*values))).where((F.col("dimension_name") == "ALL") | F.col("has_rows")))
+    return parts[0].unionByName(parts[1]).select("metric_name", *by, "metric_value")

@@ -173,3 +173,50 @@ def test_claims_exports_keep_quoted_text(spark, tmp_path):
         spark.createDataFrame([(9, "bad.csv", bad)], schema).write.parquet(f"{tmp_path}/bad{k}/raw_claims_csv.parquet")
         with pytest.raises(Exception, match="bad.csv"):
             jobs.load_claims_csv(spark, f"{tmp_path}/bad{k}").collect()
+
+
+def test_quarantine_gives_the_first_reason(spark, source):
+    found = rows(jobs.quarantine_source_rows(spark, source))
+    assert found == sorted(
+        [("raw_policies", 10, "duplicate_key")] * 2
+        + [("raw_policies", 30, "missing_value"), ("raw_transactions", 4, "missing_value")]
+        + [("raw_claims", i, "unknown_parent") for i in (1, 2, 4)]
+        + [("raw_transactions", i, "unknown_parent") for i in (1, 2)],
+        key=str,
+    )
+
+
+def test_accepted_rows_pass_every_source_check(spark):
+    from covermart.plans.quality import run_warehouse_checks
+    from covermart.plans.quarantine import split_sources
+    from covermart.plans.star import StarSchema
+    from tests.conftest import data_dir
+
+    raw = StarSchema.from_source_dir(spark, data_dir("odd")).raw
+    tables = {f"raw_{n}": getattr(raw, n) for n in ("customers", "policies", "claims", "transactions")}
+    split = split_sources(tables)
+    for name, s in split.items():
+        assert s.accepted.count() + s.quarantined.count() == tables[name].count()
+    accepted = {name: s.accepted for name, s in split.items()}
+    assert all(r.passed for r in run_warehouse_checks(spark, accepted, layer="sources").collect())
+    assert accepted["raw_transactions"].count() > 0
+
+
+def test_metric_extract_equals_the_single_metrics(spark, source):
+    from covermart.plans.metrics import METRICS, query_metrics
+    from covermart.plans.star import StarSchema
+
+    star = StarSchema.from_source_dir(spark, source)
+    extract = {tuple(r)[:3]: r.metric_value for r in jobs.metric_extract_from_marts(spark, source).collect()}
+    totals = query_metrics(star, list(METRICS)).first()
+    assert {m: extract[m, "ALL", None] for m in METRICS} == {m: None if totals[m] is None else float(totals[m]) for m in METRICS}
+    text = lambda v: str(v).lower() if isinstance(v, bool) else v
+    for metric, slices in {
+        "loss_ratio": ["policy__policy_type"],
+        "active_policies": ["policy__policy_type", "policy__policy_status"],
+        "claim_count": ["policy__policy_type", "claim__is_settled_claim"],
+        "average_time_to_claim_settlement": ["claim__claim_category", "policy__age_band"],
+    }.items():
+        for name in slices:
+            expected = {text(r[0]): float(r[1]) for r in query_metrics(star, [metric], [name]).collect()}
+            assert {k[2]: v for k, v in extract.items() if k[:2] == (metric, name)} == expected, (metric, name)
