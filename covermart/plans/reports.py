@@ -196,9 +196,9 @@ def top_policies_by_transaction_count(transactions_by_policy: DataFrame, n: int
     """The ``n`` policies with the most transactions and their share of all transactions.
 
     The share's denominator is every transaction fact row (NULL policies
-    included); it is one number, computed by a global aggregate first.
+    included). It is a subquery over the same roll-up, whose shuffle both share.
     """
-    total = transactions_by_policy.agg(F.sum("transaction_count")).first()[0] or 0
+    total = transactions_by_policy.agg(F.sum("transaction_count")).scalar().cast("double")
     order = [F.desc("transaction_count"), F.asc("policy_id")]
     top = (
         transactions_by_policy.where(F.col("policy_id").isNotNull()).orderBy(*order).limit(n)
@@ -209,7 +209,7 @@ def top_policies_by_transaction_count(transactions_by_policy: DataFrame, n: int
         "transaction_count",
         "total_premium_paid",
         "total_net_premium_collected",
-        F.try_divide(F.col("transaction_count").cast("double"), F.lit(float(total)) if total else F.lit(None).cast("double")).alias("share"),
+        F.try_divide(F.col("transaction_count").cast("double"), total).alias("share"),
     ).orderBy("rank")
 
 
