@@ -30,17 +30,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covermart.llm.components import durable
-from covermart.llm.words import Words, mix, words
+from covermart.llm.words import Words, joined, mix, words
+from covermart.session import durable
 
 SENT_WORDS = 1 << 18
-CHUNK_BYTES = 8 << 20
+COUNTED_BYTES, SCORED_BYTES = 8 << 20, 4 << 20  # of text whose words are looked at together
 # Slots (as powers of two) of the contexts: last 2, 3, 4 bytes, and the whole word so far, alone and with
 # the text's group.
 SLOTS = (16, 18, 19, 21, 21)
 _FIRST = np.concatenate(([0], np.cumsum([1 << s for s in SLOTS])))
 _LEVELS = 6
-_GATES = 8 * _LEVELS * _LEVELS
+# The most frequent bytes of words take 5 bits; any other takes the last 5-bit code and 8 bits more.
+SHORT = b" abcdefghijklmnopqrstuvwxyz.,-'"
+_CODES = np.full(256, 31, dtype=np.uint64)
+_CODES[list(SHORT)] = np.arange(31)
+_GATES = 13 * _LEVELS * _LEVELS
 _PRIOR = 0.05
 _STEPS = 24  # of the refinement, over log odds from -12 to 12
 _AT_ONCE = 4096  # words mixed at a time
@@ -79,10 +83,17 @@ def _slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
     return np.stack([(k >> np.uint64(64 - s)).astype(np.int64) + f for k, s, f in zip(keys, SLOTS, _FIRST)])
 
 
-def _bits(spelled: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each bit of the bytes: its place, the node before it, and the bit."""
-    for k in range(8):
-        yield k, (spelled >> np.uint64(8 - k)) + np.uint64(1 << k), (spelled >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
+def _bits(spelled: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray, np.ndarray]]:
+    """Each bit of the bytes' codes: its place, the bytes that have it, the node before it, and the bit."""
+    code = _CODES[spelled]
+    for k in range(5):
+        node, bit = (code >> np.uint64(5 - k)) + np.uint64(1 << k), code >> np.uint64(4 - k) & np.uint64(1)
+        yield k, slice(None), node, bit.astype(np.int64)
+    own = np.flatnonzero(code == 31)
+    rest = spelled[own]
+    for k in range(8 if len(own) else 0):
+        node, bit = (rest >> np.uint64(8 - k)) + np.uint64(256 << k), rest >> np.uint64(7 - k) & np.uint64(1)
+        yield 5 + k, own, node, bit.astype(np.int64)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -91,7 +102,7 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 def _level(seen: np.ndarray) -> np.ndarray:
     """How far to trust a context: 0 if it is new, more from 1, 4, 16, 128 and 1024 occurrences on."""
-    return np.searchsorted([1, 4, 16, 128, 1024], seen, side="right")
+    return sum((seen >= least).view(np.int8) for least in (1, 4, 16, 128, 1024))
 
 
 @dataclass
@@ -101,11 +112,15 @@ class MixingModel:
     counts: np.ndarray  # 2 x slots
     weights: np.ndarray  # gates x contexts
     refined: np.ndarray  # 2 x gates x steps: zeros and ones at such odds
+    curve: np.ndarray | None = None  # while learning
 
-    def __post_init__(self) -> None:
-        self.odds = np.log((self.counts[1] + _PRIOR) / (self.counts[0] + _PRIOR)).astype(np.float32)
-        self.level = _level(self.counts.sum(axis=0)).astype(np.int8)
-        self.curve = np.tile(np.eye(len(SLOTS)) * 100.0, (_GATES, 1, 1))
+    def prepared(self) -> MixingModel:
+        """Ready for scoring: log odds and trust per slot in place of the counts."""
+        zeros, ones = self.counts
+        self.odds = np.log((ones + _PRIOR) / (zeros + _PRIOR)).astype(np.float16)
+        self.level = _level(zeros + ones)
+        self.counts = None
+        return self
 
     def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.einsum("ij,ji->i", self.weights[gate], odds)
@@ -126,11 +141,11 @@ class MixingModel:
             part = slice(first, first + 4 * _AT_ONCE)
             spelled, owner = _spell(data, starts[part], ends[part])
             contexts, total = _contexts(spelled, owner, group[part][owner]), np.zeros(len(spelled))
-            for k, node, bit in _bits(spelled):
-                slots = _slots(contexts, node)
+            for k, own, node, bit in _bits(spelled):
+                slots = _slots(contexts[:, own], node)
                 gate = self._gate(k, slots)
-                p, _ = self._refine(self._mixed(self.odds[slots], gate), gate)
-                total += np.log10(np.where(bit == 1, p, 1 - p))
+                p, _ = self._refine(self._mixed(self.odds[slots].astype(np.float32), gate), gate)
+                total[own] += np.log10(np.where(bit == 1, p, 1 - p))
             result[part] = np.bincount(owner, total, len(starts[part]))
         return result
 
@@ -141,24 +156,26 @@ class MixingModel:
         """
         order = np.random.default_rng(1).permutation(len(starts))
         c = len(SLOTS)
+        if self.curve is None:
+            self.curve = np.tile(np.eye(c) * 100.0, (_GATES, 1, 1))
         for first in range(0, len(starts), _AT_ONCE):
             own = order[first : first + _AT_ONCE]
             spelled, owner = _spell(data, starts[own], ends[own])
-            contexts, weight = _contexts(spelled, owner, group[own][owner]), n[own][owner]
-            for k, node, bit in _bits(spelled):
-                slots = _slots(contexts, node)
+            contexts, weights = _contexts(spelled, owner, group[own][owner]), n[own][owner]
+            for k, has, node, bit in _bits(spelled):
+                slots, weight = _slots(contexts[:, has], node), weights[has]
                 seen = self.counts[:, slots]
                 zeros, ones = np.maximum(seen[0] - (bit == 0), 0), np.maximum(seen[1] - (bit == 1), 0)
                 odds = np.log((ones + _PRIOR) / (zeros + _PRIOR))
                 level = _level(zeros[3:] + ones[3:])
-                gate = (k * _LEVELS + level[1]) * _LEVELS + level[0]
+                gate = (k * _LEVELS + level[1].astype(np.int64)) * _LEVELS + level[0]
                 x = self._mixed(odds, gate)
                 p = _squash(np.clip(x, -14, 14))
                 off, bend = (bit - p) * weight, np.maximum(p * (1 - p), 1e-3) * weight
                 slope = np.stack([np.bincount(gate, off * odds[i], _GATES) for i in range(c)], axis=1)
-                for i in range(c):
+                for i in range(c if first % (4 * _AT_ONCE) == 0 else 0):  # a part of the words shows the curvature
                     for j in range(i, c):
-                        more = np.bincount(gate, bend * odds[i] * odds[j], _GATES)
+                        more = 4 * np.bincount(gate, bend * odds[i] * odds[j], _GATES)
                         self.curve[:, i, j] += more
                         if i != j:
                             self.curve[:, j, i] += more
@@ -229,7 +246,7 @@ def _word_counts(groups) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in words(batch.column("text"), size=CHUNK_BYTES):
+            for w in joined(words(batch.column("text")), COUNTED_BYTES):
                 group = groups.value.of(w)
                 of_word = group[w.rows()]
                 _, first, n = np.unique(_in_group(w.hashes, of_word), return_index=True, return_counts=True)
@@ -275,11 +292,9 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = slice(first, first + 4 * _AT_ONCE)
             spelled, owner = _spell(data, starts[part], ends[part])
             contexts, weight = _contexts(spelled, owner, group[part][owner]), n[part][owner]
-            for _, node, bit in _bits(spelled):
-                slots = _slots(contexts, node)
-                for value in (0, 1):
-                    own = bit == value
-                    np.add.at(counts[value], slots[:, own].ravel(), np.tile(weight[own], len(SLOTS)))
+            for _, has, node, bit in _bits(spelled):
+                slots, own = _slots(contexts[:, has], node), weight[has]
+                np.add.at(counts.ravel(), (slots + bit * counts.shape[1]).ravel(), np.tile(own, len(SLOTS)))
     yield from _pieces(counts.astype(np.float32).ravel())
 
 
@@ -334,10 +349,10 @@ def fit_mixing(counts: DataFrame) -> MixingModel:
     learned = given.mapInArrow(_learners(spark.sparkContext.broadcast(model.counts)), "at int, value double")
     values = np.array([r[1] for r in learned.groupBy("at").agg(F.sum("value")).orderBy("at").collect()])
     if len(values):
-        size = model.weights.size
-        model.weights = (values[:size] / values[-1]).reshape(model.weights.shape)
-        model.refined = values[size:-1].reshape(model.refined.shape)
-    return model
+        cut = model.weights.size
+        model.weights = (values[:cut] / values[-1]).reshape(model.weights.shape)
+        model.refined = values[cut:-1].reshape(model.refined.shape)
+    return model.prepared()
 
 
 def _score(shared) -> Callable:
@@ -347,7 +362,7 @@ def _score(shared) -> Callable:
         model, groups, keys, logs, own_keys, own_logs, ends = shared.value
         named = groups.prior / math.log(10) + ends  # the group and the end mark
         for batch in batches:
-            for w in words(batch.column("text"), size=CHUNK_BYTES):
+            for w in joined(words(batch.column("text")), SCORED_BYTES):
                 group, row = groups.of(w), w.rows()
                 distinct, first, which = np.unique(_in_group(w.hashes, group[row]), return_index=True, return_inverse=True)
                 at, known = _find(keys, w.hashes[first])

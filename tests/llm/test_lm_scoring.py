@@ -46,11 +46,12 @@ def test_without_training_texts(spark):
     assert lm_scoring.score_texts(docs.limit(0), "true").count() == 0
 
 
-def test_word_probabilities_add_up():
-    """All bytes that may follow share a probability of one."""
-    model = lm_scoring._fresh(np.zeros((2, lm_scoring._FIRST[-1]), np.float32))
-    data = np.array([b for b in range(256) if b != 0x20], dtype=np.uint8)
-    at = np.arange(len(data))
-    single = 10 ** model.log10(data, at, at + 1, 0 * at)
-    end = 10 ** model.log10(data, at[:1], at[:1], at[:1])
-    assert single.sum() * 256 + end[0] == pytest.approx(1)
+def test_word_probabilities_do_not_exceed_one():
+    """All bytes that may begin a word, and its end, share a probability of one at most."""
+    rng = np.random.default_rng(1)
+    model = lm_scoring._fresh(rng.integers(0, 50, (2, lm_scoring._FIRST[-1])).astype(np.float32)).prepared()
+    data = np.arange(256, dtype=np.uint8)
+    at = np.flatnonzero(data != 0x20)
+    spelled = {int(b): 10 ** float(model.log10(data, np.array([b]), np.array([b + 1]), np.zeros(1, int))[0]) for b in at}
+    end = 10 ** float(model.log10(data, np.zeros(1, int), np.zeros(1, int), np.zeros(1, int))[0])
+    assert 0 < end < 1 and 0 < sum(spelled.values()) < 1 - end
