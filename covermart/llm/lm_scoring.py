@@ -48,6 +48,7 @@ _GATES = 13 * _LEVELS * _LEVELS
 _PRIOR = 0.05
 _STEPS = 24  # of the refinement, over log odds from -12 to 12
 _AT_ONCE = 4096  # words mixed at a time
+WORDS_PER_TABLE = 200_000
 _PIECE = 1 << 16  # slots per row when counts are added up
 
 
@@ -336,10 +337,11 @@ def _learners(shared) -> Callable:
     return run
 
 
-def fit_mixing(counts: DataFrame) -> MixingModel:
-    """Learn from distinct words and how often each occurs in texts of a group (columns ``word``,
+def fit_mixing(counts: DataFrame, size: int) -> MixingModel:
+    """Learn from about ``size`` distinct words and how often each occurs in texts of a group (columns ``word``,
     binary, ``n`` and ``grp``)."""
-    spark, given = counts.sparkSession, counts.select("word", "grp", "n")
+    # Each task sends its own table of slots on, so it should have enough words to fill it.
+    spark, given = counts.sparkSession, counts.select("word", "grp", "n").coalesce(1 + size // WORDS_PER_TABLE)
     pieces = given.mapInArrow(_slot_counts, "piece int, counts binary").repartition("piece")
     slots = np.zeros(2 * _FIRST[-1], np.float32)
     for row in pieces.mapInArrow(_add_pieces, "piece int, counts binary").toLocalIterator():
@@ -416,7 +418,7 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     by_word = counts.groupBy("key").agg(F.max("total").alias("total"))
     total, distinct, ends = by_word.agg(F.sum("total"), F.count("*"), F.max(F.when(F.col("key") == 0, F.col("total")))).first()
     total, ends = total or 0, ends or 0
-    model = fit_mixing(counts)
+    model = fit_mixing(counts, distinct)
 
     # The least count from which on words are few enough to be sent to every task.
     step, least, room = F.ceil(4 * F.log2("total")), 1 << 30, SENT_WORDS
