@@ -140,7 +140,8 @@ def link_forest(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int, sets
 def _signatures(id_col: str, text_col: str, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches, text_col):
-            rows = [(len(s), _key(s), bitmap(s).tobytes()) for s in ngram_sets(batch.column(text_col), length)]
+            sets = ngram_sets(batch.column(text_col), length)
+            rows = [(len(s), _key(s), bitmap(s).tobytes()) for s in sets]
             size, key, bits = zip(*rows) if rows else ((), (), ())
             columns = [pa.array(size, pa.int64()), pa.array([k if n else None for k, n in zip(key, size)], pa.int64()), pa.array(bits, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(id_col), *columns], [id_col, "n_shingles", "key", "bits"])

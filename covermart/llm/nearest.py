@@ -175,7 +175,8 @@ def top_k(
     # A cell with many queries is solved as several groups.
     queries = queries.mapInArrow(_nearest_pivot(pivots), celled)
     sizes = {r.cell: r["count"] for r in queries.groupBy("cell").count().collect()}
-    parts = F.element_at(F.create_map(*[F.lit(-(-x // GROUP_QUERIES) if i else x) for c in sizes.items() for i, x in enumerate(c)]), F.col("cell"))
+    groups_of = {cell: -(-n // GROUP_QUERIES) for cell, n in sizes.items()}
+    parts = F.create_map(*[F.lit(x) for pair in groups_of.items() for x in pair])[F.col("cell")]
     queries = queries.mapInArrow(_bounds(summary_ids, summary_vectors, k), celled + ", bound double")
     queries = queries.withColumn("grp", F.col("cell") + 256 * F.pmod(F.xxhash64("vec_id"), parts))
     groups = queries.groupBy("grp").agg(F.max("far").alias("radius"), F.min("bound").alias("bound")).collect()

@@ -186,7 +186,8 @@ def fit_quality(
     ``labels`` refers to ``docs`` by ``id_col``. If a target has labels of one
     kind only, its model gives every text that label's probability.
     """
-    picked = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), *[F.col(t).cast("double").alias(f"t{k}") for k, t in enumerate(targets)])
+    wanted = [F.col(t).cast("double").alias(f"t{k}") for k, t in enumerate(targets)]
+    picked = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), *wanted)
     picked = picked.dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(labelled)
     kinds = [(c, docs.schema[c].dataType) for c in metadata_cols if c in docs.columns]
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _metadata_slots(kinds).alias("slots"))
