@@ -35,7 +35,7 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.ids, self.merges, self.end = vocabulary.ids, vocabulary.merges, vocabulary.end
-        self.longest = max(len(t) - len(self.end) * t.endswith(self.end) for t in self.ids)
+        self.tails = {t[k:] for t in self.ids for k in range(len(t))}
         self.edges: dict[str, tuple[list, list] | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
 
@@ -80,8 +80,10 @@ class TrieEncoder:
     def _last(self, word: str, stop: int, end: str, stack: list[tuple[str, int]]) -> tuple[str, int]:
         """The last token of the encoding of word[:stop] + end, and where it starts."""
         ids, fits = self.ids, self.fits
-        for start in range(max(0, stop - self.longest), stop):
+        for start in range(stop - 1, -1, -1):
             token = word[start:stop] + end
+            if token not in self.tails:  # nor does any longer token end like this
+                break
             if token in ids:
                 if not start:
                     if self._edges(token):
