@@ -160,8 +160,11 @@ def _near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def found():
         key = whole = kind = None
-        whole_stays = True
+        whole_stays, last = True, None
         for row in _rows(batches):
+            if row == last:  # a row given twice is no copy of itself
+                continue
+            last = row
             if row[0] != key:
                 key, whole, kind, whole_stays = row[0], None, None, True
             place = row[3:]

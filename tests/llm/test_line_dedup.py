@@ -63,3 +63,11 @@ def test_repeated_rows_and_missing_ids(spark):
         (0, "first line here", []), (1, "other text now", []), (1, "rest", [0]), (1, "rest", [0]), (2, "", [0]),
     ]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_long_lines(spark):
+    line = "one two three four five six seven eight nine"
+    near = line.replace("nine", "ten")
+    rows = [(1, line), (1, line), (2, near), (2, near), (None, "so " + near), (None, "so " + near)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, "so " + near)] * 2 + [(1, line)] * 2 + [(2, "")] * 2
