@@ -185,14 +185,15 @@ def _near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3, near_words: int = 8
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = 1, near_words: int = 8
 ) -> DataFrame:
     """Lines that repeat an earlier one, as ``doc`` (a hash of id and text) and ``lines`` (numbers from 0).
 
-    Earlier means a smaller id (NULL first), then a smaller line number. Lines of
-    fewer than ``min_words`` words never count; from ``near_words`` words on, one
-    word may differ, be added or be missing. White space parts words, and case
-    of A-Z is ignored.
+    Earlier means a smaller id (NULL first), then a smaller line number. Every line
+    that holds words counts, unless ``min_words`` asks for more of them (a long line
+    in a script without spaces is a single word); from ``near_words`` words on, one
+    word may differ, be added or be missing. White space parts words, and case of
+    A-Z is ignored.
     """
     return _repeated(docs.withColumn("doc", F.xxhash64(id_col, text_col)), id_col, text_col, min_words, near_words)
 
@@ -217,7 +218,7 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     removed_col: str | None = None,
-    min_words: int = 3,
+    min_words: int = 1,
     near_words: int = 8,
 ) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; the earliest of each stays.

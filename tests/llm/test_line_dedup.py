@@ -49,10 +49,10 @@ def test_equals_brute_force(spark):
     texts |= {200: None, 201: "", 202: "\n\n", 203: "one two three\r\n" * 2000, 204: "One  two three"}
     rows = [(i, t, "x", None) for i, t in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, lines int").repartition(4)
-    for near in (5, 8):
-        found = remove_repeated_lines(docs, near_words=near)
+    for least, near in ((3, 5), (3, 8), (1, 8)):
+        found = remove_repeated_lines(docs, min_words=least, near_words=near)
         assert found.columns == docs.columns
-        assert {r.doc_id: r.text for r in found.collect()} == expected(texts, 3, near)
+        assert {r.doc_id: r.text for r in found.collect()} == expected(texts, least, near)
 
 
 def test_repeated_rows_and_missing_ids(spark):
@@ -71,3 +71,9 @@ def test_repeated_rows_keep_long_lines(spark):
     rows = [(1, line), (1, line), (2, near), (2, near), (None, "so " + near), (None, "so " + near)]
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, "so " + near)] * 2 + [(1, line)] * 2 + [(2, "")] * 2
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    rows = [(1, "Read more\n版权所有未经许可不得转载本站内容\nOk"), (2, "read more\n版权所有未经许可不得转载本站内容\nnew"), (3, "ok\n\nlast")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "new", 3: "\nlast"}
