@@ -1,55 +1,31 @@
-"""Language-model scores by online logistic mixing of bit predictors.
-
-Words are spelled out in bytes with a closing space, and each bit is predicted
-from several contexts: the last one to four bytes of the word, and all of it so
-far. A context's hash picks a slot that counts the zeros and ones seen there in
-training. The log odds of all slots are added up with weights; which set of
-weights applies depends on the bit and on how much the long contexts have seen
-(the gate). A last table refines the mixed probability by what really happened
-at such odds. Weights and refinement are learned online, word by word, with
-each word's own occurrence taken out of the counts. A text's total bits are the
-sum over its words and an end mark, and what it takes to name its group: texts
-are told apart by their frequent words (languages and styles, found without
-labels), and one of the contexts holds the group.
-
-All training texts are counted; the slots are of fixed number, so the model can
-be sent to every task however large the corpus is. The plain word model that
-the scores are held against needs every word's count: those of the most
-frequent words (at most ``SENT_WORDS``) go along with the model, the others are
-joined.
+"""Language-model scores from counts of word pairs, words and spellings.
+
+A word's probability after the word before it mixes what followed that word in
+training with the word's probability anywhere; this in turn mixes the word's own
+count with the probability of its spelling, so that new words get a share too. A
+spelling is predicted byte by byte from all of the word so far, and from its last
+four to one bytes. Each step trusts its own counts the more, the fewer different
+things it has seen for their number (Witten-Bell smoothing).
+
+All counts are exact and stand in tables keyed by hashes of their contexts, which
+Spark adds up and joins. They grow with the corpus, and no task holds a whole one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.llm.words import Words, joined, mix, words
+from covermart.llm.words import joined, mix, words
 from covermart.session import durable
 
-SENT_WORDS = 1 << 18
-COUNTED_BYTES, SCORED_BYTES = 8 << 20, 4 << 20  # of text whose words are looked at together
-# Slots (as powers of two) of the contexts: last 2, 3, 4 bytes, and the whole word so far, alone and with
-# the text's group.
-SLOTS = (16, 18, 19, 21, 21)
-_FIRST = np.concatenate(([0], np.cumsum([1 << s for s in SLOTS])))
-_LEVELS = 6
-# The most frequent bytes of words take 5 bits; any other takes the last 5-bit code and 8 bits more.
-SHORT = b" abcdefghijklmnopqrstuvwxyz.,-'"
-_CODES = np.full(256, 31, dtype=np.uint64)
-_CODES[list(SHORT)] = np.arange(31)
-_GATES = 13 * _LEVELS * _LEVELS
-_PRIOR = 0.05
-_STEPS = 24  # of the refinement, over log odds from -12 to 12
-_AT_ONCE = 4096  # words mixed at a time
-WORDS_PER_TABLE = 200_000
-_PIECE = 1 << 16  # slots per row when counts are added up
+COUNTED_BYTES = 8 << 20  # of text whose words are looked at together
+CONTEXTS = ["last1", "last2", "last3", "last4", "whole"]  # of a byte in its word, each part of the next
 
 
 def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +38,8 @@ def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return np.where(last, 0x20, data[source] if len(data) else 0x20).astype(np.uint64), owner
 
 
-def _contexts(spelled: np.ndarray, owner: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """A hash per byte of each of its contexts, which end at the word's start; ``group`` is of each byte."""
+def _contexts(spelled: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+    """A hash per byte of each of its contexts, which end at the word's start."""
     n = len(spelled)
     start = np.searchsorted(owner, np.arange(owner[-1] + 1))
     place = np.arange(n) - start[owner]
@@ -74,198 +50,7 @@ def _contexts(spelled: np.ndarray, owner: np.ndarray, group: np.ndarray) -> np.n
         recent = recent + (np.where(place >= k, before + np.uint64(1), np.uint64(0)) << np.uint64(9 * (k - 1)))
         found.append(mix(recent + np.uint64(k << 60)))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(spelled + (place.astype(np.uint64) << np.uint64(8))))))
-    whole = mix(sums[:-1] - sums[start[owner]])
-    return np.stack([*found[1:], whole, mix(whole + group.astype(np.uint64) + np.uint64(1))])
-
-
-def _slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The slot of each context for a bit; ``node`` stands for the bits of the byte before it."""
-    keys = (contexts + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    return np.stack([(k >> np.uint64(64 - s)).astype(np.int64) + f for k, s, f in zip(keys, SLOTS, _FIRST)])
-
-
-def _bits(spelled: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray, np.ndarray]]:
-    """Each bit of the bytes' codes: its place, the bytes that have it, the node before it, and the bit."""
-    code = _CODES[spelled]
-    for k in range(5):
-        node, bit = (code >> np.uint64(5 - k)) + np.uint64(1 << k), code >> np.uint64(4 - k) & np.uint64(1)
-        yield k, slice(None), node, bit.astype(np.int64)
-    own = np.flatnonzero(code == 31)
-    rest = spelled[own]
-    for k in range(8 if len(own) else 0):
-        node, bit = (rest >> np.uint64(8 - k)) + np.uint64(256 << k), rest >> np.uint64(7 - k) & np.uint64(1)
-        yield 5 + k, own, node, bit.astype(np.int64)
-
-
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _level(seen: np.ndarray) -> np.ndarray:
-    """How far to trust a context: 0 if it is new, more from 1, 4, 16, 128 and 1024 occurrences on."""
-    return sum((seen >= least).view(np.int8) for least in (1, 4, 16, 128, 1024))
-
-
-@dataclass
-class MixingModel:
-    """Counts of zeros and ones per slot, gated weights and refinement."""
-
-    counts: np.ndarray  # 2 x slots
-    weights: np.ndarray  # gates x contexts
-    refined: np.ndarray  # 2 x gates x steps: zeros and ones at such odds
-    curve: np.ndarray | None = None  # while learning
-
-    def prepared(self) -> MixingModel:
-        """Ready for scoring: log odds and trust per slot in place of the counts."""
-        zeros, ones = self.counts
-        self.odds = np.log((ones + _PRIOR) / (zeros + _PRIOR)).astype(np.float16)
-        self.level = _level(zeros + ones)
-        self.counts = None
-        return self
-
-    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ji->i", self.weights[gate], odds)
-
-    def _refine(self, x: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        step = np.clip((x + _STEPS / 2).astype(np.int64), 0, _STEPS - 1)
-        p = _squash(np.clip(x, -14, 14))
-        zeros, ones = self.refined[:, gate, step]
-        return (p + (ones + 30 * p) / (zeros + ones + 30)) / 2, step
-
-    def _gate(self, bit: int, slots: np.ndarray) -> np.ndarray:
-        return (bit * _LEVELS + self.level[slots[4]].astype(np.int64)) * _LEVELS + self.level[slots[3]]
-
-    def log10(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word, given as a part of ``data``, in texts of its group."""
-        result = np.zeros(len(starts))
-        for first in range(0, len(starts), 4 * _AT_ONCE):
-            part = slice(first, first + 4 * _AT_ONCE)
-            spelled, owner = _spell(data, starts[part], ends[part])
-            contexts, total = _contexts(spelled, owner, group[part][owner]), np.zeros(len(spelled))
-            for k, own, node, bit in _bits(spelled):
-                slots = _slots(contexts[:, own], node)
-                gate = self._gate(k, slots)
-                p, _ = self._refine(self._mixed(self.odds[slots].astype(np.float32), gate), gate)
-                total[own] += np.log10(np.where(bit == 1, p, 1 - p))
-            result[part] = np.bincount(owner, total, len(starts[part]))
-        return result
-
-    def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, group: np.ndarray, n: np.ndarray) -> None:
-        """Adapt weights and refinement to words that occur ``n`` times and are in the counts.
-
-        Steps are scaled by the curvature seen so far, so one pass is enough.
-        """
-        order = np.random.default_rng(1).permutation(len(starts))
-        c = len(SLOTS)
-        if self.curve is None:
-            self.curve = np.tile(np.eye(c) * 100.0, (_GATES, 1, 1))
-        for first in range(0, len(starts), _AT_ONCE):
-            own = order[first : first + _AT_ONCE]
-            spelled, owner = _spell(data, starts[own], ends[own])
-            contexts, weights = _contexts(spelled, owner, group[own][owner]), n[own][owner]
-            for k, has, node, bit in _bits(spelled):
-                slots, weight = _slots(contexts[:, has], node), weights[has]
-                seen = self.counts[:, slots]
-                zeros, ones = np.maximum(seen[0] - (bit == 0), 0), np.maximum(seen[1] - (bit == 1), 0)
-                odds = np.log((ones + _PRIOR) / (zeros + _PRIOR))
-                level = _level(zeros[3:] + ones[3:])
-                gate = (k * _LEVELS + level[1].astype(np.int64)) * _LEVELS + level[0]
-                x = self._mixed(odds, gate)
-                p = _squash(np.clip(x, -14, 14))
-                off, bend = (bit - p) * weight, np.maximum(p * (1 - p), 1e-3) * weight
-                slope = np.stack([np.bincount(gate, off * odds[i], _GATES) for i in range(c)], axis=1)
-                for i in range(c if first % (4 * _AT_ONCE) == 0 else 0):  # a part of the words shows the curvature
-                    for j in range(i, c):
-                        more = 4 * np.bincount(gate, bend * odds[i] * odds[j], _GATES)
-                        self.curve[:, i, j] += more
-                        if i != j:
-                            self.curve[:, j, i] += more
-                self.weights += np.linalg.solve(self.curve, slope[:, :, None])[:, :, 0]
-                _, step = self._refine(x, gate)
-                place = (bit * _GATES + gate) * _STEPS + step
-                self.refined += np.bincount(place, weight, self.refined.size).reshape(self.refined.shape)
-
-
-@dataclass
-class TextGroups:
-    """Groups of texts that share their frequent words."""
-
-    keys: np.ndarray  # of the words, sorted
-    logs: np.ndarray  # words x groups: log frequencies
-    prior: np.ndarray  # log share of each group
-
-    def of(self, w: Words) -> np.ndarray:
-        """The likeliest group of each text of a slice."""
-        total = np.tile(self.prior, (len(w.bounds) - 1, 1))
-        if len(self.keys) and len(w.hashes):
-            at = np.minimum(np.searchsorted(self.keys, w.hashes), len(self.keys) - 1)
-            own = np.flatnonzero(self.keys[at] == w.hashes)
-            row = w.rows()[own]
-            for k in range(len(self.prior)):
-                total[:, k] += np.bincount(row, self.logs[at[own], k], len(total))
-        return total.argmax(axis=1)
-
-
-def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for w in words(batch.column("text")):
-            ids = batch.column("row").to_numpy()[w.first_row + w.rows()] if len(w.hashes) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(w.hashes.view(np.int64))], ["row", "key"])
-
-
-def fit_groups(texts: DataFrame, groups: int = 8, sample: int = 2000, frequent: int = 2048) -> TextGroups:
-    """Find groups on about ``sample`` texts (column ``text``) by their ``frequent`` most frequent words."""
-    share = min(1.0, sample / max(1, texts.count()))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = texts.where(chance <= share).select("text", F.monotonically_increasing_id().alias("row"))
-    table = chosen.mapInArrow(_text_words, "row long, key long").groupBy("row", "key").count().toArrow()
-    row, key, n = (table.column(c).to_numpy() for c in ("row", "key", "count"))
-    if not len(key):
-        return TextGroups(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros(1))
-    keys, at = np.unique(key.view(np.uint64), return_inverse=True)
-    size = np.bincount(at, n)
-    often = np.sort(np.lexsort((keys, -size))[:frequent])
-    column = np.full(len(keys), -1)
-    column[often] = np.arange(len(often))
-    row, own = np.unique(row, return_inverse=True)[1], column[at]
-    counts = np.zeros((row.max() + 1, len(often)), dtype=np.float32)
-    counts[row[own >= 0], own[own >= 0]] = np.minimum(n[own >= 0], 5)
-    rng = np.random.default_rng(1)
-    member = rng.dirichlet(np.full(groups, 0.3), len(counts))
-    for step in range(40):
-        prior = np.log((member.sum(axis=0) + 1) / (len(counts) + groups))
-        words_in = member.T @ counts + 0.05
-        logs = np.log(words_in / words_in.sum(axis=1, keepdims=True)).T
-        likely = (counts @ logs + prior) * min(1.0, 0.02 * 1.2**step)
-        member = np.exp(likely - likely.max(axis=1, keepdims=True))
-        member /= member.sum(axis=1, keepdims=True)
-    return TextGroups(keys[often], logs, prior)
-
-
-def _word_counts(groups) -> Callable:
-    """Counts of the distinct words of each group in each chunk of texts, and of end marks (the empty word)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for w in joined(words(batch.column("text")), COUNTED_BYTES):
-                group = groups.value.of(w)
-                of_word = group[w.rows()]
-                _, first, n = np.unique(_in_group(w.hashes, of_word), return_index=True, return_counts=True)
-                texts, ends = _texts(w.data, w.starts[first], w.ends[first]), np.bincount(group)
-                columns = [
-                    pa.array(np.append(w.hashes[first], np.zeros(len(ends), np.uint64)).view(np.int64)),
-                    pa.concat_arrays([texts, pa.array([b""] * len(ends))]),
-                    pa.array(np.append(of_word[first], np.arange(len(ends)))),
-                    pa.array(np.append(n, ends)),
-                ]
-                batch_ = pa.RecordBatch.from_arrays(columns, ["key", "word", "grp", "n"])
-                yield batch_.filter(pa.array(np.append(n, ends) > 0))
-
-    return run
-
-
-def _in_group(keys: np.ndarray, group: np.ndarray) -> np.ndarray:
-    return mix(keys + group.astype(np.uint64) + np.uint64(1))
+    return [*found, mix(sums[:-1] - sums[start[owner]])]
 
 
 def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -283,114 +68,101 @@ def _parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets[:-1], offsets[1:]
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Zeros and ones per slot over all words of a partition, in pieces."""
-    counts = np.zeros((2, _FIRST[-1]))
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each chunk of texts and their number in training; the end mark is the empty word."""
+    for batch in batches:
+        training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        for w in joined(words(batch.column("text")), COUNTED_BYTES):
+            own = training[w.first_row : w.first_row + len(w.bounds) - 1]
+            keys, first, which = np.unique(w.hashes, return_index=True, return_inverse=True)
+            n = np.append(np.bincount(which, own[w.rows()], len(keys)), own.sum()).astype(np.int64)
+            texts = pa.concat_arrays([_texts(w.data, w.starts[first], w.ends[first]), pa.array([b""])])
+            yield pa.RecordBatch.from_arrays([_signed(np.append(keys, np.uint64(0))), texts, pa.array(n)], ["key", "word", "n"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of each text's words and its end mark (0), in place of the text."""
+    for batch in batches:
+        names = [c for c in batch.schema.names if c != "text"]
+        for w in words(batch.column("text")):
+            n = len(w.bounds) - 1
+            edges = w.bounds + np.arange(n + 1)
+            keys = np.zeros(edges[-1], np.uint64)
+            keys[np.arange(len(w.hashes)) + w.rows()] = w.hashes
+            given = [batch.column(c).slice(w.first_row, n) for c in names]
+            lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), _signed(keys))
+            yield pa.RecordBatch.from_arrays([*given, lists], [*names, "keys"])
+
+
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash with the one before it, the word before, the word, and its text's place in the batch."""
+    column = batch.column("keys")
+    key = column.flatten().to_numpy().view(np.uint64)
+    before = np.append(np.uint64(0), key[:-1])  # a text begins after the end mark of another
+    row = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+    return mix(mix(before + np.uint64(1)) + key), before, key, row
+
+
+def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word pairs of each batch and their number in training."""
+    for batch in batches:
+        pair, before, key, row = _pairs(batch)
+        training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        pair, first, which = np.unique(pair, return_index=True, return_inverse=True)
+        n = np.bincount(which, training[row], len(pair)).astype(np.int64)
+        columns = [_signed(pair), _signed(before[first]), _signed(key[first]), pa.array(n)]
+        yield pa.RecordBatch.from_arrays(columns, ["pair", "before", "key", "n"])
+
+
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word pairs of each text and how often it has them."""
     for batch in batches:
-        data, starts, ends = _parts(batch.column("word"))
-        n, group = batch.column("n").to_numpy().astype(float), batch.column("grp").to_numpy()
-        for first in range(0, len(starts), 4 * _AT_ONCE):
-            part = slice(first, first + 4 * _AT_ONCE)
-            spelled, owner = _spell(data, starts[part], ends[part])
-            contexts, weight = _contexts(spelled, owner, group[part][owner]), n[part][owner]
-            for _, has, node, bit in _bits(spelled):
-                slots, own = _slots(contexts[:, has], node), weight[has]
-                np.add.at(counts.ravel(), (slots + bit * counts.shape[1]).ravel(), np.tile(own, len(SLOTS)))
-    yield from _pieces(counts.astype(np.float32).ravel())
-
-
-def _pieces(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for k in range(0, len(counts), _PIECE):
-        part = counts[k : k + _PIECE]
-        if part.any():
-            yield pa.RecordBatch.from_arrays([pa.array([k // _PIECE], pa.int32()), pa.array([part.tobytes()])], ["piece", "counts"])
-
-
-def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
+        pair, _, _, row = _pairs(batch)
+        _, first, n = np.unique(mix(pair + row.astype(np.uint64)), return_index=True, return_counts=True)
+        rows = pa.array(batch.column("row").to_numpy()[row[first]])
+        yield pa.RecordBatch.from_arrays([rows, _signed(pair[first]), pa.array(n.astype(np.int32))], ["row", "pair", "tf"])
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each byte of each word with its contexts."""
     for batch in batches:
-        for piece, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            part = np.frombuffer(counts, np.float32)
-            total[piece] = total[piece] + part if piece in total else part.astype(np.float64)
-    for piece, part in total.items():
-        values = pa.array([part.astype(np.float32).tobytes()])
-        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), values], ["piece", "counts"])
-
-
-def _fresh(counts: np.ndarray) -> MixingModel:
-    return MixingModel(counts, np.full((_GATES, len(SLOTS)), 1 / len(SLOTS)), np.zeros((2, _GATES, _STEPS)))
-
-
-def _learners(shared) -> Callable:
-    """Weights and refinement learned on each partition's words, as numbered values."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = _fresh(shared.value), 0
-        for batch in batches:
-            n = batch.column("n").to_numpy().astype(float)
-            model.learn(*_parts(batch.column("word")), batch.column("grp").to_numpy(), n)
-            seen += len(n)
-        if seen:
-            values = np.concatenate((model.weights.ravel() * seen, model.refined.ravel(), [seen]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["at", "value"])
-
-    return run
-
-
-def fit_mixing(counts: DataFrame, size: int) -> MixingModel:
-    """Learn from about ``size`` distinct words and how often each occurs in texts of a group (columns ``word``,
-    binary, ``n`` and ``grp``)."""
-    # Each task sends its own table of slots on, so it should have enough words to fill it.
-    spark, given = counts.sparkSession, counts.select("word", "grp", "n").coalesce(1 + size // WORDS_PER_TABLE)
-    pieces = given.mapInArrow(_slot_counts, "piece int, counts binary").repartition("piece")
-    slots = np.zeros(2 * _FIRST[-1], np.float32)
-    for row in pieces.mapInArrow(_add_pieces, "piece int, counts binary").toLocalIterator():
-        part = np.frombuffer(row.counts, np.float32)
-        slots[row.piece * _PIECE :][: len(part)] = part
-    model = _fresh(slots.reshape(2, -1))
-    learned = given.mapInArrow(_learners(spark.sparkContext.broadcast(model.counts)), "at int, value double")
-    values = np.array([r[1] for r in learned.groupBy("at").agg(F.sum("value")).orderBy("at").collect()])
-    if len(values):
-        cut = model.weights.size
-        model.weights = (values[:cut] / values[-1]).reshape(model.weights.shape)
-        model.refined = values[cut:-1].reshape(model.refined.shape)
-    return model.prepared()
-
-
-def _score(shared) -> Callable:
-    """Per text: tokens, what is known of frequent words, the model's score, and the other words' hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, groups, keys, logs, own_keys, own_logs, ends = shared.value
-        named = groups.prior / math.log(10) + ends  # the group and the end mark
-        for batch in batches:
-            for w in joined(words(batch.column("text")), SCORED_BYTES):
-                group, row = groups.of(w), w.rows()
-                distinct, first, which = np.unique(_in_group(w.hashes, group[row]), return_index=True, return_inverse=True)
-                at, known = _find(keys, w.hashes[first])
-                base = np.where(known, logs[at], 0)
-                at, done = _find(own_keys, distinct)
-                own, new = np.where(done, own_logs[at], 0), first[~done]
-                own[~done] = model.log10(w.data, w.starts[new], w.ends[new], group[row[new]])
-                n, rest = len(w.bounds) - 1, np.flatnonzero(~known[which])
-                columns = [
-                    pa.array(np.diff(w.bounds) + 1),
-                    pa.array(np.bincount(row, known[which], n).astype(np.int64)),
-                    pa.array(np.bincount(row, base[which], n).astype(float)),
-                    pa.array(np.bincount(row, own[which], n) + named[group]),
-                    pa.ListArray.from_arrays(np.searchsorted(rest, w.bounds).astype(np.int32), w.hashes[rest].view(np.int64)),
-                ]
-                names = [c for c in batch.schema.names if c != "text"]
-                given = [batch.column(c).slice(w.first_row, n) for c in names]
-                yield pa.RecordBatch.from_arrays(given + columns, names + ["n_tokens", "n_known", "base", "score", "rest"])
-
-    return run
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value stands in the sorted keys (never empty), and whether it is there."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+        if batch.num_rows:
+            spelled, owner = _spell(*_parts(batch.column("word")))
+            given = [batch.column(c).take(pa.array(owner)) for c in ("key", "seen")]
+            contexts = [_signed(c) for c in _contexts(spelled, owner)]
+            yield pa.RecordBatch.from_arrays([*given, pa.array(spelled.astype(np.int32)), *contexts], ["key", "seen", "byte", *CONTEXTS])
+
+
+def _smoothed(n: Column, total: Column, kinds: Column, log_below: Column) -> Column:
+    """log10 of (n + kinds * below) / (total + kinds), or of ``below`` where nothing was seen; safe for tiny ``below``."""
+    unseen = F.log10(kinds) + log_below
+    mixed = F.when(n > 0, F.log10(n + F.pow(F.lit(10.0), unseen))).otherwise(unseen)
+    return F.when(total > 0, mixed - F.log10(total + kinds)).otherwise(log_below)
+
+
+def spelling(vocabulary: DataFrame) -> DataFrame:
+    """The log10 probability of each word's spelling (columns ``key`` and ``spelled``), learned from the words with ``seen`` = 1.
+
+    ``vocabulary`` holds distinct words: ``key``, ``word`` (binary) and ``seen``.
+    """
+    fields = ", ".join(f"{c} long" for c in CONTEXTS)
+    steps = vocabulary.select("key", "word", "seen").mapInArrow(_steps, f"key long, seen int, byte int, {fields}")
+    sums = [F.max(c).alias(c) for c in CONTEXTS[:-1]]
+    nodes = durable(steps.groupBy("whole", "byte").agg(F.sum("seen").alias("n"), *sums))
+    below = None
+    for k, context in enumerate(CONTEXTS):
+        shorter = CONTEXTS[max(0, k - 1) : k]
+        counts = nodes.groupBy(context, "byte").agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in shorter])
+        totals = counts.groupBy(context).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
+        counts = counts.join(totals, context)
+        counts = counts.join(below, [*shorter, "byte"]) if k else counts.withColumn("below", F.lit(-math.log10(256)))
+        chance = _smoothed(F.col("n"), F.col("total"), F.col("kinds"), F.col("below"))
+        below = counts.select(context, "byte", chance.alias("below"))
+    return steps.select("key", "whole", "byte").join(below, ["whole", "byte"]).groupBy("key").agg(F.sum("below").alias("spelled"))
 
 
 def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -400,65 +172,44 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     one end mark per text. Returns the id and ``held_out`` (not in training),
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10 probability under word counts with 0.5 added to
-    each), ``score`` (under the mixing model) and ``bits_per_byte`` (of the
-    mixing model; NULL for an empty text).
+    each), ``score`` (under the model of pairs, words and spellings) and
+    ``bits_per_byte`` (of that model; NULL for an empty text).
 
     NULL and empty texts hold the end mark alone. Repeated rows are scored
     alike, and each counts in training. Without any training text nothing is
-    known and the model gives each bit even odds. Other columns are left out.
+    known and the model gives each byte even odds. Other columns are left out.
     """
-    spark = docs.sparkSession
     given = docs.select(F.col(id_col).alias("id"), (~F.expr(f"coalesce({is_training}, false)")).alias("held_out"),
         F.octet_length(text_col).alias("n_bytes"), F.col(text_col).alias("text"))
-    training = given.where("not held_out").select("text")
-    groups = fit_groups(training.where("text is not null"))
-    counted = training.mapInArrow(_word_counts(spark.sparkContext.broadcast(groups)), "key long, word binary, grp long, n long")
-    counts = counted.repartition("key").groupBy("key", "word", "grp").agg(F.sum("n").alias("n"))
-    counts = durable(counts.withColumn("total", F.sum("n").over(Window.partitionBy("key"))))
-    by_word = counts.groupBy("key").agg(F.max("total").alias("total"))
-    total, distinct, ends = by_word.agg(F.sum("total"), F.count("*"), F.max(F.when(F.col("key") == 0, F.col("total")))).first()
-    total, ends = total or 0, ends or 0
-    model = fit_mixing(counts, distinct)
-
-    # The least count from which on words are few enough to be sent to every task.
-    step, least, room = F.ceil(4 * F.log2("total")), 1 << 30, SENT_WORDS
-    for count, n in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        room -= n
-        if room < 0:
-            break
-        least = count
-    often = counts.where(step >= least).toArrow().combine_chunks().to_batches()
-    none = np.zeros(1, np.uint64), np.zeros(1)  # no word hashes to 0
-    keys, logs, own_keys, own_logs = *none, *none
-    if often and often[0].num_rows:
-        hashes, group = often[0].column("key").to_numpy().view(np.uint64), often[0].column("grp").to_numpy()
-        keys, first = np.unique(np.append(hashes, np.uint64(0)), return_index=True)
-        logs = np.log10(np.append(often[0].column("total").to_numpy(), 0) + 0.5)[first]
-        own_keys = _in_group(hashes, group)
-        order = np.argsort(own_keys)
-        own_keys, own_logs = own_keys[order], model.log10(*_parts(often[0].column("word")), group)[order]
-    every = np.arange(len(groups.prior))
-    end_logs = model.log10(np.zeros(0, np.uint8), 0 * every, 0 * every, every)
-    shared = spark.sparkContext.broadcast((model, groups, keys, logs, own_keys, own_logs, end_logs))
-
-    fields = "held_out boolean, n_bytes int, n_tokens long, n_known long, base double, score double, rest array<long>"
+    found = given.select("held_out", "text").mapInArrow(_distinct_words, "key long, word binary, n long")
+    vocabulary = durable(found.groupBy("key").agg(F.min("word").alias("word"), F.sum("n").alias("n")))
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    spelled = spelling(vocabulary.withColumn("seen", (F.col("n") > 0).cast("int")))
+    alone = _smoothed(F.col("n"), F.lit(total), F.lit(distinct), F.col("spelled"))
+    by_word = durable(vocabulary.join(spelled, "key").select("key", F.col("n").alias("n_word"), alone.alias("alone")))
+
     kind = given.schema["id"].dataType.simpleString()
-    scored = durable(given.mapInArrow(_score(shared), f"id {kind}, {fields}")).withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rest").alias("key")).groupBy("row", "key").agg(F.count("*").alias("tf"))
-    rare = rare.join(by_word, "key", "left").groupBy("row").agg(
-        F.sum(F.col("tf") * F.log10(F.coalesce("total", F.lit(0)) + 0.5)).alias("more"),
-        F.sum(F.when(F.col("total") > 0, F.col("tf")).otherwise(0)).alias("known"),
-    )
+    texts = durable(given.mapInArrow(_keys, f"id {kind}, held_out boolean, n_bytes int, keys array<long>"))
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    pairs = texts.select("held_out", "keys").mapInArrow(_distinct_pairs, "pair long, before long, key long, n long")
+    pairs = pairs.groupBy("pair", "before", "key").agg(F.sum("n").alias("n"))
+    after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
+    chance = _smoothed(F.col("n"), F.col("total"), F.col("kinds"), F.col("alone"))
+    pairs = pairs.join(by_word, "key").join(after, "before").select("pair", "n_word", chance.alias("chance"))
+
     each = math.log10(total + 0.5 * (distinct + 1))
-    base = F.col("base") + F.coalesce("more", F.lit(0.0)) + math.log10(ends + 0.5) - F.col("n_tokens") * each
-    known = F.col("n_known") + F.coalesce("known", F.lit(0)) + (1 if ends else 0)
-    return scored.join(rare, "row", "left").select(
+    sums = texts.select("row", "keys").mapInArrow(_text_pairs, "row long, pair long, tf int").join(pairs, "pair").groupBy("row").agg(
+        F.sum(F.when(F.col("n_word") > 0, F.col("tf")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("tf") * (F.log10(F.col("n_word") + 0.5) - each)).alias("base_score"),
+        F.sum(F.col("tf") * F.col("chance")).alias("score"),
+    )
+    return texts.select("id", "held_out", "n_bytes", "row", F.size("keys").cast("long").alias("n_tokens")).join(sums, "row").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",
-        known.alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
+        "base_score",
         "score",
         (-F.col("score") * math.log2(10) / F.when(F.col("n_bytes") > 0, F.col("n_bytes"))).alias("bits_per_byte"),
     )

@@ -1,12 +1,11 @@
-"""Word-count scores against brute force, and the mixing model on held-out invented texts."""
+"""Scores against brute force, on texts made up for the test."""
 
 from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from covermart.llm import lm_scoring
@@ -16,9 +15,7 @@ def lower_words(text):
     return "".join(c.lower() if c.isascii() else c for c in text or "").split()
 
 
-@pytest.mark.parametrize("sent", [1 << 18, 20])
-def test_base_scores_equal_brute_force(spark, monkeypatch, sent):
-    monkeypatch.setattr(lm_scoring, "SENT_WORDS", sent)
+def test_base_scores_equal_brute_force(spark):
     rng = random.Random(1)
     sounds = ["ka", "to", "mi", "ru", "é", "Sa"]
     word = lambda: "".join(rng.choice(sounds) for _ in range(rng.choice([1, 1, 2, 3])))
@@ -46,12 +43,61 @@ def test_without_training_texts(spark):
     assert lm_scoring.score_texts(docs.limit(0), "true").count() == 0
 
 
-def test_word_probabilities_do_not_exceed_one():
+def test_word_probabilities_do_not_exceed_one(spark):
     """All bytes that may begin a word, and its end, share a probability of one at most."""
-    rng = np.random.default_rng(1)
-    model = lm_scoring._fresh(rng.integers(0, 50, (2, lm_scoring._FIRST[-1])).astype(np.float32)).prepared()
-    data = np.arange(256, dtype=np.uint8)
-    at = np.flatnonzero(data != 0x20)
-    spelled = {int(b): 10 ** float(model.log10(data, np.array([b]), np.array([b + 1]), np.zeros(1, int))[0]) for b in at}
-    end = 10 ** float(model.log10(data, np.zeros(1, int), np.zeros(1, int), np.zeros(1, int))[0])
-    assert 0 < end < 1 and 0 < sum(spelled.values()) < 1 - end
+    rng = random.Random(1)
+    given = {bytes([b]): 0 for b in range(256) if b != 0x20} | {b"": 0}
+    given |= {bytes(rng.choice(b"abcd\xc3\x00") for _ in range(rng.randrange(5))): 1 for _ in range(300)}
+    vocabulary = spark.createDataFrame([(k, bytearray(w), n) for k, (w, n) in enumerate(given.items())], "key long, word binary, seen int")
+    spelled = {r.key: 10**r.spelled for r in lm_scoring.spelling(vocabulary).collect()}
+    chance = dict(zip(given, (spelled[k] for k in range(len(given)))))
+    assert len(spelled) == len(given) and 0 < chance[b""] < 1
+    assert sum(chance.values()) < 1
+    for start in (b"a", b"\xc3"):
+        assert sum(p for w, p in chance.items() if w.startswith(start)) < 1 - chance[b""]
+
+
+def smoothed(counts, context, thing, below):
+    own = counts[context]
+    return (own[thing] + len(own) * below) / (own.total() + len(own)) if own else below
+
+
+def expected_scores(texts, is_training):
+    """The model's scores with all counts in dictionaries."""
+    after, alone, bytes_after = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+    tokens = {i: [*lower_words(t), ""] for i, t in texts.items()}
+
+    def steps(word):
+        own = word.encode() + b" "
+        for k, byte in enumerate(own):
+            yield byte, [(n, own[max(0, k - n) : k], k < n) for n in (1, 2, 3, 4)] + [("whole", own[:k])]
+
+    for i in filter(is_training, texts):
+        for before, word in zip(["", *tokens[i]], tokens[i]):
+            after[before][word] += 1
+            alone[None][word] += 1
+    for word in alone[None]:
+        for byte, contexts in steps(word):
+            for c in contexts:
+                bytes_after[c][byte] += 1
+
+    def chance(before, word):
+        spelled = 1.0
+        for byte, contexts in steps(word):
+            p = 1 / 256
+            for c in contexts:
+                p = smoothed(bytes_after, c, byte, p)
+            spelled *= p
+        return smoothed(after, before, word, smoothed(alone, None, word, spelled))
+
+    return {i: sum(math.log10(chance(*x)) for x in zip(["", *own], own)) for i, own in tokens.items()}
+
+
+def test_scores_equal_brute_force(spark):
+    """Every context has counts of its own, and each training text is in them."""
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.choice([1, 2, 3, 6])))
+    texts = {i: " ".join(word() for _ in range(rng.randrange(40))) for i in range(120)} | {120: None, 121: "", 122: "zz Zz zz"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, "doc_id % 4 != 2").collect()}
+    assert found == pytest.approx(expected_scores(texts, lambda i: i % 4 != 2))
