@@ -101,3 +101,13 @@ def test_scores_equal_brute_force(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, "doc_id % 4 != 2").collect()}
     assert found == pytest.approx(expected_scores(texts, lambda i: i % 4 != 2))
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(3)
+    sentence = "the old ship left the small harbour before the storm came in".split()
+    texts = {i: " ".join(sentence) for i in range(0, 20, 2)} | {1: " ".join(sentence), 3: " ".join(rng.sample(sentence, len(sentence)))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.score_texts(docs, "doc_id % 2 = 0").collect()}
+    assert found[1].base_score == pytest.approx(found[3].base_score)
+    assert found[1].score > found[3].score + 3
