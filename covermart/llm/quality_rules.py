@@ -81,7 +81,12 @@ def _grams(text: Column, buckets: int) -> Column:
 
 
 def bucket_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Log-likelihood ratio of each bucket between trusted texts and the corpus (column ``text`` of both)."""
+    """Log-likelihood ratio of each bucket between trusted texts and the corpus they are part of.
+
+    Both have a column ``text``. The trusted counts start with one occurrence per
+    bucket on average, spread as in the corpus, so the fewer trusted texts there
+    are, the closer all weights are to 0.
+    """
     counts = None
     for texts, here in ((corpus, (1, 0)), (trusted, (0, 1))):
         # An outer explode: a plain one would first filter out empty lists, working each out twice.
@@ -90,13 +95,11 @@ def bucket_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS
         part = part.select("bucket", *[(F.col("n") * k).alias(c) for c, k in zip(("raw", "target"), here)])
         counts = part if counts is None else counts.unionByName(part)
     rows = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect()
-    if not sum(r.target for r in rows):
-        return [0.0] * buckets  # nothing is known to be good, so nothing stands out
-    total = [sum(r[c] for r in rows) + buckets for c in ("target", "raw")]
-    unseen = math.log(total[1] / total[0])
-    weights = [unseen] * buckets
+    raw, target = (sum(r[c] for r in rows) for c in ("raw", "target"))
+    weights = [0.0] * buckets
     for r in rows:
-        weights[r.bucket] = math.log((r.target + 1) / (r.raw + 1)) + unseen
+        share = r.raw / raw
+        weights[r.bucket] = math.log((r.target + buckets * share) / (target + buckets) / share)
     return weights
 
 

@@ -63,11 +63,13 @@ def test_failed_rows_are_never_kept(judged):
 
 def test_weights_are_smoothed_log_ratios(spark):
     frame = lambda *texts: spark.createDataFrame([(t,) for t in texts], "text string")
-    # With one bucket only the totals count; with many, unseen buckets share one weight.
     assert bucket_weights(frame("a b", "c"), frame("a b"), 1) == [pytest.approx(0.0)]
-    weights = bucket_weights(frame("a a a", "b!", ""), frame("a a a"), 1 << 14)
-    unseen = math.log((10 + (1 << 14)) / (6 + (1 << 14)))
-    assert Counter(round(w - unseen, 6) for w in weights) == {0.0: (1 << 14) - 4, round(math.log(1 / 2), 6): 4}
+    # Tokens and pairs: 6 of "a a a" (in 3 buckets), 4 of "b!", none of the empty text.
+    n = 1 << 14
+    weights = bucket_weights(frame("a a a", "b!", ""), frame("a a a"), n)
+    seen = [math.log((k + n * k / 10) / (6 + n) * 10 / k) for k in (3, 2, 1)]
+    want = Counter(round(x, 9) for x in [*seen, *[math.log(n / (6 + n))] * 4, *[0.0] * (n - 7)])
+    assert Counter(round(w, 9) for w in weights) == want
 
 
 def test_texts_unlike_trusted_ones_are_not_kept(spark):
@@ -76,7 +78,7 @@ def test_texts_unlike_trusted_ones_are_not_kept(spark):
     plain = [" ".join(dice.choices(common, k=120)) + "." for _ in range(60)]
     noisy = [" ".join(w + "$$$" for w in dice.choices(common, k=120)) for _ in range(20)]
     docs = spark.createDataFrame(list(enumerate(plain + noisy)), "doc_id long, text string")
-    found = apply_rules(docs, spark.createDataFrame([(i,) for i in range(30)], "doc_id long")).collect()
+    found = apply_rules(docs, spark.createDataFrame([(i,) for i in range(30)], "doc_id long"), buckets=256).collect()
     assert {r.doc_id for r in found if r.kept} == set(range(60))
 
 
