@@ -6,7 +6,8 @@ Two bucket distributions are counted: one over the trusted documents, one over
 the whole corpus. A text's score is its mean log-likelihood ratio between the two
 per token or pair, so long and short texts compare. What is rarer among trusted
 documents than in the corpus, such as strings of signs or link lists, pulls the score
-down. The same fixed threshold decides on every document.
+down. The same fixed threshold decides on every document. The trusted distribution
+may rest on a bounded sample of the trusted documents; the corpus is counted whole.
 
 All of it runs on built-in Spark functions. Texts are never shuffled to count the
 corpus; only one row per bucket leaves a task, and the weights, one number per
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
-SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SPACE = r"[ \t-\r]+"
+SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 3
 
 
@@ -32,12 +33,7 @@ def _let(value: Column, body) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[^ \t-\r]+"), F.lit(0))
-
-
-def _without(text: Column, signs: str) -> Column:
-    """Code points of ``text`` other than ``signs``."""
-    return F.length(F.translate(text, signs, ""))
+    return F.array_remove(F.split(text, SPACE), "")
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -50,16 +46,17 @@ def _repeated_words(words: Column) -> Column:
     """Words inside windows of ``WINDOW`` words that occur twice or more.
 
     Windows are sorted by hash, so equal ones are neighbours; then the starts of the
-    repeated ones are put in order, and each covers the words up to the next.
+    repeated ones are put in order, and each covers the words up to the next. (Unlike
+    ``array_sort``, ``sort_array`` compares without calling a function per pair.)
     """
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
     window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
-    ordered = F.array_sort(F.transform(starts, lambda i: F.struct(window(i).alias("h"), i.alias("i"))))
+    ordered = F.sort_array(F.transform(starts, lambda i: F.struct(window(i).alias("h"), i.alias("i"))))
 
     def repeated(found: Column) -> Column:
         same = lambda k, other: F.coalesce(F.get(found, other)["h"] == F.get(found, k)["h"], F.lit(False))
         kept = F.filter(found, lambda w, k: same(k, k - 1) | same(k, k + 1))
-        return F.array_sort(F.transform(kept, lambda w: w["i"]))
+        return F.sort_array(F.transform(kept, lambda w: w["i"]))
 
     def covered(at: Column) -> Column:
         reach = F.transform(at, lambda i, k: F.least(F.coalesce(F.get(at, k + 1) - i, F.lit(WINDOW)), F.lit(WINDOW)))
@@ -80,25 +77,20 @@ def _grams(text: Column, buckets: int) -> Column:
     return _let(tokens, hashed)
 
 
-def bucket_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Log-likelihood ratio of each bucket between trusted texts and the corpus they are part of.
+def bucket_weights(texts: DataFrame, buckets: int = BUCKETS) -> list[float]:
+    """Log-likelihood ratio of each bucket between the trusted texts and all texts.
 
-    Both have a column ``text``. The trusted counts start with one occurrence per
-    bucket on average, spread as in the corpus, so the fewer trusted texts there
-    are, the closer all weights are to 0.
+    ``texts`` has the columns ``text`` and ``trusted``. The trusted counts start with one
+    occurrence per bucket on average, spread as in the corpus, so the fewer trusted
+    texts there are, the closer all weights are to 0.
     """
-    counts = None
-    for texts, here in ((corpus, (1, 0)), (trusted, (0, 1))):
-        # An outer explode: a plain one would first filter out empty lists, working each out twice.
-        grams = texts.select(F.explode_outer(_grams(F.col("text"), buckets)).alias("bucket"))
-        part = grams.groupBy("bucket").agg(F.count("*").alias("n")).where("bucket is not null")
-        part = part.select("bucket", *[(F.col("n") * k).alias(c) for c, k in zip(("raw", "target"), here)])
-        counts = part if counts is None else counts.unionByName(part)
-    rows = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect()
-    raw, target = (sum(r[c] for r in rows) for c in ("raw", "target"))
+    # An outer explode: a plain one would first filter out empty lists, working each out twice.
+    grams = texts.select("trusted", F.explode_outer(_grams(F.col("text"), buckets)).alias("bucket"))
+    rows = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("trusted").alias("target")).where("bucket is not null").collect()
+    raw, target = (sum(r[c] for r in rows) for c in ("n", "target"))
     weights = [0.0] * buckets
     for r in rows:
-        share = r.raw / raw
+        share = r.n / raw
         weights[r.bucket] = math.log((r.target + buckets * share) / (target + buckets) / share)
     return weights
 
@@ -112,11 +104,13 @@ def apply_rules(
     least_words: int = 50,
     most_repeated: int = 50,
     least_score: float = -0.3,
+    most_trusted: int = 100_000,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Judge every text by simple rules and by its likeness to trusted documents.
 
-    ``trusted_ids`` holds the ids (column ``id_col``) of documents known to be good.
+    ``trusted_ids`` holds the ids (column ``id_col``) of documents known to be good; at most
+    ``most_trusted`` of them, chosen by a hash of the id, shape the trusted distribution.
     Returns per row: the id, ``n_words`` (between white space), ``word_chars`` (code
     points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one), ``n_repeat_words`` (words in 3-word windows that the text has twice
@@ -128,8 +122,9 @@ def apply_rules(
     are left out, whatever their names.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ids = trusted_ids.select(F.col(id_col).alias("id"))
-    weights = bucket_weights(texts, texts.join(ids, "id", "left_semi"), buckets)
+    ids = trusted_ids.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(most_trusted)
+    marked = texts.join(F.broadcast(ids.withColumn("known", F.lit(True))), "id", "left")  # most_trusted ids at most
+    weights = bucket_weights(marked.select("text", F.col("known").isNotNull().alias("trusted")), buckets)
     table = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
 
     text = F.col("text")
@@ -138,8 +133,8 @@ def apply_rules(
     counted = texts.withColumn("words", repeated).select(
         F.col("id").alias(id_col),
         F.col("words.n").cast("long").alias("n_words"),
-        _without(text, SPACE).cast("long").alias("word_chars"),
-        (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _repeated_lines(text).cast("long").alias("n_dup_lines"),
         F.col("words.again").cast("long").alias("n_repeat_words"),
         F.coalesce(_let(_grams(text, buckets), mean), F.lit(0.0)).alias("score"),

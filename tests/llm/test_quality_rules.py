@@ -62,11 +62,11 @@ def test_failed_rows_are_never_kept(judged):
 
 
 def test_weights_are_smoothed_log_ratios(spark):
-    frame = lambda *texts: spark.createDataFrame([(t,) for t in texts], "text string")
-    assert bucket_weights(frame("a b", "c"), frame("a b"), 1) == [pytest.approx(0.0)]
+    frame = lambda trusted, *others: spark.createDataFrame([(trusted, True), *((t, False) for t in others)], "text string, trusted boolean")
+    assert bucket_weights(frame("a b", "c"), 1) == [pytest.approx(0.0)]
     # Tokens and pairs: 6 of "a a a" (in 3 buckets), 4 of "b!", none of the empty text.
     n = 1 << 14
-    weights = bucket_weights(frame("a a a", "b!", ""), frame("a a a"), n)
+    weights = bucket_weights(frame("a a a", "b!", ""), n)
     seen = [math.log((k + n * k / 10) / (6 + n) * 10 / k) for k in (3, 2, 1)]
     want = Counter(round(x, 9) for x in [*seen, *[math.log(n / (6 + n))] * 4, *[0.0] * (n - 7)])
     assert Counter(round(w, 9) for w in weights) == want
