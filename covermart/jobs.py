@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.operators import checks
+from covermart.operators import checks, staging
 from covermart.operators.merge import claim_versions, latest_changes, update_claims_table
 from covermart.operators.merge import merge_claim_updates as merge_changes
 from covermart.plans import audits, estimates, reports
@@ -21,6 +21,7 @@ from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_ch
 from covermart.plans.refresh import input_fingerprint
 from covermart.plans.star import StarSchema
 from covermart.session import shared_dir
+from covermart.sources.files import FileLog
 from covermart.sources.publish import publish_view, warehouse_root, write_and_read, write_table
 from covermart.sources.raw import RawTables, read_claim_updates, read_claims_exports, table_path
 from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
@@ -506,10 +507,10 @@ def _merged_claims(spark: SparkSession, source_dir: str, star: StarSchema) -> Da
     return merge_changes(star.stg_claims, read_claim_updates(spark, source_dir))
 
 
-def _claims_table(spark: SparkSession, source_dir: str, job: str) -> VersionedTable:
-    """The stored claims table of ``job``, begun from the staged claims if these exports are new."""
+def _claims_table(spark: SparkSession, source_dir: str) -> VersionedTable:
+    """The stored claims table, begun from the staged claims if these exports are new."""
     mark = input_fingerprint(spark, source_dir, ["raw_claims"])
-    table = VersionedTable(spark, f"{warehouse_root(spark)}/{job}/{_tag(source_dir)}/{mark}/claims", "claim_id")
+    table = VersionedTable(spark, f"{warehouse_root(spark)}/merge/{_tag(source_dir)}/{mark}/claims", "claim_id")
     if not table.exists():
         table.write(_star(spark, source_dir).stg_claims)
     return table
@@ -517,7 +518,7 @@ def _claims_table(spark: SparkSession, source_dir: str, job: str) -> VersionedTa
 
 def merge_claim_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored claims table after applying the change feed: latest change per claim wins."""
-    table = _claims_table(spark, source_dir, "merge")
+    table = _claims_table(spark, source_dir)
     update_claims_table(table, latest_changes(read_claim_updates(spark, source_dir)))
     return table.read()
 
@@ -601,24 +602,29 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_policy_summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recompute only the summary rows of policies the claim change feed touched.
+    """Bring the stored policy summary up to date with claim changes and new transaction files.
 
-    The summary built before the changes is a stored table; the refresh writes the
-    touched policies' new rows, publishes them together, and leaves the files of
-    all others as they are.
+    The first run builds it as it was before any claim change. From then on each run
+    reads only transaction files that were added since, writes the rows of the
+    policies that claim changes or new transactions touch, and publishes them
+    together. It starts anew if another export or a transaction file was replaced.
     """
-    from covermart.plans.incremental import refresh_stored_summary, touched_policies
+    from covermart.plans.incremental import StoredSummary, touched_policies
 
     star = _star(spark, source_dir)
-    mark = input_fingerprint(spark, source_dir)
-    path = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}/{mark}/fct_policy_summary"
-    table = VersionedTable(spark, path, "policy_id")
-    if not table.exists():
-        table.write(star.fct_policy_summary)
+    mark = input_fingerprint(spark, source_dir, ["raw_customers", "raw_policies", "raw_claims"])
+    base = f"{warehouse_root(spark)}/incremental/{_tag(source_dir)}/{mark}"
+    log = FileLog(spark, f"{base}/files", table_path(source_dir, "raw_transactions")).update()
+    stored = StoredSummary(spark, f"{base}/{log.generation}")
+    loaded = stored.batches_loaded()
+    if loaded < log.batch:
+        new = spark.read.schema(RAW_TRANSACTIONS).parquet(*log.paths(after=loaded))
+        stored.add_transactions(staging.stg_transactions(new), log.batch)
+    if not stored.summary.exists():
+        stored.build(star)
     updates = read_claim_updates(spark, source_dir)
-    current = merge_changes(star.stg_claims, updates)
-    refresh_stored_summary(table, star.raw, current, touched_policies(star.stg_claims, updates))
-    return table.read()
+    stored.refresh(star, merge_changes(star.stg_claims, updates), touched_policies(star.stg_claims, updates))
+    return stored.read()
 
 
 def _tag(source_dir: str) -> str:
@@ -630,16 +636,26 @@ def _tag(source_dir: str) -> str:
 # Streaming jobs over the raw files (run until everything available is processed).
 
 
-def _stream_dirs(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
+def _stream_dirs(
+    spark: SparkSession, job: str, source_dir: str, feed: str, beside: list[str] | None = None
+) -> tuple[str, str]:
+    """Folders for a stream's table and its progress through the files of ``feed``.
+
+    They stay the same while files are added. If one that was read is replaced, or any of
+    the tables ``beside`` the feed changes, the stream begins anew in other folders.
+    """
     base = f"{warehouse_root(spark)}/streams/{job}/{_tag(source_dir)}"
-    return f"{base}/table", f"{base}/checkpoint"
+    if beside:
+        base = f"{base}/{input_fingerprint(spark, source_dir, beside)}"
+    log = FileLog(spark, f"{base}/files", table_path(source_dir, feed)).update()
+    return f"{base}/{log.generation}/table", f"{base}/{log.generation}/checkpoint"
 
 
 def stream_transactions_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw transactions into the transaction fact (restartable from its checkpoint)."""
     from covermart.streaming import jobs as streams
 
-    table, checkpoint = _stream_dirs(spark, "transactions_to_fact", source_dir)
+    table, checkpoint = _stream_dirs(spark, "transactions_to_fact", source_dir, "raw_transactions", ["raw_policies"])
     star = _star(spark, source_dir)
     source = streams.read_stream(spark, table_path(source_dir, "raw_transactions"), RAW_TRANSACTIONS)
     streams.transactions_to_fact(spark, source, star.stg_policies, table, checkpoint)
@@ -651,7 +667,7 @@ def stream_policy_collections(spark: SparkSession, source_dir: str) -> DataFrame
     from covermart.operators.rollups import policy_row_counts
     from covermart.streaming import jobs as streams
 
-    table, checkpoint = _stream_dirs(spark, "policy_collections", source_dir)
+    table, checkpoint = _stream_dirs(spark, "policy_collections", source_dir, "raw_transactions", ["raw_policies"])
     star = _star(spark, source_dir)
     rows = write_and_read(spark, policy_row_counts(star.stg_policies), f"{table}_policy_rows")
     source = streams.read_stream(spark, table_path(source_dir, "raw_transactions"), RAW_TRANSACTIONS)
@@ -663,7 +679,7 @@ def stream_daily_transaction_totals(spark: SparkSession, source_dir: str) -> Dat
     """Stream raw transactions into running daily counts and completed amounts."""
     from covermart.streaming import jobs as streams
 
-    table, checkpoint = _stream_dirs(spark, "daily_transaction_totals", source_dir)
+    table, checkpoint = _stream_dirs(spark, "daily_transaction_totals", source_dir, "raw_transactions")
     source = streams.read_stream(spark, table_path(source_dir, "raw_transactions"), RAW_TRANSACTIONS)
     streams.daily_transaction_totals(spark, source, table, checkpoint)
     return streams.read_daily_transaction_totals(spark, table)
@@ -673,9 +689,12 @@ def stream_claim_updates_merge(spark: SparkSession, source_dir: str) -> DataFram
     """Stream the claim change feed into the claims table, latest change winning."""
     from covermart.streaming import jobs as streams
 
-    table = _claims_table(spark, source_dir, "stream_merge")
+    path, checkpoint = _stream_dirs(spark, "claims", source_dir, "claim_updates", ["raw_claims"])
+    table = VersionedTable(spark, path, "claim_id")
+    if not table.exists():
+        table.write(_star(spark, source_dir).stg_claims)
     source = streams.read_stream(spark, table_path(source_dir, "claim_updates"), CLAIM_UPDATES)
-    streams.claim_updates_merge(source, table, f"{table.path}-checkpoint")
+    streams.claim_updates_merge(source, table, checkpoint)
     return table.read()
 
 

@@ -87,21 +87,12 @@ def policy_row_counts(stg_policies: DataFrame) -> DataFrame:
     )
 
 
-def _times_policy_rows(
-    rollup: DataFrame, policy_rows: DataFrame, counts: list[str], sums: list[str]
-) -> DataFrame:
+def times_policy_rows(rollup: DataFrame, policy_rows: DataFrame) -> DataFrame:
+    """A roll-up per policy id, each figure as often as the id has policy rows (once if it has none)."""
     copies = F.coalesce(F.col("policy_rows"), F.lit(1))
+    kinds = {c: SUM_MONEY if c in CLAIM_SUMS + TRANSACTION_SUMS else "bigint" for c in rollup.columns if c != "policy_id"}
     joined = rollup.join(policy_rows, "policy_id", "left")
-    return joined.select(
-        "policy_id",
-        *[
-            (F.col(c) * copies).cast(SUM_MONEY).alias(c)
-            if c in sums
-            else (F.col(c) * copies).cast("bigint").alias(c)
-            for c in rollup.columns
-            if c != "policy_id"
-        ],
-    )
+    return joined.select("policy_id", *[(F.col(c) * copies).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def claims_by_policy_from_staged(
@@ -113,7 +104,7 @@ def claims_by_policy_from_staged(
     """
     rollup = stg_claims.groupBy("policy_id").agg(*claim_measures(stg_claims))
     rows = policy_rows if policy_rows is not None else policy_row_counts(stg_policies)
-    return _times_policy_rows(rollup, rows, CLAIM_COUNTS, CLAIM_SUMS)
+    return times_policy_rows(rollup, rows)
 
 
 def transactions_by_policy_from_staged(
@@ -125,7 +116,7 @@ def transactions_by_policy_from_staged(
     """
     rollup = stg_transactions.groupBy("policy_id").agg(*transaction_measures(stg_transactions))
     rows = policy_rows if policy_rows is not None else policy_row_counts(stg_policies)
-    return _times_policy_rows(rollup, rows, TRANSACTION_COUNTS, TRANSACTION_SUMS)
+    return times_policy_rows(rollup, rows)
 
 
 SUMMARY_COLUMNS = [

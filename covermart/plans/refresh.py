@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from covermart.operators import rollups
 from covermart.plans.quality import run_warehouse_checks
 from covermart.plans.star import StarSchema, StoredStar
+from covermart.sources.files import source_files
 from covermart.sources.publish import is_committed, publish_view, write_table
 from covermart.sources.raw import RawTables, read_raw, table_path
 from covermart.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SOURCES
@@ -58,18 +59,13 @@ def load_raw_sources(
 def input_fingerprint(spark: SparkSession, source_dir: str, tables: list[str] | None = None) -> str:
     """A run id from the names, sizes and modification times of the source files.
 
-    A file that changes gets another id even if its name and row count stay. The
-    files are listed by Spark and only one number per table reaches the driver.
+    A file that changes gets another id even if its name and row count stay. No
+    record is read, and only one number per table reaches the driver.
     """
     digest = hashlib.sha256()
     for table in tables or WAREHOUSE_SOURCES:
-        files = spark.read.parquet(table_path(source_dir, table)).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_modification_time").alias("changed"),
-        )
         mark = F.sum(F.xxhash64("path", "size", "changed").cast("decimal(38,0)"))
-        digest.update(f"{table} {files.distinct().agg(mark).first()[0]}".encode())
+        digest.update(f"{table} {source_files(spark, table_path(source_dir, table)).agg(mark).first()[0]}".encode())
     return digest.hexdigest()[:16]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -75,10 +76,12 @@ def read_claims_exports(files: DataFrame) -> DataFrame:
     Fields are separated by commas and may be quoted, with quotes inside doubled;
     lines end in LF or CRLF. An empty field is NULL, anything else stays as
     written, and only the two ids are typed. A header other than the declared
-    columns, or a record with more or fewer fields, fails the load.
+    columns, or a record with more or fewer fields, fails the load. A field may be as
+    long as its file.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
         for batch in batches:
             for name, content in zip(*(batch.column(c).to_pylist() for c in ("file_name", "content"))):
                 rows = csv.reader(io.StringIO(content, newline=""), strict=True)

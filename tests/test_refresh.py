@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -77,7 +78,8 @@ def test_changed_input_is_rebuilt_and_views_switch_on_publishing(spark, scratch)
     from covermart.plans.star import StarSchema
 
     src, root = f"{scratch}/in", f"{scratch}/wh"
-    shutil.copytree(data_dir("sf0.001"), src)
+    shutil.copytree(data_dir("sf0.001"), src, copy_function=shutil.copyfile)
+    os.chmod(src, 0o755)  # the given folder may be read-only
     refresh_warehouse(spark, src, root)
     premiums = lambda: spark.table("stg_policies").selectExpr("sum(annual_premium_amount)").first()[0]
     before, rows = premiums(), spark.table("stg_policies").count()

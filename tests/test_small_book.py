@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 
 from covermart import jobs
+from covermart.sources.raw import CLAIMS_EXPORT, read_claims_exports
 from covermart.sources.schemas import RAW_SCHEMAS
 
 D = dt.date
@@ -157,6 +158,13 @@ def test_claim_versions(spark, source):
     assert ended == {4: 5}
 
 
+def test_claims_exports_take_long_fields(spark):
+    words = "water damage, " * 100_000
+    text = ",".join(CLAIMS_EXPORT) + "\n1,2,,,,,,,,,\"" + words + "\"\n"
+    files = spark.createDataFrame([(1, "long.csv", text)], "file_id long, file_name string, content string")
+    assert read_claims_exports(files).first().loss_description == words
+
+
 def test_claims_exports_keep_quoted_text(spark, tmp_path):
     header = "claim_id,policy_id,claim_number,claim_date,claim_category,claim_amount,claim_status,settlement_date,settlement_amount,days_to_settlement,loss_description"
     texts = [
