@@ -22,6 +22,7 @@ from covermart.plans.refresh import input_fingerprint
 from covermart.plans.star import StarSchema
 from covermart.session import shared_dir
 from covermart.sources.files import FileLog
+from covermart.sources.layers import describe_columns, publish_layers
 from covermart.sources.publish import publish_view, warehouse_root, write_and_read, write_table
 from covermart.sources.raw import RawTables, read_claim_updates, read_claims_exports, table_path
 from covermart.sources.schemas import CLAIM_UPDATES, RAW_TRANSACTIONS
@@ -790,3 +791,13 @@ def metric_extract_from_marts(spark: SparkSession, source_dir: str) -> DataFrame
     warehouse_refresh(spark, source_dir)  # does nothing if these exports are published already
     extract = metric_extract(published_star(spark, f"{warehouse_root(spark)}/warehouse"))
     return _mart(spark, extract, "metric_extract", source_dir)
+
+
+def publish_layer_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the warehouse as lasting raw, staging and marts layers; one row per column, with type and fill."""
+    from covermart.plans.refresh import published_paths
+
+    warehouse_refresh(spark, source_dir)  # does nothing if these exports are published already
+    root = f"{warehouse_root(spark)}/warehouse"
+    published = publish_layers(spark, published_paths(spark, root), f"{root}/layers")
+    return write_and_read(spark, describe_columns(spark, published), f"{root}/catalog/{_tag(source_dir)}")

@@ -85,6 +85,15 @@ def current_run(spark: SparkSession, root: str) -> dict | None:
     return latest[0].asDict() if latest else None
 
 
+def published_paths(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
+    """Folders of the latest published run's raw tables and marts, by (layer, name)."""
+    run = current_run(spark, root)
+    if run is None:
+        return {}
+    names = [("raw", t) for t in WAREHOUSE_SOURCES] + [("marts", t) for t in MARTS]
+    return {(layer, name): f"{run['build_dir']}/{layer}/{name}" for layer, name in names}
+
+
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the latest published run, by name (raw, marts and the audit)."""
     run = current_run(spark, root)
