@@ -8,7 +8,6 @@ DataFrame. Jobs that store tables write them under the session's shared folder
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,7 +118,7 @@ def active_policy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def settlement_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled claims and days to settle per claim category plus an ALL total."""
-    return reports.settlement_time_rollup(_star(spark, source_dir).claim_rows)
+    return reports.settlement_time_rollup(*_star(spark, source_dir).counted_claims)
 
 
 def _customer_360(star: StarSchema) -> DataFrame:
@@ -383,12 +382,14 @@ def transactions_by_calendar_month(spark: SparkSession, source_dir: str) -> Data
     """Transaction count and completed amount per calendar month and weekend flag."""
     star = _star(spark, source_dir)
     completed = F.when(F.col("is_completed_transaction"), F.col("transaction_amount")).otherwise(F.lit(0))
+    rows, policy_rows = star.counted_transactions
     sliced = reports.slice_by_calendar(
-        star.transaction_rows,
+        rows,
         "transaction_date",
         star.dim_dates,
         ["year_month", "is_weekend"],
         {"transaction_count": F.count(F.lit(1)), "completed_amount": F.sum(completed)},
+        policy_rows,
     )
     return sliced.select(
         "year_month",
@@ -401,12 +402,14 @@ def transactions_by_calendar_month(spark: SparkSession, source_dir: str) -> Data
 def claims_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims filed and settled per weekday name of the calendar (NULL outside it)."""
     star = _star(spark, source_dir)
+    rows, policy_rows = star.counted_claims
     sliced = reports.slice_by_calendar(
-        star.claim_rows,
+        rows,
         "claim_date",
         star.dim_dates,
         ["day_name"],
         {"claim_count": F.count(F.lit(1)), "settled_claims": F.count_if(F.col("is_settled_claim"))},
+        policy_rows,
     )
     return sliced.select(
         "day_name",
@@ -443,7 +446,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim fact rows whose policy does not exist among policies."""
     star = _star(spark, source_dir)
-    return checks.check_relationship(star.fct_claims, "policy_id", star.fct_policies, "policy_id")
+    return checks.check_relationship(star.fct_claims, "policy_id", star.fct_policies, "policy_id", hot=star.claim_hot_keys)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -480,25 +483,17 @@ def check_sources_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, source_dir: str, layer: str | None = None) -> DataFrame:
-    """All 94 checks in one audit, kept as an audit table.
+    """All 94 checks in one audit of the published tables, kept as an audit table.
 
-    ``layer`` (sources, staging or marts) limits the audit to one layer. The three row-level marts are persisted (memory, then disk) while the
-    audit runs, so the several checks on each do not rebuild its joins; lost
-    blocks are recomputed from lineage.
+    ``layer`` (sources, staging or marts) limits the audit to one layer. Exports that
+    are not published yet are refreshed first, so the marts are built once and only read here.
     """
-    star = _star(spark, source_dir)
-    tables = star_tables(star)
-    kept = [tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in PERSISTED_FOR_CHECKS]
-    tables.update(dict(zip(PERSISTED_FOR_CHECKS, kept)))
-    try:
-        result = run_warehouse_checks(spark, tables, layer=layer)
-        return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/{_tag(source_dir)}/{layer or 'all'}")
-    finally:
-        for df in kept:
-            df.unpersist()
-
+    from covermart.plans.refresh import published_star
 
-PERSISTED_FOR_CHECKS = ["fct_claims", "fct_transactions", "fct_policy_summary"]
+    warehouse_refresh(spark, source_dir)
+    tables = star_tables(published_star(spark, f"{warehouse_root(spark)}/warehouse"))
+    result = run_warehouse_checks(spark, tables, layer=layer)
+    return write_and_read(spark, result, f"{warehouse_root(spark)}/audit/{_tag(source_dir)}/{layer or 'all'}")
 
 
 # Change feed.
@@ -528,7 +523,7 @@ def current_settlement_time_rollup(spark: SparkSession, source_dir: str) -> Data
     """Settlement-time report on the claims as they stand after the change feed."""
     star = _star(spark, source_dir)
     current = star.with_claims(_merged_claims(spark, source_dir, star))
-    return reports.settlement_time_rollup(current.claim_rows)
+    return reports.settlement_time_rollup(*current.counted_claims)
 
 
 def claim_updates_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from covermart.operators.skew import lookup_join
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL (all columns, repeats kept)."""
@@ -32,14 +34,21 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def check_relationship(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no ``parent.field_name`` (all child columns)."""
-    keys = parent.select(F.col(field_name).alias("__parent_key")).where(
-        F.col("__parent_key").isNotNull()
-    )
-    return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("__parent_key"), "left_anti"
-    )
+def check_relationship(
+    child: DataFrame, column: str, parent: DataFrame, field_name: str, hot: list[tuple[object, float]] | None = None
+) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no ``parent.field_name`` (all child columns).
+
+    Keys are compared with the parent's once each, however many rows hold them; then the
+    rows of those without a parent are picked. ``hot`` may list keys that hold a large
+    share of the child rows (see :func:`covermart.operators.skew.hot_keys`), whose
+    rows are spread over several tasks.
+    """
+    keyed = child.where(F.col(column).isNotNull())
+    parents = parent.select(F.col(field_name).alias(column))
+    orphans = keyed.select(column).distinct().join(parents, column, "left_anti")
+    found = lookup_join(keyed, orphans.withColumn("__orphan", F.lit(True)), column, hot=hot)
+    return found.where("__orphan").select(*child.columns)
 
 
 def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame:

@@ -89,6 +89,16 @@ def fct_transactions(
     ).select(*FCT_TRANSACTION_COLUMNS, *carry)
 
 
+def flagged_claims(stg_claims: DataFrame) -> DataFrame:
+    """Staged claims with ``is_settled_claim``."""
+    return stg_claims.withColumn("is_settled_claim", flag_equals("claim_status", "Settled"))
+
+
+def flagged_transactions(stg_transactions: DataFrame) -> DataFrame:
+    """Staged transactions with ``is_completed_transaction``."""
+    return stg_transactions.withColumn("is_completed_transaction", flag_equals("transaction_status", "Completed"))
+
+
 def _with_repeats(staged: DataFrame, policy_rows: DataFrame) -> DataFrame:
     """``staged`` with each row as often as its policy id has policy rows (once if it has none).
 
@@ -102,10 +112,9 @@ def _with_repeats(staged: DataFrame, policy_rows: DataFrame) -> DataFrame:
 
 def claim_rows(stg_claims: DataFrame, policy_rows: DataFrame) -> DataFrame:
     """The rows of ``fct_claims`` without their holder (``policy_rows``: policy rows per id)."""
-    return _with_repeats(stg_claims, policy_rows).withColumn("is_settled_claim", flag_equals("claim_status", "Settled"))
+    return flagged_claims(_with_repeats(stg_claims, policy_rows))
 
 
 def transaction_rows(stg_transactions: DataFrame, policy_rows: DataFrame) -> DataFrame:
     """The rows of ``fct_transactions`` without their holder (``policy_rows``: policy rows per id)."""
-    rows = _with_repeats(stg_transactions, policy_rows)
-    return rows.withColumn("is_completed_transaction", flag_equals("transaction_status", "Completed"))
+    return flagged_transactions(_with_repeats(stg_transactions, policy_rows))

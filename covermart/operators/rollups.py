@@ -95,6 +95,34 @@ def times_policy_rows(rollup: DataFrame, policy_rows: DataFrame) -> DataFrame:
     return joined.select("policy_id", *[(F.col(c) * copies).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
+def grouped_sums(
+    rows: DataFrame, by: list[Column | str], sums: list[Column], policy_rows: DataFrame | None = None, lowest: list[str] = (), highest: list[str] = ()
+) -> DataFrame:
+    """Sums and counts over fact rows per group, without building the fact.
+
+    With ``policy_rows`` (see :func:`policy_row_counts`), ``rows`` are staged ones, and each
+    counts once per policy row of its policy id, as in the fact. They are aggregated per
+    policy and group before they meet the policies, so no join sees single rows. Without
+    it, ``rows`` count once. ``lowest`` and ``highest`` name columns whose minimum and
+    maximum are added as ``min_<name>`` and ``max_<name>``.
+    """
+    ends = [f(c).alias(f"{f.__name__}_{c}") for f, columns in ((F.min, lowest), (F.max, highest)) for c in columns]
+    if policy_rows is None:
+        return rows.groupBy(*by).agg(*sums, *ends)
+    key = "__policy_id"  # ``by`` may name the policy id itself
+    parts = rows.groupBy(F.col("policy_id").alias(key), *by).agg(*sums, *ends)
+    names = parts.columns[1 : 1 + len(by)]
+    totals = []
+    for f in parts.schema.fields[1 + len(by) :]:
+        if f.name.startswith(("min_", "max_")) and f.name[4:] in (*lowest, *highest):
+            totals.append((F.min if f.name.startswith("min_") else F.max)(f.name).alias(f.name))
+            continue
+        total = F.sum(F.col(f.name) * F.coalesce(F.col("policy_rows"), F.lit(1)))
+        # A count is 0, not NULL, if there are no rows at all.
+        totals.append((total if f.nullable else F.coalesce(total, F.lit(0))).alias(f.name))
+    return parts.join(policy_rows.withColumnRenamed("policy_id", key), key, "left").groupBy(*names).agg(*totals)
+
+
 def claims_by_policy_from_staged(
     stg_claims: DataFrame, stg_policies: DataFrame, policy_rows: DataFrame | None = None
 ) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart.functions.columns import SUM_MONEY, date_grain, safe_ratio
+from covermart.operators.rollups import grouped_sums
 from covermart.plans.star import StarSchema
 
 
@@ -191,20 +192,18 @@ def _model_result(
             f"policy metrics {metrics} cannot be grouped by claim attributes "
             f"{[d.name for d in foreign]}: a policy has many claims, so premium would repeat"
         )
-    claims = star.claim_rows if where is None or "customer_id" not in where else star.fct_claims
-    rows = star.fct_policy_summary if model == "policies" else claims
+    claims = star.counted_claims if where is None or "customer_id" not in where else (star.fct_claims, None)
+    rows, policy_rows = (star.fct_policy_summary, None) if model == "policies" else claims
     if where is not None:
         rows = rows.where(where)
     if not foreign:
-        grouped = rows.groupBy(*[_dim_expr(d, model).alias(d.name) for d in dims])
-        partial = grouped.agg(*components)
+        partial = grouped_sums(rows, [_dim_expr(d, model).alias(d.name) for d in dims], components, policy_rows)
     else:
         # Claims by policy attributes: pre-aggregate per policy and claim attribute,
         # attach the policy attributes of every matching summary row, re-aggregate.
         local = [d for d in dims if d not in foreign]
-        per_policy = rows.groupBy(
-            "policy_id", *[_dim_expr(d, model).alias(d.name) for d in local]
-        ).agg(*components)
+        by = ["policy_id", *[_dim_expr(d, model).alias(d.name) for d in local]]
+        per_policy = grouped_sums(rows, by, components, policy_rows)
         policy_side = star.fct_policy_summary.where(F.col("policy_id").isNotNull()).select(
             "policy_id", *[_dim_expr(d, "policies").alias(d.name) for d in foreign]
         )
@@ -287,9 +286,10 @@ def metric_extract(star: StarSchema) -> DataFrame:
         if model == "policies":
             found = _sliced(star.fct_policy_summary, "policy", POLICY_SLICES, True).groupBy(*by).agg(*components)
         else:
-            found = _sliced(star.claim_rows, "claim", CLAIM_SLICES, True).groupBy(*by).agg(*components)
+            rows, policy_rows = star.counted_claims
+            found = grouped_sums(_sliced(rows, "claim", CLAIM_SLICES, True), by, components, policy_rows)
             policies = star.fct_policy_summary.where(F.col("policy_id").isNotNull()).select("policy_id", *POLICY_SLICES)
-            per_policy = star.claim_rows.groupBy("policy_id").agg(*components).join(policies, "policy_id", "left")
+            per_policy = grouped_sums(rows, ["policy_id"], components, policy_rows).join(policies, "policy_id", "left")
             sliced = _sliced(per_policy, "policy", POLICY_SLICES, False).groupBy(*by)
             found = found.unionByName(sliced.agg(*[F.sum(n).alias(n) for n in summed]))
         values = [

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermart.functions.columns import SUM_MONEY, exact_round1, money_sum, safe_ratio
+from covermart.operators.rollups import grouped_sums
 
 ALL = "ALL"
 
@@ -54,20 +55,21 @@ def active_policy_rollup(fct_policies: DataFrame) -> DataFrame:
     return labelled.unionByName(total).orderBy("policy_type", "active_policy_count")
 
 
-def settlement_time_rollup(fct_claims: DataFrame) -> DataFrame:
+def settlement_time_rollup(claims: DataFrame, policy_rows: DataFrame | None = None) -> DataFrame:
     """Settled claims per category with mean (one decimal, halves away from zero),
-    minimum and maximum days to settle, plus an ``ALL`` total; sorted by label."""
-    days = F.col("days_to_settlement")
-    per_category = (
-        fct_claims.where(F.col("is_settled_claim"))
-        .groupBy("claim_category")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(days.cast("bigint")).alias("total_days"),
-            F.count(days).alias("n_days"),
-            F.min(days).alias("min_days"),
-            F.max(days).alias("max_days"),
-        )
+    minimum and maximum days to settle, plus an ``ALL`` total; sorted by label.
+
+    ``claims`` are the fact's rows, or staged ones together with ``policy_rows``
+    (see :func:`covermart.operators.rollups.grouped_sums`).
+    """
+    days = F.col("days")
+    per_category = grouped_sums(
+        claims.where(F.col("is_settled_claim")).withColumn("days", F.col("days_to_settlement")),
+        ["claim_category"],
+        [F.count(F.lit(1)).alias("n"), F.sum(days.cast("bigint")).alias("total_days"), F.count(days).alias("n_days")],
+        policy_rows,
+        lowest=["days"],
+        highest=["days"],
     )
     total = per_category.agg(
         F.lit(None).cast("string").alias("claim_category"),
@@ -219,6 +221,7 @@ def slice_by_calendar(
     calendar: DataFrame,
     attributes: list[str],
     measures: dict[str, Column],
+    policy_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Group a fact by attributes of the calendar row of its date.
 
@@ -227,11 +230,10 @@ def slice_by_calendar(
     row per date and task before the shuffle; the per-date rows are matched to
     the calendar (a left join: dates outside it, or NULL, keep NULL attributes)
     and summed again. The calendar is broadcast: its size is fixed by its date
-    range, not by the data.
+    range, not by the data. ``fact`` may be staged rows together with ``policy_rows``.
     """
-    per_day = fact.groupBy(F.col(date_column).alias("__day")).agg(
-        *[agg.alias(name) for name, agg in measures.items()]
-    )
+    totals = [agg.alias(name) for name, agg in measures.items()]
+    per_day = grouped_sums(fact, [F.col(date_column).alias("__day")], totals, policy_rows)
     days = calendar.select("date_day", *attributes)
     joined = per_day.join(F.broadcast(days), per_day["__day"] == days["date_day"], "left")
     return joined.groupBy(*attributes).agg(*[F.sum(name).alias(name) for name in measures])

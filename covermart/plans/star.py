@@ -100,7 +100,18 @@ class StarSchema:
             self.stg_transactions, self.stg_policies, hot=self.transaction_hot_keys
         )
 
-    # fact rows without their holder, for measures that need none: no join of every row
+    # Claims and transactions for sums: (rows, policy rows per id), as grouped_sums takes
+    # them. No single row is joined.
+    @cached_property
+    def counted_claims(self) -> tuple[DataFrame, DataFrame | None]:
+        return facts.flagged_claims(self.stg_claims), self.policy_rows
+
+    @cached_property
+    def counted_transactions(self) -> tuple[DataFrame, DataFrame | None]:
+        return facts.flagged_transactions(self.stg_transactions), self.policy_rows
+
+    # fact rows without their holder, for measures that are no sums: only rows of policy ids
+    # with several policy rows are joined for their copies
     @cached_property
     def claim_rows(self) -> DataFrame:
         return facts.claim_rows(self.stg_claims, self.policy_rows)
@@ -157,5 +168,6 @@ class StoredStar(StarSchema):
         super().__init__(spark, RawTables(*[tables[n] for n in names]))
         for name in ("dim_customers", "dim_dates", "fct_policies", "fct_claims", "fct_transactions", "fct_policy_summary"):
             self.__dict__[name] = tables[name]  # takes the place of the cached property
-        self.__dict__["claim_rows"] = tables["fct_claims"]
-        self.__dict__["transaction_rows"] = tables["fct_transactions"]
+        for kind in ("claim", "transaction"):
+            self.__dict__[f"{kind}_rows"] = tables[f"fct_{kind}s"]
+            self.__dict__[f"counted_{kind}s"] = (tables[f"fct_{kind}s"], None)
