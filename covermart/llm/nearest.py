@@ -160,7 +160,9 @@ def top_k(
     data = whole_vectors(vectors, id_col, vector_col, scale, width)
     queries = data.where(is_query)
     n, n_queries = data.count(), queries.count()
-    wanted = max(1, min(256, n_queries // GROUP_QUERIES))
+    # Several cells for any table; each copies vectors anew, so their number grows slowly with
+    # the vectors until groups of queries are full.
+    wanted = max(1, min(256, max(n.bit_length() // 2, n_queries // GROUP_QUERIES)))
     chosen = data.select("v").distinct().orderBy(F.xxhash64("v")).limit(wanted).collect()
     if not chosen or not n_queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

@@ -29,6 +29,16 @@ def test_equals_brute_force(spark, monkeypatch, group, block):
     assert sorted(map(tuple, nearest.top_k(df, "vec_id % 5 = 0", k=7).collect())) == sorted(expected)
 
 
+def test_small_tables_have_several_cells(spark, monkeypatch):
+    cells, find = [], nearest._nearest_pivot
+    monkeypatch.setattr(nearest, "_nearest_pivot", lambda pivots: (cells.append(len(pivots)), find(pivots))[1])
+    rng = random.Random(1)
+    rows = [(i, [rng.gauss(0, 1), rng.gauss(0, 1)]) for i in range(2000)]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 20 = 0", k=3)
+    assert found.count() == 300
+    assert min(cells) > 2
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     found = sorted(map(tuple, nearest.top_k(df, "vec_id = 0", scale=1).collect()))
