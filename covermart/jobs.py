@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.operators import checks, staging
-from covermart.operators.merge import claim_versions, latest_changes, update_claims_table
+from covermart.operators.merge import claim_versions, latest_changes, status_stays, update_claims_table
 from covermart.operators.merge import merge_claim_updates as merge_changes
 from covermart.plans import audits, estimates, reports
 from covermart.plans.metrics import InvalidSlice, metric_extract, query_metrics
 from covermart.plans.quality import DOCUMENTED_POLICY_STATUSES, run_warehouse_checks, star_tables
 from covermart.plans.refresh import input_fingerprint
 from covermart.plans.star import StarSchema
-from covermart.session import shared_dir
+from covermart.session import durable
 from covermart.sources.files import FileLog
 from covermart.sources.layers import describe_columns, publish_layers
 from covermart.sources.publish import publish_view, warehouse_root, write_and_read, write_table
@@ -695,15 +695,13 @@ def stream_claim_updates_merge(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train a denial score on decided claims and score every open claim."""
+    """How likely each claim ends denied, from what was known when it was filed."""
     from covermart.plans import denial_model
 
     star = _star(spark, source_dir)
-    features = denial_model.claim_features(star.stg_claims, star.stg_policies, star.stg_customers)
-    shared_dir(spark)
-    features = features.checkpoint()
-    model = denial_model.train(features)
-    return denial_model.score_open_claims(model, features)
+    intake = spark.read.parquet(table_path(source_dir, "raw_claim_intake"))
+    features = denial_model.claim_features(star.stg_claims, star.stg_policies, star.stg_customers, intake)
+    return denial_model.score_claims(durable(features))
 
 
 def collections_by_month_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -756,6 +754,11 @@ def claim_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart(spark, claim_versions(read_claim_updates(spark, source_dir)), "claim_history", source_dir)
 
 
+def time_in_claim_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long claims stay in each status and what follows, to find where they get stuck."""
+    return status_stays(claim_versions(read_claim_updates(spark, source_dir)))
+
+
 def load_claims_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims exports that arrive as header CSV files, stored in the raw layer."""
     files = spark.read.parquet(table_path(source_dir, "raw_claims_csv"))

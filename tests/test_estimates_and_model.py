@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from covermart import jobs
 from covermart.plans import denial_model, estimates
 from covermart.plans.metrics import InvalidSlice, query_metrics
 from covermart.plans.star import StarSchema
@@ -53,41 +54,45 @@ def test_distinct_claimants_within_five_percent(spark):
         assert abs(r.distinct_customers - r.exact) <= 0.05 * r.exact
 
 
+def _share_of_pairs_in_order(scored) -> float:
+    """How often a denied claim scores above a settled one; ties count half."""
+    denied, settled = ([r.denial_score for r in scored if r.outcome == o] for o in ("Denied", "Settled"))
+    return sum((d > s) + (d == s) / 2 for d in denied for s in settled) / (len(denied) * len(settled))
+
+
+def test_denial_scores_are_held_out_and_calibrated(spark):
+    scored = jobs.claim_denial_model(spark, data_dir("sf0.01")).collect()
+    assert len({r.claim_id for r in scored}) == len(scored)
+    assert all(0.0 <= r.denial_score <= 1.0 for r in scored)
+    assert _share_of_pairs_in_order(scored) >= 0.78
+    decided = [r for r in scored if r.outcome]
+    denied = sum(r.outcome == "Denied" for r in decided)
+    assert abs(sum(r.denial_score for r in decided) - denied) <= 0.02 * len(decided)
+
+
 def test_denial_score_learns_a_planted_pattern(spark):
     # Made-up claims: thefts are mostly denied, other categories rarely.
     rng = random.Random(11)
-    claims, policies, customers = [], [], []
-    for i in range(1200):
-        theft = i % 3 == 0
-        denied = rng.random() < (0.85 if theft else 0.1)
-        status = "Denied" if denied else "Settled"
-        if i % 10 == 0:
-            status = "Open"
-        category = "Theft" if theft else rng.choice(["Collision", "Property"])
-        claims.append((i, i % 200, category, status, rng.uniform(100, 9000), None))
-    for p in range(200):
-        policies.append((p, p % 50, rng.choice(["Auto", "Home"]), 50000.0, 900.0))
-    for c in range(50):
-        customers.append((c, rng.randint(18, 80), "Standard", "CA"))
-    stg_claims = spark.createDataFrame(
-        claims,
-        "claim_id long, policy_id long, claim_category string, claim_status string, claim_amount double, claim_date date",
-    ).withColumn("claim_amount", F.col("claim_amount").cast("decimal(18,2)"))
-    stg_policies = spark.createDataFrame(
-        policies, "policy_id long, customer_id long, policy_type string, coverage_amount double, annual_premium_amount double"
-    )
-    stg_customers = spark.createDataFrame(
-        customers, "customer_id long, age int, customer_segment string, state_code string"
-    )
-    features = denial_model.claim_features(stg_claims, stg_policies, stg_customers)
-    model = denial_model.train(features)
-    assert model.held_out_auc is not None and model.held_out_auc > 0.8
-    scored = denial_model.score_open_claims(model, features).collect()
-    assert len(scored) == 120
-    assert all(0.0 <= r.denial_score <= 1.0 for r in scored)
-    theft = [r.denial_score for r in scored if r.claim_category == "Theft"]
-    other = [r.denial_score for r in scored if r.claim_category != "Theft"]
-    assert sum(theft) / len(theft) > sum(other) / len(other)
+    claims = []
+    for i in range(900):
+        category = "Theft" if i % 3 == 0 else "Property"
+        status = "Denied" if rng.random() < (0.85 if category == "Theft" else 0.1) else "Settled"
+        claims.append((i, i % 20, category, "Open" if i % 10 == 0 else status, None, None))
+    claims += [(1, None, None, "Open", None, None), (2, 2, "Theft", "Denied", None, None), (2, 2, "Theft", "Settled", None, None)]
+    fields = "claim_id long, policy_id long, claim_category string, claim_status string, claim_amount decimal(18,2), claim_date date"
+    none = {
+        "policies": "policy_id long, customer_id long, policy_type string, coverage_amount double, annual_premium_amount double, policy_start_date date",
+        "customers": "customer_id long, age int, customer_segment string, state_code string",
+        "intake": "claim_id long, loss_date string, report_channel string, premium_days_overdue string, documents string, statement string",
+    }
+    others = [spark.createDataFrame([], schema) for schema in none.values()]
+    features = denial_model.claim_features(spark.createDataFrame(claims, fields), *others)
+    scored = denial_model.score_claims(features).collect()
+    outcome = {r.claim_id: r.outcome for r in scored}
+    assert len(scored) == 900 and outcome[2] is None and outcome[1] in ("Denied", "Settled") and outcome[10] is None
+    assert _share_of_pairs_in_order(scored) > 0.8
+    undecided = denial_model.score_claims(features.where("outcome is null")).collect()
+    assert {r.denial_score for r in undecided} == {0.5}
 
 
 def test_policy_metrics_refuse_claim_dimensions(spark):
