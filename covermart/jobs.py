@@ -799,3 +799,14 @@ def publish_layer_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     root = f"{warehouse_root(spark)}/warehouse"
     published = publish_layers(spark, published_paths(spark, root), f"{root}/layers")
     return write_and_read(spark, describe_columns(spark, published), f"{root}/catalog/{_tag(source_dir)}")
+
+
+def compare_mart_builds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the claim changes would alter in the published marts, per mart and column."""
+    from covermart.plans.compare import compare_builds
+    from covermart.plans.refresh import MARTS, published_star
+
+    warehouse_refresh(spark, source_dir)  # does nothing if these exports are published already
+    published = published_star(spark, f"{warehouse_root(spark)}/warehouse")
+    changed = published.with_claims(_merged_claims(spark, source_dir, published))
+    return compare_builds(*[{name: getattr(star, name) for name in MARTS} for star in (published, changed)])

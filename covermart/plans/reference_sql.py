@@ -28,7 +28,7 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Full statement for ``name``: the star schema CTEs, then the query."""
-    query = _text(name)
+    query = _text(name).replace("{run_checks}", _text("run_checks"))  # the refresh reports on these
     prelude = _text("star_schema")
     if query.lower().startswith("with "):
         return f"with {prelude},\n{query[5:]}"
