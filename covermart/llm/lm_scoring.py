@@ -1,56 +1,178 @@
-"""Language-model scores from counts of word pairs, words and spellings.
-
-A word's probability after the word before it mixes what followed that word in
-training with the word's probability anywhere; this in turn mixes the word's own
-count with the probability of its spelling, so that new words get a share too. A
-spelling is predicted byte by byte from all of the word so far, and from its last
-four to one bytes. Each step trusts its own counts the more, the fewer different
-things it has seen for their number (Witten-Bell smoothing).
-
-All counts are exact and stand in tables keyed by hashes of their contexts, which
-Spark adds up and joins. They grow with the corpus, and no task holds a whole one.
+"""Language-model scores by online logistic mixing of bit predictors.
+
+Each token has a symbol of ten bits: the most frequent words and the end of a
+text have symbols of their own, all others share one with the words whose last
+two bytes hash alike. Each bit of a symbol is predicted from three contexts: the
+symbol before, the one before that, and a hash of both. The log odds of the
+contexts are added up with weights, which depend on the bit and on how much the
+contexts have seen (the gate), and a last table refines the result by what really
+happened at such odds. Weights and refinement are learned online, batch by batch,
+with each token's own occurrence taken out of the counts.
+
+Within its symbol, a word has the share of its own exact count, smoothed by the
+probability of its spelling. Spellings are predicted in the same way, from the
+bytes next to them. They run from the last byte to the first, so the probability
+that a spelling has a given symbol is known exactly.
+
+The counts of all words grow with the corpus and stay in Spark. The symbols'
+counts are of fixed size, as the symbols are, and go to every task with the most
+frequent words (``SENT_WORDS`` at most); all other words are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.llm.words import joined, mix, words
+from covermart.llm.words import Words, joined, mix, words
 from covermart.session import durable
 
-COUNTED_BYTES = 8 << 20  # of text whose words are looked at together
-CONTEXTS = ["last1", "last2", "last3", "last4", "whole"]  # of a byte in its word, each part of the next
-
-
-def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of some words, a space after each, and the word of each byte."""
-    size = ends - starts + 1
-    owner = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-    last = place == size[owner] - 1
-    source = np.where(last, 0, starts[owner] + place)
-    return np.where(last, 0x20, data[source] if len(data) else 0x20).astype(np.uint64), owner
-
-
-def _contexts(spelled: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
-    """A hash per byte of each of its contexts, which end at the word's start."""
-    n = len(spelled)
-    start = np.searchsorted(owner, np.arange(owner[-1] + 1))
-    place = np.arange(n) - start[owner]
-    found, recent = [], np.zeros(n, np.uint64)
-    for k in range(1, 5):
-        before = np.zeros(n, np.uint64)
-        before[k:] = spelled[:-k]
-        recent = recent + (np.where(place >= k, before + np.uint64(1), np.uint64(0)) << np.uint64(9 * (k - 1)))
-        found.append(mix(recent + np.uint64(k << 60)))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(spelled + (place.astype(np.uint64) << np.uint64(8))))))
-    return [*found, mix(sums[:-1] - sums[start[owner]])]
+SENT_WORDS = 1 << 18
+CHUNK_BYTES = 8 << 20  # of text whose tokens are looked at together
+SYMBOL_BITS, BYTE_BITS = 10, 8
+SHARED = 512  # symbols from here on are shared by words with like endings
+CONTEXTS, SLOTS = 3, 1024
+SPACE = 0x20  # closes a spelling
+_LEVELS = 5
+_STEPS = 24  # of the refinement, over log odds from -12 to 12
+_PRIOR = 0.1
+_AT_ONCE = 1 << 15
+
+
+def _hashed(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    return (mix(a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64)) % np.uint64(size)).astype(np.int64)
+
+
+def _level(seen: np.ndarray) -> np.ndarray:
+    """How far to trust a context: 0 if it is new, more from 1, 8, 64 and 1024 occurrences on."""
+    return sum((seen >= least).astype(np.int64) for least in (1, 8, 64, 1024))
+
+
+class Mixer:
+    """Bit predictors of symbols with ``bits`` bits, from the symbols' counts in each slot of each context."""
+
+    def __init__(self, bits: int, counts: np.ndarray) -> None:
+        self.bits = bits
+        self.nodes = np.zeros((CONTEXTS, SLOTS, 2 << bits), np.float32)  # node i leads to 2 i and 2 i + 1
+        self.nodes[:, :, 1 << bits :] = counts.reshape(CONTEXTS, SLOTS, 1 << bits)
+        for k in range(bits - 1, -1, -1):
+            below = self.nodes[:, :, 2 << k : 4 << k]
+            self.nodes[:, :, 1 << k : 2 << k] = below[:, :, ::2] + below[:, :, 1::2]
+        self.gates = bits * _LEVELS * _LEVELS
+        self.weights = np.full((self.gates, CONTEXTS), 0.4)
+        self.refined = np.zeros((2, self.gates, _STEPS))
+
+    def _bits(self, slots: np.ndarray, symbol: np.ndarray, left_out: int) -> Iterator[tuple]:
+        """Each bit of the symbols with its gate and the log odds of its contexts."""
+        first = (np.arange(CONTEXTS)[:, None] * SLOTS + slots) * (2 << self.bits)
+        flat = self.nodes.reshape(-1)
+        for k in range(self.bits):
+            node = (1 << k) + (symbol >> (self.bits - k))
+            bit = symbol >> (self.bits - 1 - k) & 1
+            zeros, ones = flat[first + 2 * node], flat[first + 2 * node + 1]
+            if left_out:
+                zeros, ones = np.maximum(zeros - (bit == 0), 0), np.maximum(ones - bit, 0)
+            level = _level(zeros[::2] + ones[::2])
+            gate = (k * _LEVELS + level[1]) * _LEVELS + level[0]
+            yield bit, gate, np.log((ones + _PRIOR) / (zeros + _PRIOR))
+
+    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The mixed probability of a 1, the step of its log odds, and the refined probability."""
+        x = np.clip(sum(self.weights[gate, i] * odds[i] for i in range(CONTEXTS)), -11.9, 11.9)
+        p, step = 1 / (1 + np.exp(-x)), (x + _STEPS / 2).astype(np.int64)
+        zeros, ones = self.refined[:, gate, step]
+        return p, step, (p + (ones + 30 * p) / (zeros + ones + 30)) / 2
+
+    def log10(self, slots: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The log10 probability of each symbol after its contexts."""
+        total = np.zeros(len(symbol))
+        for first in range(0, len(symbol), _AT_ONCE):
+            part = slice(first, first + _AT_ONCE)
+            for bit, gate, odds in self._bits(slots[:, part], symbol[part], 0):
+                p = self._mixed(odds, gate)[2]
+                total[part] += np.log10(np.where(bit == 1, p, 1 - p))
+        return total
+
+    def start(self) -> None:
+        self.curve = np.tile(np.eye(CONTEXTS) * 50.0, (self.gates, 1, 1))
+        self.seen = np.zeros(self.gates)
+
+    def learn(self, slots: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> None:
+        """Adapt weights and refinement to symbols that occur ``n`` times and are in the counts.
+
+        Steps are scaled by the curvature seen so far, so one pass is enough.
+        """
+        order = np.random.default_rng(1).permutation(len(symbol))
+        for first in range(0, len(order), _AT_ONCE):
+            own = order[first : first + _AT_ONCE]
+            for bit, gate, odds in self._bits(slots[:, own], symbol[own], 1):
+                p, step, _ = self._mixed(odds, gate)
+                off, bend = (bit - p) * n[own], np.maximum(p * (1 - p), 1e-3) * n[own]
+                slope = np.stack([np.bincount(gate, off * o, self.gates) for o in odds], axis=1)
+                for i in range(CONTEXTS):
+                    for j in range(i + 1):
+                        more = np.bincount(gate, bend * odds[i] * odds[j], self.gates)
+                        self.curve[:, i, j] += more
+                        self.curve[:, j, i] = self.curve[:, i, j]
+                self.weights += np.linalg.solve(self.curve, slope[:, :, None])[:, :, 0]
+                self.seen += np.bincount(gate, n[own], self.gates)
+                place = (bit * self.gates + gate) * _STEPS + step
+                self.refined += np.bincount(place, n[own], self.refined.size).reshape(self.refined.shape)
+
+    def learned(self) -> np.ndarray:
+        """What was learned, so that the sum over tasks weighs each task by what it saw."""
+        return np.concatenate([(self.weights * self.seen[:, None]).ravel(), self.seen, self.refined.ravel()])
+
+    def take(self, total: np.ndarray) -> Mixer:
+        """Use what all tasks together learned."""
+        n = self.gates * CONTEXTS
+        seen = total[n : n + self.gates, None]
+        self.weights = np.where(seen > 0, total[:n].reshape(-1, CONTEXTS) / np.maximum(seen, 1), self.weights)
+        self.refined = total[n + self.gates :].reshape(self.refined.shape)
+        return self
+
+
+def _sparse(values: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(values)
+    return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(values[at].astype(float))], ["at", "value"])
+
+
+def _summed(rows: DataFrame, task: Callable, size: int) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``task`` makes of each partition."""
+    total = rows.mapInArrow(task, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    result = np.zeros(size)
+    result[total.column("at").to_numpy()] = total.column("value").to_numpy()
+    return result
+
+
+def _trained(rows: DataFrame, bits: int, events: Callable) -> Mixer:
+    """Count and then learn the symbols that ``events`` finds in batches, as (slots, symbol, n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CONTEXTS * SLOTS) << bits)
+        for slots, symbol, n in events(batches):
+            for k in range(CONTEXTS):
+                total += np.bincount(((k * SLOTS + slots[k]) << bits) + symbol, n, len(total))
+        yield _sparse(total)
+
+    mixer = Mixer(bits, _summed(rows, count, (CONTEXTS * SLOTS) << bits))
+    shared = rows.sparkSession.sparkContext.broadcast(mixer)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Mixer.__new__(Mixer)
+        own.__dict__ = {**shared.value.__dict__, "weights": shared.value.weights.copy(), "refined": shared.value.refined.copy()}
+        own.start()
+        for event in events(batches):
+            own.learn(*event)
+        yield _sparse(own.learned())
+
+    return mixer.take(_summed(rows, learn, mixer.gates * (CONTEXTS + 1) + mixer.refined.size))
 
 
 def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -68,101 +190,161 @@ def _parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets[:-1], offsets[1:]
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def _shared_symbol(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The symbol of words by their last byte and the one before it (``SPACE`` in words of one byte)."""
+    return SHARED + _hashed(last, before, (1 << SYMBOL_BITS) - SHARED)
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each chunk of texts and their number in training; the end mark is the empty word."""
-    for batch in batches:
-        training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        for w in joined(words(batch.column("text")), COUNTED_BYTES):
-            own = training[w.first_row : w.first_row + len(w.bounds) - 1]
-            keys, first, which = np.unique(w.hashes, return_index=True, return_inverse=True)
-            n = np.append(np.bincount(which, own[w.rows()], len(keys)), own.sum()).astype(np.int64)
-            texts = pa.concat_arrays([_texts(w.data, w.starts[first], w.ends[first]), pa.array([b""])])
-            yield pa.RecordBatch.from_arrays([_signed(np.append(keys, np.uint64(0))), texts, pa.array(n)], ["key", "word", "n"])
+def _endings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return _shared_symbol(data[ends - 1], np.where(ends - starts > 1, data[ends - 2], SPACE))
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each text's words and its end mark (0), in place of the text."""
-    for batch in batches:
-        names = [c for c in batch.schema.names if c != "text"]
-        for w in words(batch.column("text")):
-            n = len(w.bounds) - 1
-            edges = w.bounds + np.arange(n + 1)
-            keys = np.zeros(edges[-1], np.uint64)
-            keys[np.arange(len(w.hashes)) + w.rows()] = w.hashes
-            given = [batch.column(c).slice(w.first_row, n) for c in names]
-            lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), _signed(keys))
-            yield pa.RecordBatch.from_arrays([*given, lists], [*names, "keys"])
-
-
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash with the one before it, the word before, the word, and its text's place in the batch."""
-    column = batch.column("keys")
-    key = column.flatten().to_numpy().view(np.uint64)
-    before = np.append(np.uint64(0), key[:-1])  # a text begins after the end mark of another
-    row = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
-    return mix(mix(before + np.uint64(1)) + key), before, key, row
-
-
-def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word pairs of each batch and their number in training."""
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each chunk of texts and their number in training (``n``) and in all texts (``uses``)."""
     for batch in batches:
-        pair, before, key, row = _pairs(batch)
         training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        pair, first, which = np.unique(pair, return_index=True, return_inverse=True)
-        n = np.bincount(which, training[row], len(pair)).astype(np.int64)
-        columns = [_signed(pair), _signed(before[first]), _signed(key[first]), pa.array(n)]
-        yield pa.RecordBatch.from_arrays(columns, ["pair", "before", "key", "n"])
+        for w in joined(words(batch.column("text")), CHUNK_BYTES):
+            own = training[w.first_row : w.first_row + len(w.bounds) - 1]
+            keys, first, which, uses = np.unique(w.hashes, return_index=True, return_inverse=True, return_counts=True)
+            n = np.bincount(which, own[w.rows()], len(keys)).astype(np.int64)
+            texts = _texts(w.data, w.starts[first], w.ends[first])
+            columns = [pa.array(keys.view(np.int64)), texts, pa.array(n), pa.array(uses)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "word", "n", "uses"])
 
 
-def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word pairs of each text and how often it has them."""
-    for batch in batches:
-        pair, _, _, row = _pairs(batch)
-        _, first, n = np.unique(mix(pair + row.astype(np.uint64)), return_index=True, return_counts=True)
-        rows = pa.array(batch.column("row").to_numpy()[row[first]])
-        yield pa.RecordBatch.from_arrays([rows, _signed(pair[first]), pa.array(n.astype(np.int32))], ["row", "pair", "tf"])
+def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots and bytes of some words from their last byte to their first and a space, and the word of each byte."""
+    size = ends - starts + 1
+    owner = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    closing = place == size[owner] - 1
+    own = np.where(closing, SPACE, data[np.where(closing, 0, ends[owner] - 1 - place)] if len(data) else SPACE).astype(np.int64)
+    past = [np.where(place >= k, np.concatenate((np.zeros(k, np.int64), own))[: len(own)], 0) for k in (1, 2, 3)]
+    two = past[0] * 256 + past[1]
+    return np.stack([past[0], _hashed(two, past[0], SLOTS), _hashed(two, past[2] + 1, SLOTS)]), own, owner
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each byte of each word with its contexts."""
+def _spelling_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         if batch.num_rows:
-            spelled, owner = _spell(*_parts(batch.column("word")))
-            given = [batch.column(c).take(pa.array(owner)) for c in ("key", "seen")]
-            contexts = [_signed(c) for c in _contexts(spelled, owner)]
-            yield pa.RecordBatch.from_arrays([*given, pa.array(spelled.astype(np.int32)), *contexts], ["key", "seen", "byte", *CONTEXTS])
-
-
-def _smoothed(n: Column, total: Column, kinds: Column, log_below: Column) -> Column:
-    """log10 of (n + kinds * below) / (total + kinds), or of ``below`` where nothing was seen; safe for tiny ``below``."""
-    unseen = F.log10(kinds) + log_below
-    mixed = F.when(n > 0, F.log10(n + F.pow(F.lit(10.0), unseen))).otherwise(unseen)
-    return F.when(total > 0, mixed - F.log10(total + kinds)).otherwise(log_below)
-
-
-def spelling(vocabulary: DataFrame) -> DataFrame:
-    """The log10 probability of each word's spelling (columns ``key`` and ``spelled``), learned from the words with ``seen`` = 1.
-
-    ``vocabulary`` holds distinct words: ``key``, ``word`` (binary) and ``seen``.
-    """
-    fields = ", ".join(f"{c} long" for c in CONTEXTS)
-    steps = vocabulary.select("key", "word", "seen").mapInArrow(_steps, f"key long, seen int, byte int, {fields}")
-    sums = [F.max(c).alias(c) for c in CONTEXTS[:-1]]
-    nodes = durable(steps.groupBy("whole", "byte").agg(F.sum("seen").alias("n"), *sums))
-    below = None
-    for k, context in enumerate(CONTEXTS):
-        shorter = CONTEXTS[max(0, k - 1) : k]
-        counts = nodes.groupBy(context, "byte").agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in shorter])
-        totals = counts.groupBy(context).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
-        counts = counts.join(totals, context)
-        counts = counts.join(below, [*shorter, "byte"]) if k else counts.withColumn("below", F.lit(-math.log10(256)))
-        chance = _smoothed(F.col("n"), F.col("total"), F.col("kinds"), F.col("below"))
-        below = counts.select(context, "byte", chance.alias("below"))
-    return steps.select("key", "whole", "byte").join(below, ["whole", "byte"]).groupBy("key").agg(F.sum("below").alias("spelled"))
+            slots, own, _ = _spelled(*_parts(batch.column("word")))
+            yield slots, own, np.ones(len(own))
+
+
+def _symbol_shares(spelling: Mixer) -> np.ndarray:
+    """The probability that a spelling has each of the shared symbols."""
+    last, before = (x.ravel() for x in np.meshgrid(np.arange(256), np.arange(256), indexing="ij"))
+    data = np.stack([before, last], axis=1).astype(np.uint8).ravel()
+    starts = np.arange(0, len(data), 2)
+    slots, own, owner = _spelled(data, starts, starts + 2)
+    chance = spelling.log10(slots, own).reshape(-1, 3)[:, :2].sum(axis=1)
+    return np.bincount(_shared_symbol(last, before), 10**chance, 1 << SYMBOL_BITS)
+
+
+def _word_chances(spelling, shares: np.ndarray, totals: np.ndarray, kinds: np.ndarray) -> Callable:
+    """Each word's log10 probability among the words of its shared symbol."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            slots, own, owner = _spelled(*_parts(batch.column("word")))
+            symbol, n = batch.column("symbol").to_numpy(), batch.column("n").to_numpy()
+            spelled = np.bincount(owner, spelling.value.log10(slots, own), len(n)) - np.log10(shares[symbol])
+            unseen = np.log10(np.maximum(kinds[symbol], 1)) + spelled
+            chance = np.where(n > 0, np.log10(n + 10.0**unseen), unseen) - np.log10(np.maximum(totals[symbol] + kinds[symbol], 1))
+            names = ["key", "n", "uses", "symbol"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(chance)], [*names, "chance"])
+
+    return run
+
+
+@dataclass
+class SentWords:
+    """The most frequent words, sorted by their hashes."""
+
+    keys: np.ndarray
+    n: np.ndarray
+    symbol: np.ndarray
+    chance: np.ndarray  # log10, within the symbol
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word is, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return at, self.keys[at] == hashes
+
+
+def _frequent(vocabulary: DataFrame) -> DataFrame:
+    """The words with symbols of their own: the most frequent ones in training."""
+    return vocabulary.where("n > 0").orderBy(F.desc("n"), "key").limit(SHARED - 1)
+
+
+def _sent(by_word: DataFrame) -> SentWords:
+    """The most frequent words of all texts, those with symbols of their own among them."""
+    top = _frequent(by_word).union(by_word.orderBy(F.desc("uses"), "key").limit(SENT_WORDS)).distinct().toArrow()
+    key, n, symbol, chance = (top.column(c).to_numpy().copy() for c in ("key", "n", "symbol", "chance"))
+    own = np.lexsort((key, -n))[: SHARED - 1]
+    own = own[n[own] > 0]
+    symbol[own], chance[own] = np.arange(1, len(own) + 1), 0.0
+    order = np.argsort(key.view(np.uint64))
+    return SentWords(key.view(np.uint64)[order], n[order], symbol[order], chance[order])
+
+
+def _symbols(w: Words, at: np.ndarray, known: np.ndarray, sent: SentWords) -> np.ndarray:
+    """Each token's symbol with the two before it, as one number; texts end with symbol 0."""
+    own = _endings(w.data, w.starts, w.ends)
+    own[known] = sent.symbol[at[known]]
+    n = len(w.bounds) - 1
+    symbol = np.zeros(len(own) + n, np.int64)
+    symbol[np.arange(len(own)) + w.rows()] = own
+    one = np.concatenate(([0], symbol[:-1]))
+    two = np.where(one == 0, 0, np.concatenate(([0], one[:-1])))
+    return (two << 2 * SYMBOL_BITS) + (one << SYMBOL_BITS) + symbol
+
+
+def _slots(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = (1 << SYMBOL_BITS) - 1
+    one, two = tokens >> SYMBOL_BITS & size, tokens >> 2 * SYMBOL_BITS
+    return np.stack([one, two, _hashed(one, two, SLOTS)]), tokens & size
+
+
+def _token_events(shared) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for w in joined(words(batch.column("text")), CHUNK_BYTES):
+                tokens, n = np.unique(_symbols(w, *shared.value.find(w.hashes), shared.value), return_counts=True)
+                yield *_slots(tokens), n.astype(float)
+
+    return run
+
+
+def _score(shared, total: int, distinct: int) -> Callable:
+    """Scores of each text but for the words that were not sent, whose hashes are listed in ``others``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, mixer, ends = shared.value
+        each = math.log10(total + 0.5 * (distinct + 1))
+        for batch in batches:
+            names = [c for c in batch.schema.names if c != "text"]
+            for w in joined(words(batch.column("text")), CHUNK_BYTES):
+                n, row = len(w.bounds) - 1, w.rows()
+                at, known = sent.find(w.hashes)
+                tokens, which = np.unique(_symbols(w, at, known, sent), return_inverse=True)
+                size = np.diff(w.bounds)
+                score = np.bincount(np.repeat(np.arange(n), size + 1), mixer.log10(*_slots(tokens))[which], n)
+                at, own, other = at[known], row[known], row[~known]
+                score += np.bincount(own, sent.chance[at], n)
+                base = np.bincount(own, np.log10(sent.n[at] + 0.5) - each, n) + math.log10(ends + 0.5) - each
+                seen = np.bincount(own, sent.n[at] > 0, n) + (ends > 0)
+                edges = pa.array(np.searchsorted(other, np.arange(n + 1)).astype(np.int32))
+                others = pa.ListArray.from_arrays(edges, pa.array(w.hashes[~known].view(np.int64)))
+                given = [batch.column(c).slice(w.first_row, n) for c in names]
+                found = [pa.array(size + 1), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(score), others]
+                yield pa.RecordBatch.from_arrays([*given, *found], [*names, "n_tokens", "n_known", "base", "score", "others"])
+
+    return run
 
 
 def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,49 +354,70 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     one end mark per text. Returns the id and ``held_out`` (not in training),
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10 probability under word counts with 0.5 added to
-    each), ``score`` (under the model of pairs, words and spellings) and
-    ``bits_per_byte`` (of that model; NULL for an empty text).
+    each), ``score`` (under the mixing model) and ``bits_per_byte`` (of that
+    model; NULL for an empty text).
 
     NULL and empty texts hold the end mark alone. Repeated rows are scored
     alike, and each counts in training. Without any training text nothing is
-    known and the model gives each byte even odds. Other columns are left out.
+    known and the model gives each bit even odds. Other columns are left out.
     """
+    context = docs.sparkSession.sparkContext
     given = docs.select(F.col(id_col).alias("id"), (~F.expr(f"coalesce({is_training}, false)")).alias("held_out"),
         F.octet_length(text_col).alias("n_bytes"), F.col(text_col).alias("text"))
-    found = given.select("held_out", "text").mapInArrow(_distinct_words, "key long, word binary, n long")
-    vocabulary = durable(found.groupBy("key").agg(F.min("word").alias("word"), F.sum("n").alias("n")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    spelled = spelling(vocabulary.withColumn("seen", (F.col("n") > 0).cast("int")))
-    alone = _smoothed(F.col("n"), F.lit(total), F.lit(distinct), F.col("spelled"))
-    by_word = durable(vocabulary.join(spelled, "key").select("key", F.col("n").alias("n_word"), alone.alias("alone")))
-
+    training = given.where("not held_out").select("text")
+    found = given.select("held_out", "text").mapInArrow(_distinct_words, "key long, word binary, n long, uses long")
+    sums = [F.sum(c).alias(c) for c in ("n", "uses")]
+    vocabulary = durable(found.groupBy("key").agg(F.min("word").alias("word"), *sums))
+    ends = training.count()
+
+    spelling = _trained(vocabulary.where("n > 0").select("word"), BYTE_BITS, _spelling_events)
+    with_symbol = vocabulary.mapInArrow(_with_symbol, "key long, word binary, n long, uses long, symbol long")
+    by_symbol = with_symbol.where("n > 0").groupBy("symbol").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
+    symbol, n, kinds = (by_symbol.column(c).to_numpy() for c in ("symbol", "n", "kinds"))
+    total, distinct = int(n.sum()) + ends, int(kinds.sum()) + (ends > 0)
+    frequent = _frequent(with_symbol.select("key", "n", "symbol")).toArrow()
+    own, own_n = frequent.column("symbol").to_numpy(), frequent.column("n").to_numpy()
+    size = 1 << SYMBOL_BITS  # what is left to the words that share a symbol
+    totals = np.bincount(symbol, n, size) - np.bincount(own, own_n, size)
+    kinds = np.bincount(symbol, kinds, size) - np.bincount(own, minlength=size)
+    chances = _word_chances(context.broadcast(spelling), _symbol_shares(spelling), totals, kinds)
+    by_word = durable(with_symbol.mapInArrow(chances, "key long, n long, uses long, symbol long, chance double"))
+
+    sent = _sent(by_word)
+    mixer = _trained(training, SYMBOL_BITS, _token_events(context.broadcast(sent)))
     kind = given.schema["id"].dataType.simpleString()
-    texts = durable(given.mapInArrow(_keys, f"id {kind}, held_out boolean, n_bytes int, keys array<long>"))
-    texts = texts.withColumn("row", F.monotonically_increasing_id())
-    pairs = texts.select("held_out", "keys").mapInArrow(_distinct_pairs, "pair long, before long, key long, n long")
-    pairs = pairs.groupBy("pair", "before", "key").agg(F.sum("n").alias("n"))
-    after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
-    chance = _smoothed(F.col("n"), F.col("total"), F.col("kinds"), F.col("alone"))
-    pairs = pairs.join(by_word, "key").join(after, "before").select("pair", "n_word", chance.alias("chance"))
+    fields = f"id {kind}, held_out boolean, n_bytes int, n_tokens long, n_known long, base double, score double, others array<long>"
+    scored = durable(given.mapInArrow(_score(context.broadcast((sent, mixer, ends)), total, distinct), fields))
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
 
     each = math.log10(total + 0.5 * (distinct + 1))
-    sums = texts.select("row", "keys").mapInArrow(_text_pairs, "row long, pair long, tf int").join(pairs, "pair").groupBy("row").agg(
-        F.sum(F.when(F.col("n_word") > 0, F.col("tf")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("tf") * (F.log10(F.col("n_word") + 0.5) - each)).alias("base_score"),
-        F.sum(F.col("tf") * F.col("chance")).alias("score"),
+    others = scored.select("row", F.explode("others").alias("key")).join(by_word.select("key", "n", "chance"), "key")
+    others = others.groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("more_known"),
+        F.sum(F.log10(F.col("n") + 0.5) - each).alias("more_base"),
+        F.sum("chance").alias("more_score"),
     )
-    return texts.select("id", "held_out", "n_bytes", "row", F.size("keys").cast("long").alias("n_tokens")).join(sums, "row").select(
+    more = lambda name: F.coalesce(F.col(name), F.lit(0))
+    score = F.col("score") + more("more_score")
+    return scored.drop("others").join(others, "row", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",
-        "n_known",
+        (F.col("n_known") + more("more_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        (-F.col("score") * math.log2(10) / F.when(F.col("n_bytes") > 0, F.col("n_bytes"))).alias("bits_per_byte"),
+        (F.col("base") + more("more_base")).alias("base_score"),
+        score.alias("score"),
+        (-score * math.log2(10) / F.when(F.col("n_bytes") > 0, F.col("n_bytes"))).alias("bits_per_byte"),
     )
 
 
+def _with_symbol(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with the symbol that their endings share."""
+    for batch in batches:
+        symbol = pa.array(_endings(*_parts(batch.column("word")))) if batch.num_rows else pa.array([], pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns, symbol], [*batch.schema.names, "symbol"])
+
+
 def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model and word-count scores per document; a fifth of the documents is held out from learning."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from covermart.llm import lm_scoring
@@ -43,64 +44,65 @@ def test_without_training_texts(spark):
     assert lm_scoring.score_texts(docs.limit(0), "true").count() == 0
 
 
-def test_word_probabilities_do_not_exceed_one(spark):
-    """All bytes that may begin a word, and its end, share a probability of one at most."""
+def test_probabilities_of_texts_do_not_exceed_one(spark):
+    """Different texts share a probability of one at most, be their words frequent, rare or new."""
     rng = random.Random(1)
-    given = {bytes([b]): 0 for b in range(256) if b != 0x20} | {b"": 0}
-    given |= {bytes(rng.choice(b"abcd\xc3\x00") for _ in range(rng.randrange(5))): 1 for _ in range(300)}
-    vocabulary = spark.createDataFrame([(k, bytearray(w), n) for k, (w, n) in enumerate(given.items())], "key long, word binary, seen int")
-    spelled = {r.key: 10**r.spelled for r in lm_scoring.spelling(vocabulary).collect()}
-    chance = dict(zip(given, (spelled[k] for k in range(len(given)))))
-    assert len(spelled) == len(given) and 0 < chance[b""] < 1
-    assert sum(chance.values()) < 1
-    for start in (b"a", b"\xc3"):
-        assert sum(p for w, p in chance.items() if w.startswith(start)) < 1 - chance[b""]
-
-
-def smoothed(counts, context, thing, below):
-    own = counts[context]
-    return (own[thing] + len(own) * below) / (own.total() + len(own)) if own else below
-
-
-def expected_scores(texts, is_training):
-    """The model's scores with all counts in dictionaries."""
-    after, alone, bytes_after = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
-    tokens = {i: [*lower_words(t), ""] for i, t in texts.items()}
-
-    def steps(word):
-        own = word.encode() + b" "
-        for k, byte in enumerate(own):
-            yield byte, [(n, own[max(0, k - n) : k], k < n) for n in (1, 2, 3, 4)] + [("whole", own[:k])]
-
-    for i in filter(is_training, texts):
-        for before, word in zip(["", *tokens[i]], tokens[i]):
-            after[before][word] += 1
-            alone[None][word] += 1
-    for word in alone[None]:
-        for byte, contexts in steps(word):
-            for c in contexts:
-                bytes_after[c][byte] += 1
-
-    def chance(before, word):
-        spelled = 1.0
-        for byte, contexts in steps(word):
-            p = 1 / 256
-            for c in contexts:
-                p = smoothed(bytes_after, c, byte, p)
-            spelled *= p
-        return smoothed(after, before, word, smoothed(alone, None, word, spelled))
-
-    return {i: sum(math.log10(chance(*x)) for x in zip(["", *own], own)) for i, own in tokens.items()}
-
-
-def test_scores_equal_brute_force(spark):
-    """Every context has counts of its own, and each training text is in them."""
-    rng = random.Random(2)
-    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.choice([1, 2, 3, 6])))
-    texts = {i: " ".join(word() for _ in range(rng.randrange(40))) for i in range(120)} | {120: None, 121: "", 122: "zz Zz zz"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, "doc_id % 4 != 2").collect()}
-    assert found == pytest.approx(expected_scores(texts, lambda i: i % 4 != 2))
+    word = lambda: "".join(rng.choice("abcé") for _ in range(rng.choice([1, 2, 3, 5])))
+    known = [word() for _ in range(900)]
+    training = [" ".join(rng.choice(known[: rng.choice([9, 900])]) for _ in range(rng.randrange(3))) for _ in range(3000)]
+    others = {""} | set(known) | {word() for _ in range(2000)} | {chr(b) for b in range(33, 127)}
+    others = {lower_words(t)[0] if t else t for t in others}
+    docs = spark.createDataFrame([(1, t) for t in training] + [(2, t) for t in others], "doc_id long, text string")
+    found = lm_scoring.score_texts(docs, "doc_id = 1").where("held_out").collect()
+    assert len(found) == len(others)
+    assert 0.3 < sum(10**r.score for r in found) <= 1.0
+
+
+def events(rng, n):
+    """Symbols that mostly follow from their first context."""
+    slots = np.stack([rng.integers(0, 6, n), rng.integers(0, 3, n), rng.integers(0, 9, n)])
+    return slots, np.where(rng.random(n) < 0.8, slots[0] * 2 + 1, rng.integers(0, 16, n))
+
+
+def counted(slots, symbol):
+    counts = np.zeros((lm_scoring.CONTEXTS, lm_scoring.SLOTS, 16))
+    for k, slot in enumerate(slots):
+        np.add.at(counts[k], (slot, symbol), 1)
+    return counts
+
+
+def test_mixed_bits_equal_brute_force():
+    slots, symbol = events(np.random.default_rng(1), 400)
+    seen = Counter()
+    for *own, s in zip(*slots.tolist(), symbol.tolist()):
+        for k, slot in enumerate(own):
+            for bits in range(1, 5):
+                seen[k, slot, f"{s:04b}"[:bits]] += 1
+    expected = []
+    for *own, s in zip(*slots.tolist(), symbol.tolist()):
+        total = 0.0
+        for bits in range(4):
+            before, bit = f"{s:04b}"[:bits], f"{s:04b}"[bits]
+            odds = [math.log((seen[k, slot, before + "1"] + 0.1) / (seen[k, slot, before + "0"] + 0.1)) for k, slot in enumerate(own)]
+            one = 1 / (1 + math.exp(-max(-11.9, min(11.9, 0.4 * sum(odds)))))
+            total += math.log10(one if bit == "1" else 1 - one)
+        expected.append(total)
+    mixer = lm_scoring.Mixer(4, counted(slots, symbol))
+    assert mixer.log10(slots, symbol) == pytest.approx(expected, rel=1e-4)
+
+
+def test_learning_helps_and_keeps_probabilities():
+    rng = np.random.default_rng(2)
+    slots, symbol = events(rng, 20_000)
+    fresh, learned = (lm_scoring.Mixer(4, counted(slots, symbol)) for _ in range(2))
+    learned.start()
+    learned.learn(slots, symbol, np.ones(len(symbol)))
+    learned.take(learned.learned())
+    new_slots, new_symbol = events(rng, 5000)
+    assert learned.log10(new_slots, new_symbol).mean() > fresh.log10(new_slots, new_symbol).mean() + 0.01
+    every = np.repeat(new_slots[:, :50], 16, axis=1)
+    chances = 10 ** learned.log10(every, np.tile(np.arange(16), 50))
+    assert chances.reshape(50, 16).sum(axis=1) == pytest.approx(np.ones(50))
 
 
 def test_word_order_counts(spark):
