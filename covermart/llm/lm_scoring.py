@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,68 +52,94 @@ def _hashed(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
 
 def _level(seen: np.ndarray) -> np.ndarray:
     """How far to trust a context: 0 if it is new, more from 1, 8, 64 and 1024 occurrences on."""
-    return sum((seen >= least).astype(np.int64) for least in (1, 8, 64, 1024))
+    return sum((seen >= least).astype(np.int8) for least in (1, 8, 64, 1024))
 
 
 class Mixer:
-    """Bit predictors of symbols with ``bits`` bits, from the symbols' counts in each slot of each context."""
+    """Bit predictors of symbols with ``bits`` bits, from the symbols' counts in each slot of each context.
+
+    The counts become tables of log odds and levels at once, so that a bit costs a few look-ups.
+    """
 
     def __init__(self, bits: int, counts: np.ndarray) -> None:
         self.bits = bits
-        self.nodes = np.zeros((CONTEXTS, SLOTS, 2 << bits), np.float32)  # node i leads to 2 i and 2 i + 1
-        self.nodes[:, :, 1 << bits :] = counts.reshape(CONTEXTS, SLOTS, 1 << bits)
+        self.nodes = np.zeros((CONTEXTS * SLOTS, 2 << bits), np.float32)  # node i leads to 2 i and 2 i + 1
+        self.nodes[:, 1 << bits :] = counts.reshape(CONTEXTS * SLOTS, 1 << bits)
         for k in range(bits - 1, -1, -1):
-            below = self.nodes[:, :, 2 << k : 4 << k]
-            self.nodes[:, :, 1 << k : 2 << k] = below[:, :, ::2] + below[:, :, 1::2]
+            below = self.nodes[:, 2 << k : 4 << k]
+            self.nodes[:, 1 << k : 2 << k] = below[:, ::2] + below[:, 1::2]
         self.gates = bits * _LEVELS * _LEVELS
-        self.weights = np.full((self.gates, CONTEXTS), 0.4)
+        self.weights = np.full((CONTEXTS, self.gates), 0.4)
         self.refined = np.zeros((2, self.gates, _STEPS))
+        self.look_up(left_out=0)
+
+    def look_up(self, left_out: int) -> None:
+        """Prepare each node's level and the log odds at the node above it, less ``left_out`` occurrences of the node."""
+        zeros, ones = self.nodes[:, ::2], self.nodes[:, 1::2]
+        self.odds = np.empty_like(self.nodes)
+        self.odds[:, ::2] = np.log((ones + _PRIOR) / (np.maximum(zeros - left_out, 0) + _PRIOR))
+        self.odds[:, 1::2] = np.log((np.maximum(ones - left_out, 0) + _PRIOR) / (zeros + _PRIOR))
+        self.level = _level(self.nodes[:, : 1 << self.bits] - left_out)
 
-    def _bits(self, slots: np.ndarray, symbol: np.ndarray, left_out: int) -> Iterator[tuple]:
+    def _bits(self, slots: np.ndarray, symbol: np.ndarray) -> Iterator[tuple]:
         """Each bit of the symbols with its gate and the log odds of its contexts."""
-        first = (np.arange(CONTEXTS)[:, None] * SLOTS + slots) * (2 << self.bits)
-        flat = self.nodes.reshape(-1)
+        slots = np.arange(CONTEXTS)[:, None] * SLOTS + slots
+        odds, level = self.odds.reshape(-1), self.level.reshape(-1)
+        above, first = slots[::2] << self.bits, slots << self.bits + 1
         for k in range(self.bits):
-            node = (1 << k) + (symbol >> (self.bits - k))
-            bit = symbol >> (self.bits - 1 - k) & 1
-            zeros, ones = flat[first + 2 * node], flat[first + 2 * node + 1]
-            if left_out:
-                zeros, ones = np.maximum(zeros - (bit == 0), 0), np.maximum(ones - bit, 0)
-            level = _level(zeros[::2] + ones[::2])
-            gate = (k * _LEVELS + level[1]) * _LEVELS + level[0]
-            yield bit, gate, np.log((ones + _PRIOR) / (zeros + _PRIOR))
-
-    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mixed probability of a 1, the step of its log odds, and the refined probability."""
-        x = np.clip(sum(self.weights[gate, i] * odds[i] for i in range(CONTEXTS)), -11.9, 11.9)
-        p, step = 1 / (1 + np.exp(-x)), (x + _STEPS / 2).astype(np.int64)
-        zeros, ones = self.refined[:, gate, step]
-        return p, step, (p + (ones + 30 * p) / (zeros + ones + 30)) / 2
+            node = (2 << k) + (symbol >> (self.bits - 1 - k))
+            trust = level.take(above + (node >> 1))
+            gate = k * _LEVELS * _LEVELS + trust[1] * np.int64(_LEVELS) + trust[0]
+            yield node & 1, gate, odds.take(first + node)
+
+    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed probability of a 1, and the step of its log odds."""
+        x = np.clip(sum(self.weights[i].take(gate) * odds[i] for i in range(CONTEXTS)), -11.9, 11.9)
+        return 1 / (1 + np.exp(-x)), (x + _STEPS / 2).astype(np.int64)
 
     def log10(self, slots: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol after its contexts."""
+        seen = self.refined.sum(axis=0).ravel() + 30
+        share, more = 0.5 + 15 / seen, self.refined[1].ravel() / (2 * seen)
         total = np.zeros(len(symbol))
         for first in range(0, len(symbol), _AT_ONCE):
             part = slice(first, first + _AT_ONCE)
-            for bit, gate, odds in self._bits(slots[:, part], symbol[part], 0):
-                p = self._mixed(odds, gate)[2]
-                total[part] += np.log10(np.where(bit == 1, p, 1 - p))
+            chance = np.ones(len(symbol[part]))
+            for bit, gate, odds in self._bits(slots[:, part], symbol[part]):
+                p, step = self._mixed(odds, gate)
+                place = gate * _STEPS + step
+                p = p * share.take(place) + more.take(place)  # half mixed, half what happened at such odds
+                chance *= np.where(bit == 1, p, 1 - p)
+            total[part] = np.log10(chance)
         return total
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "nodes"}  # tasks need the tables alone
+
     def start(self) -> None:
+        """Get ready to learn from symbols that are in the counts."""
+        self.look_up(left_out=1)
         self.curve = np.tile(np.eye(CONTEXTS) * 50.0, (self.gates, 1, 1))
         self.seen = np.zeros(self.gates)
 
+    def learner(self) -> Mixer:
+        """A copy that learns by itself; the tables are shared."""
+        own = copy(self)
+        for name in ("weights", "refined", "curve", "seen"):
+            setattr(own, name, getattr(self, name).copy())
+        return own
+
     def learn(self, slots: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> None:
         """Adapt weights and refinement to symbols that occur ``n`` times and are in the counts.
 
-        Steps are scaled by the curvature seen so far, so one pass is enough.
+        Steps are scaled by the curvature seen so far, so one pass is enough. Each step takes
+        events from all over the (sorted) batch.
         """
-        order = np.random.default_rng(1).permutation(len(symbol))
-        for first in range(0, len(order), _AT_ONCE):
-            own = order[first : first + _AT_ONCE]
-            for bit, gate, odds in self._bits(slots[:, own], symbol[own], 1):
-                p, step, _ = self._mixed(odds, gate)
+        steps = -(-len(symbol) // _AT_ONCE)
+        for first in range(steps):
+            own = slice(first, None, steps)
+            for bit, gate, odds in self._bits(slots[:, own], symbol[own]):
+                p, step = self._mixed(odds, gate)
                 off, bend = (bit - p) * n[own], np.maximum(p * (1 - p), 1e-3) * n[own]
                 slope = np.stack([np.bincount(gate, off * o, self.gates) for o in odds], axis=1)
                 for i in range(CONTEXTS):
@@ -120,24 +147,37 @@ class Mixer:
                         more = np.bincount(gate, bend * odds[i] * odds[j], self.gates)
                         self.curve[:, i, j] += more
                         self.curve[:, j, i] = self.curve[:, i, j]
-                self.weights += np.linalg.solve(self.curve, slope[:, :, None])[:, :, 0]
+                self.weights += np.linalg.solve(self.curve, slope[:, :, None])[:, :, 0].T
                 self.seen += np.bincount(gate, n[own], self.gates)
                 place = (bit * self.gates + gate) * _STEPS + step
                 self.refined += np.bincount(place, n[own], self.refined.size).reshape(self.refined.shape)
 
     def learned(self) -> np.ndarray:
         """What was learned, so that the sum over tasks weighs each task by what it saw."""
-        return np.concatenate([(self.weights * self.seen[:, None]).ravel(), self.seen, self.refined.ravel()])
+        return np.concatenate([(self.weights * self.seen).ravel(), self.seen, self.refined.ravel()])
 
     def take(self, total: np.ndarray) -> Mixer:
-        """Use what all tasks together learned."""
+        """Use what all tasks together learned, for scores."""
         n = self.gates * CONTEXTS
-        seen = total[n : n + self.gates, None]
-        self.weights = np.where(seen > 0, total[:n].reshape(-1, CONTEXTS) / np.maximum(seen, 1), self.weights)
+        seen = total[n : n + self.gates]
+        self.weights = np.where(seen > 0, total[:n].reshape(CONTEXTS, -1) / np.maximum(seen, 1), self.weights)
         self.refined = total[n + self.gates :].reshape(self.refined.shape)
+        self.look_up(left_out=0)
         return self
 
 
+def _merged(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """Arrow batches put together until they hold at least ``rows`` rows; empty ones are left out."""
+    held = []
+    for batch in batches:
+        held += [batch] if batch.num_rows else []
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _sparse(values: np.ndarray) -> pa.RecordBatch:
     at = np.flatnonzero(values)
     return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(values[at].astype(float))], ["at", "value"])
@@ -162,12 +202,11 @@ def _trained(rows: DataFrame, bits: int, events: Callable) -> Mixer:
         yield _sparse(total)
 
     mixer = Mixer(bits, _summed(rows, count, (CONTEXTS * SLOTS) << bits))
+    mixer.start()
     shared = rows.sparkSession.sparkContext.broadcast(mixer)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Mixer.__new__(Mixer)
-        own.__dict__ = {**shared.value.__dict__, "weights": shared.value.weights.copy(), "refined": shared.value.refined.copy()}
-        own.start()
+        own = shared.value.learner()
         for event in events(batches):
             own.learn(*event)
         yield _sparse(own.learned())
@@ -212,23 +251,29 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(columns, ["key", "word", "n", "uses"])
 
 
-def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots and bytes of some words from their last byte to their first and a space, and the word of each byte."""
+def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of some words, from the last to the first and a space, with the three before it as one number; and its word."""
     size = ends - starts + 1
     owner = np.repeat(np.arange(len(size)), size)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
     closing = place == size[owner] - 1
     own = np.where(closing, SPACE, data[np.where(closing, 0, ends[owner] - 1 - place)] if len(data) else SPACE).astype(np.int64)
-    past = [np.where(place >= k, np.concatenate((np.zeros(k, np.int64), own))[: len(own)], 0) for k in (1, 2, 3)]
+    found = own.copy()
+    for k in (1, 2, 3):
+        found[k:] += np.where(place[k:] >= k, own[:-k], 0) << 8 * k
+    return found, owner
+
+
+def _spelling_slots(spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    past = [spelled >> 8 * k & 255 for k in (1, 2, 3)]
     two = past[0] * 256 + past[1]
-    return np.stack([past[0], _hashed(two, past[0], SLOTS), _hashed(two, past[2] + 1, SLOTS)]), own, owner
+    return np.stack([past[0], _hashed(two, past[0], SLOTS), _hashed(two, past[2] + 1, SLOTS)]), spelled & 255
 
 
 def _spelling_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        if batch.num_rows:
-            slots, own, _ = _spelled(*_parts(batch.column("word")))
-            yield slots, own, np.ones(len(own))
+    for batch in _merged(batches):
+        spelled, n = np.unique(_spelled(*_parts(batch.column("word")))[0], return_counts=True)
+        yield *_spelling_slots(spelled), n.astype(float)
 
 
 def _symbol_shares(spelling: Mixer) -> np.ndarray:
@@ -236,8 +281,7 @@ def _symbol_shares(spelling: Mixer) -> np.ndarray:
     last, before = (x.ravel() for x in np.meshgrid(np.arange(256), np.arange(256), indexing="ij"))
     data = np.stack([before, last], axis=1).astype(np.uint8).ravel()
     starts = np.arange(0, len(data), 2)
-    slots, own, owner = _spelled(data, starts, starts + 2)
-    chance = spelling.log10(slots, own).reshape(-1, 3)[:, :2].sum(axis=1)
+    chance = spelling.log10(*_spelling_slots(_spelled(data, starts, starts + 2)[0])).reshape(-1, 3)[:, :2].sum(axis=1)
     return np.bincount(_shared_symbol(last, before), 10**chance, 1 << SYMBOL_BITS)
 
 
@@ -245,12 +289,12 @@ def _word_chances(spelling, shares: np.ndarray, totals: np.ndarray, kinds: np.nd
     """Each word's log10 probability among the words of its shared symbol."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            slots, own, owner = _spelled(*_parts(batch.column("word")))
+        for batch in _merged(batches):
+            spelled, owner = _spelled(*_parts(batch.column("word")))
+            spelled, which = np.unique(spelled, return_inverse=True)
+            chance = spelling.value.log10(*_spelling_slots(spelled))[which]
             symbol, n = batch.column("symbol").to_numpy(), batch.column("n").to_numpy()
-            spelled = np.bincount(owner, spelling.value.log10(slots, own), len(n)) - np.log10(shares[symbol])
+            spelled = np.bincount(owner, chance, len(n)) - np.log10(shares[symbol])
             unseen = np.log10(np.maximum(kinds[symbol], 1)) + spelled
             chance = np.where(n > 0, np.log10(n + 10.0**unseen), unseen) - np.log10(np.maximum(totals[symbol] + kinds[symbol], 1))
             names = ["key", "n", "uses", "symbol"]
@@ -310,16 +354,24 @@ def _slots(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([one, two, _hashed(one, two, SLOTS)]), tokens & size
 
 
-def _token_events(shared) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _token_runs(shared) -> Callable:
+    """The distinct runs of three symbols in each chunk of texts, and how often they occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in joined(words(batch.column("text")), CHUNK_BYTES):
                 tokens, n = np.unique(_symbols(w, *shared.value.find(w.hashes), shared.value), return_counts=True)
-                yield *_slots(tokens), n.astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(n)], ["tokens", "n"])
 
     return run
 
 
+def _token_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in _merged(batches, 1 << 20):
+        order = np.argsort(batch.column("tokens").to_numpy())
+        yield *_slots(batch.column("tokens").to_numpy()[order]), batch.column("n").to_numpy()[order].astype(float)
+
+
 def _score(shared, total: int, distinct: int) -> Callable:
     """Scores of each text but for the words that were not sent, whose hashes are listed in ``others``."""
 
@@ -367,7 +419,7 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     training = given.where("not held_out").select("text")
     found = given.select("held_out", "text").mapInArrow(_distinct_words, "key long, word binary, n long, uses long")
     sums = [F.sum(c).alias(c) for c in ("n", "uses")]
-    vocabulary = durable(found.groupBy("key").agg(F.min("word").alias("word"), *sums))
+    vocabulary = durable(found.groupBy("key", "word").agg(*sums))
     ends = training.count()
 
     spelling = _trained(vocabulary.where("n > 0").select("word"), BYTE_BITS, _spelling_events)
@@ -384,7 +436,8 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     by_word = durable(with_symbol.mapInArrow(chances, "key long, n long, uses long, symbol long, chance double"))
 
     sent = _sent(by_word)
-    mixer = _trained(training, SYMBOL_BITS, _token_events(context.broadcast(sent)))
+    runs = training.mapInArrow(_token_runs(context.broadcast(sent)), "tokens long, n long")
+    mixer = _trained(durable(runs.groupBy("tokens").agg(F.sum("n").alias("n"))), SYMBOL_BITS, _token_events)
     kind = given.schema["id"].dataType.simpleString()
     fields = f"id {kind}, held_out boolean, n_bytes int, n_tokens long, n_known long, base double, score double, others array<long>"
     scored = durable(given.mapInArrow(_score(context.broadcast((sent, mixer, ends)), total, distinct), fields))
