@@ -782,6 +782,13 @@ def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def trusted_marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The policy summary of marts built from sound rows of every claims source, published once all checks pass."""
+    from covermart.plans.trusted import refresh_trusted_marts
+
+    return refresh_trusted_marts(spark, source_dir, f"{warehouse_root(spark)}/trusted")["fct_policy_summary"]
+
+
 def metric_extract_from_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All metrics by every attribute that may slice them, from the published marts, stored for dashboards."""
     from covermart.plans.refresh import published_star

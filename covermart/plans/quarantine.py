@@ -12,7 +12,7 @@ from covermart.operators.skew import lookup_join
 from covermart.plans.quality import SOURCE_CHECKS
 from covermart.session import durable
 
-REPEAT, MISSING, DUPLICATE, ORPHAN = "repeat", "missing_value", "duplicate_key", "unknown_parent"
+REPEAT, MISSING, DUPLICATE, INVALID, ORPHAN = "repeat", "missing_value", "duplicate_key", "invalid_value", "unknown_parent"
 
 
 @dataclass(frozen=True)
@@ -24,11 +24,11 @@ class Split:
 
 
 def split_rows(rows: DataFrame, rules: list[Check], accepted: dict[str, DataFrame]) -> Split:
-    """Judge the rows of one table by its source checks; ``accepted`` holds the parents' accepted rows.
+    """Judge the rows of one table by its checks; ``accepted`` holds the parents' accepted rows.
 
     Of rows equal in all columns one is judged and the others are repeats. A row's
     reason is the first that applies: a missing value, a key that a different row
-    has too, a parent that is not accepted.
+    has too, a value that breaks an expression check, a parent that is not accepted.
     """
     columns = rows.columns
     judged = durable(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")))
@@ -36,7 +36,10 @@ def split_rows(rows: DataFrame, rules: list[Check], accepted: dict[str, DataFram
     missing = F.lit(False)
     for check in checked("not_null"):
         missing = missing | F.col(check.column).isNull()
-    duplicate, orphan = F.lit(False), F.lit(False)
+    duplicate, invalid, orphan = F.lit(False), F.lit(False), F.lit(False)
+    for check in checked("expression"):
+        breaks = ~F.expr(check.column) & F.expr(check.scope or "true")
+        invalid = invalid | F.coalesce(breaks, F.lit(False))
     for k, check in enumerate(checked("unique")):
         shared = judged.groupBy(check.column).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         shared = shared.select(check.column, F.lit(True).alias(f"__shared{k}"))
@@ -46,7 +49,7 @@ def split_rows(rows: DataFrame, rules: list[Check], accepted: dict[str, DataFram
         parents = accepted[check.parent].select(F.col(check.parent_field).alias(check.column)).distinct()
         judged = lookup_join(judged, parents.withColumn(f"__parent{k}", F.lit(True)), check.column)
         orphan = orphan | F.col(f"__parent{k}").isNull()
-    reason = F.when(missing, MISSING).when(duplicate, DUPLICATE).when(orphan, ORPHAN)
+    reason = F.when(missing, MISSING).when(duplicate, DUPLICATE).when(invalid, INVALID).when(orphan, ORPHAN)
     judged = durable(judged.select(*columns, "__copies", reason.alias("reason")))
     copies = judged.where("__copies > 1").withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__copies").cast("int"))))
     return Split(

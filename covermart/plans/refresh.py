@@ -85,6 +85,15 @@ def current_run(spark: SparkSession, root: str) -> dict | None:
     return latest[0].asDict() if latest else None
 
 
+def publish_run(spark: SparkSession, root: str, run_id: str, build: str) -> None:
+    """Make a finished run the current one."""
+    manifest = spark.createDataFrame(
+        [(run_id, build, int(time.time() * 1_000_000))],
+        "run_id string, build_dir string, published_at bigint",
+    )
+    write_table(manifest, f"{root}/_manifests/run={run_id}")
+
+
 def published_paths(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
     """Folders of the latest published run's raw tables and marts, by (layer, name)."""
     run = current_run(spark, root)
@@ -209,11 +218,7 @@ def refresh_warehouse(
         )
 
     result = step("audit/report", report)
-    manifest = spark.createDataFrame(
-        [(run_id, build, int(time.time() * 1_000_000))],
-        "run_id string, build_dir string, published_at bigint",
-    )
-    write_table(manifest, f"{root}/_manifests/run={run_id}")
+    publish_run(spark, root, run_id, build)
     publish_staging_views(spark, root)
     if on_table_written is not None:
         on_table_written("published")

@@ -171,3 +171,17 @@ class StoredStar(StarSchema):
         for kind in ("claim", "transaction"):
             self.__dict__[f"{kind}_rows"] = tables[f"fct_{kind}s"]
             self.__dict__[f"counted_{kind}s"] = (tables[f"fct_{kind}s"], None)
+
+
+class StagedStar(StarSchema):
+    """The same schema over staged tables that are stored already."""
+
+    def __init__(self, spark: SparkSession, staged: dict[str, DataFrame]):
+        names = ("stg_customers", "stg_policies", "stg_claims", "stg_transactions")
+        super().__init__(spark, RawTables(*[staged[n] for n in names]))  # hot keys are looked for in these
+        for name in names:
+            self.keep(name, staged[name])
+
+    def keep(self, name: str, stored: DataFrame) -> None:
+        """Read a table as it was stored instead of working it out again."""
+        self.__dict__[name] = stored  # takes the place of the cached property
