@@ -25,6 +25,7 @@ import math
 from collections.abc import Callable, Iterator
 from copy import copy
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.llm.words import Words, joined, mix, words
-from covermart.session import durable
+from covermart.session import shared_dir
+from covermart.sources.publish import write_and_read
 
 SENT_WORDS = 1 << 18
 CHUNK_BYTES = 8 << 20  # of text whose tokens are looked at together
@@ -166,6 +168,11 @@ class Mixer:
         return self
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a Parquet table in the shared folder, which takes less space than a checkpoint."""
+    return write_and_read(rows.sparkSession, rows, f"{shared_dir(rows.sparkSession)}/lm-scoring-{uuid4().hex}")
+
+
 def _merged(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
     """Arrow batches put together until they hold at least ``rows`` rows; empty ones are left out."""
     held = []
@@ -419,7 +426,7 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     training = given.where("not held_out").select("text")
     found = given.select("held_out", "text").mapInArrow(_distinct_words, "key long, word binary, n long, uses long")
     sums = [F.sum(c).alias(c) for c in ("n", "uses")]
-    vocabulary = durable(found.groupBy("key", "word").agg(*sums))
+    vocabulary = _stored(found.groupBy("key", "word").agg(*sums))
     ends = training.count()
 
     spelling = _trained(vocabulary.where("n > 0").select("word"), BYTE_BITS, _spelling_events)
@@ -433,15 +440,15 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     totals = np.bincount(symbol, n, size) - np.bincount(own, own_n, size)
     kinds = np.bincount(symbol, kinds, size) - np.bincount(own, minlength=size)
     chances = _word_chances(context.broadcast(spelling), _symbol_shares(spelling), totals, kinds)
-    by_word = durable(with_symbol.mapInArrow(chances, "key long, n long, uses long, symbol long, chance double"))
+    by_word = _stored(with_symbol.mapInArrow(chances, "key long, n long, uses long, symbol long, chance double"))
 
     sent = _sent(by_word)
     runs = training.mapInArrow(_token_runs(context.broadcast(sent)), "tokens long, n long")
-    mixer = _trained(durable(runs.groupBy("tokens").agg(F.sum("n").alias("n"))), SYMBOL_BITS, _token_events)
+    mixer = _trained(_stored(runs.groupBy("tokens").agg(F.sum("n").alias("n"))), SYMBOL_BITS, _token_events)
     kind = given.schema["id"].dataType.simpleString()
     fields = f"id {kind}, held_out boolean, n_bytes int, n_tokens long, n_known long, base double, score double, others array<long>"
-    scored = durable(given.mapInArrow(_score(context.broadcast((sent, mixer, ends)), total, distinct), fields))
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    scored = given.mapInArrow(_score(context.broadcast((sent, mixer, ends)), total, distinct), fields)
+    scored = _stored(scored.withColumn("row", F.monotonically_increasing_id()))
 
     each = math.log10(total + 0.5 * (distinct + 1))
     others = scored.select("row", F.explode("others").alias("key")).join(by_word.select("key", "n", "chance"), "key")
