@@ -25,7 +25,6 @@ import math
 from collections.abc import Callable, Iterator
 from copy import copy
 from dataclasses import dataclass
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.llm.words import Words, joined, mix, words
-from covermart.session import shared_dir
-from covermart.sources.publish import write_and_read
+from covermart.sources.publish import stored
 
 SENT_WORDS = 1 << 18
-CHUNK_BYTES = 8 << 20  # of text whose tokens are looked at together
+CHUNK_BYTES = 4 << 20  # of text whose tokens are counted together
+SCORED_BYTES = 2 << 20  # of text whose tokens are scored together
 SYMBOL_BITS, BYTE_BITS = 10, 8
 SHARED = 512  # symbols from here on are shared by words with like endings
 CONTEXTS, SLOTS = 3, 1024
@@ -169,8 +168,7 @@ class Mixer:
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as a Parquet table in the shared folder, which takes less space than a checkpoint."""
-    return write_and_read(rows.sparkSession, rows, f"{shared_dir(rows.sparkSession)}/lm-scoring-{uuid4().hex}")
+    return stored(rows, "lm-scoring")
 
 
 def _merged(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
@@ -202,11 +200,11 @@ def _trained(rows: DataFrame, bits: int, events: Callable) -> Mixer:
     """Count and then learn the symbols that ``events`` finds in batches, as (slots, symbol, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CONTEXTS * SLOTS) << bits)
+        total = np.zeros((CONTEXTS, SLOTS << bits))
         for slots, symbol, n in events(batches):
             for k in range(CONTEXTS):
-                total += np.bincount(((k * SLOTS + slots[k]) << bits) + symbol, n, len(total))
-        yield _sparse(total)
+                total[k] += np.bincount((slots[k] << bits) + symbol, n, SLOTS << bits)
+        yield _sparse(total.ravel())
 
     mixer = Mixer(bits, _summed(rows, count, (CONTEXTS * SLOTS) << bits))
     mixer.start()
@@ -348,11 +346,12 @@ def _symbols(w: Words, at: np.ndarray, known: np.ndarray, sent: SentWords) -> np
     own = _endings(w.data, w.starts, w.ends)
     own[known] = sent.symbol[at[known]]
     n = len(w.bounds) - 1
-    symbol = np.zeros(len(own) + n, np.int64)
+    symbol = np.zeros(len(own) + n, np.int32)
     symbol[np.arange(len(own)) + w.rows()] = own
-    one = np.concatenate(([0], symbol[:-1]))
-    two = np.where(one == 0, 0, np.concatenate(([0], one[:-1])))
-    return (two << 2 * SYMBOL_BITS) + (one << SYMBOL_BITS) + symbol
+    tokens = symbol.copy()
+    tokens[1:] += symbol[:-1] << SYMBOL_BITS
+    tokens[2:] += np.where(symbol[1:-1] == 0, 0, symbol[:-2]) << 2 * SYMBOL_BITS
+    return tokens
 
 
 def _slots(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -387,7 +386,7 @@ def _score(shared, total: int, distinct: int) -> Callable:
         each = math.log10(total + 0.5 * (distinct + 1))
         for batch in batches:
             names = [c for c in batch.schema.names if c != "text"]
-            for w in joined(words(batch.column("text")), CHUNK_BYTES):
+            for w in joined(words(batch.column("text")), SCORED_BYTES):
                 n, row = len(w.bounds) - 1, w.rows()
                 at, known = sent.find(w.hashes)
                 tokens, which = np.unique(_symbols(w, at, known, sent), return_inverse=True)
@@ -443,7 +442,7 @@ def score_texts(docs: DataFrame, is_training: str, *, id_col: str = "doc_id", te
     by_word = _stored(with_symbol.mapInArrow(chances, "key long, n long, uses long, symbol long, chance double"))
 
     sent = _sent(by_word)
-    runs = training.mapInArrow(_token_runs(context.broadcast(sent)), "tokens long, n long")
+    runs = training.mapInArrow(_token_runs(context.broadcast(sent)), "tokens int, n long")
     mixer = _trained(_stored(runs.groupBy("tokens").agg(F.sum("n").alias("n"))), SYMBOL_BITS, _token_events)
     kind = given.schema["id"].dataType.simpleString()
     fields = f"id {kind}, held_out boolean, n_bytes int, n_tokens long, n_known long, base double, score double, others array<long>"

@@ -134,8 +134,9 @@ def joined(parts: Iterator[Words], size: int) -> Iterator[Words]:
     for w in parts:
         held.append(w)
         if sum(len(x.data) for x in held) >= size:
-            yield whole()
-            held = []
+            large, w = whole(), None
+            held.clear()  # the slices are not kept while the larger one is in use
+            yield large
     if held:
         yield whole()
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from covermart.llm import lm_scoring
+from covermart.llm.words import joined, words
 
 
 def lower_words(text):
@@ -113,3 +116,17 @@ def test_word_order_counts(spark):
     found = {r.doc_id: r for r in lm_scoring.score_texts(docs, "doc_id % 2 = 0").collect()}
     assert found[1].base_score == pytest.approx(found[3].base_score)
     assert found[1].score > found[3].score + 3
+
+
+def test_joined_slices_do_not_stay_in_memory():
+    seen = []
+
+    def parts():
+        for _ in range(6):
+            for w in words(pa.array(["ka to mi"])):
+                seen.append(weakref.ref(w))
+                yield w
+
+    for large in joined(parts(), 20):
+        assert len(large.hashes) == 9
+        assert not any(w() for w in seen[:-1])  # the last one is still held by parts()
