@@ -11,9 +11,12 @@ from covermart.operators.checks import Check
 from covermart.operators.skew import lookup_join
 from covermart.plans.quality import SOURCE_CHECKS
 from covermart.session import durable
+from covermart.sources.publish import stored
 
 REPEAT, MISSING, DUPLICATE, INVALID, ORPHAN = "repeat", "missing_value", "duplicate_key", "invalid_value", "unknown_parent"
 
+ROWS_PER_TASK = 1 << 18  # so the memory of a task stays the same, however long the table
+
 
 @dataclass(frozen=True)
 class Split:
@@ -29,9 +32,13 @@ def split_rows(rows: DataFrame, rules: list[Check], accepted: dict[str, DataFram
     Of rows equal in all columns one is judged and the others are repeats. A row's
     reason is the first that applies: a missing value, a key that a different row
     has too, a value that breaks an expression check, a parent that is not accepted.
+
+    Whole rows are shuffled once, to find the repeats. Afterwards only keys are, and those
+    found wanting, few as a rule, are stored and looked up from the rows.
     """
     columns = rows.columns
-    judged = durable(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")))
+    tasks = max(1, -(-rows.count() // ROWS_PER_TASK))
+    judged = durable(rows.repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")))
     checked = lambda kind: [c for c in rules if c.kind == kind]
     missing = F.lit(False)
     for check in checked("not_null"):
@@ -42,13 +49,15 @@ def split_rows(rows: DataFrame, rules: list[Check], accepted: dict[str, DataFram
         invalid = invalid | F.coalesce(breaks, F.lit(False))
     for k, check in enumerate(checked("unique")):
         shared = judged.groupBy(check.column).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        shared = shared.select(check.column, F.lit(True).alias(f"__shared{k}"))
+        shared = stored(shared.select(check.column, F.lit(True).alias(f"__shared{k}")), "shared-keys")
         judged = lookup_join(judged, shared, check.column, hot=[])
         duplicate = duplicate | F.col(f"__shared{k}").isNotNull()
     for k, check in enumerate(checked("relationships")):
-        parents = accepted[check.parent].select(F.col(check.parent_field).alias(check.column)).distinct()
-        judged = lookup_join(judged, parents.withColumn(f"__parent{k}", F.lit(True)), check.column)
-        orphan = orphan | F.col(f"__parent{k}").isNull()
+        parents = accepted[check.parent].select(F.col(check.parent_field).alias(check.column))
+        keys = judged.select(check.column).where(F.col(check.column).isNotNull()).distinct()
+        orphans = keys.join(parents, check.column, "left_anti").withColumn(f"__orphan{k}", F.lit(True))
+        judged = lookup_join(judged, stored(orphans, "orphans"), check.column)
+        orphan = orphan | F.col(check.column).isNull() | F.col(f"__orphan{k}").isNotNull()
     reason = F.when(missing, MISSING).when(duplicate, DUPLICATE).when(invalid, INVALID).when(orphan, ORPHAN)
     judged = durable(judged.select(*columns, "__copies", reason.alias("reason")))
     copies = judged.where("__copies > 1").withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__copies").cast("int"))))
