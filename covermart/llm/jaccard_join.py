@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from covermart.llm.components import connected_components
 from covermart.llm.words import cut, mix, runs, words
 from covermart.session import durable
+from covermart.sources.publish import stored
 
 BLOCK = 4096
 _BAND = 1.4  # sizes of a band differ by this factor at most
@@ -269,12 +270,13 @@ def similar_groups(
     rows = shared.join(nodes, "key").select("tile", "node", "n_shingles", "bits")
     names = ["tile", "node", "n_shingles", "bits"]
     likely = rows.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(_link(percent, names), "a long, b long")
-    families = connected_components(likely).withColumnRenamed("component", "family")
+    families = stored(connected_components(likely).withColumnRenamed("component", "family"), "families")
 
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     part = F.pmod(F.xxhash64("node"), F.col("blocks"))
     asked = families.join(sizes, "family").join(nodes, "node").withColumn("part", part)
-    texts = given.join(asked, F.col(id_col) == F.col("node"))
+    near = given.join(families.select(F.col("node").alias(id_col)), id_col, "left_semi")  # few texts, as a rule
+    texts = near.join(asked, F.col(id_col) == F.col("node"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     texts = texts.withColumn("other", other).withColumn(
         "family", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other"))
