@@ -51,8 +51,8 @@ def claim_features(stg_claims: DataFrame, stg_policies: DataFrame, stg_customers
         stg_policies, "policy_id", ["customer_id", "policy_type", "coverage_amount", "annual_premium_amount", "policy_start_date"]
     )
     holders = _one_each(stg_customers, "customer_id", ["age", "customer_segment", "state_code"])
-    held = lookup_join(policies, holders, "customer_id", hot=hot_keys(stg_policies, "customer_id"), spread_by=["policy_id"])
-    rows = lookup_join(claims, held, "policy_id", spread_by=["claim_id"])
+    held = lookup_join(policies, holders, "customer_id", hot=hot_keys(stg_policies, "customer_id"))
+    rows = lookup_join(claims, held, "policy_id")
     forms = _one_each(intake, "claim_id", ["loss_date", "report_channel", "premium_days_overdue", "documents", "statement"])
     rows = rows.join(forms, "claim_id", "left")
 

@@ -1,4 +1,4 @@
-"""The salted lookup join gives exactly the rows of a plain left join."""
+"""The lookup join gives exactly the rows of a plain left join."""
 
 from __future__ import annotations
 
@@ -58,6 +58,12 @@ def test_no_task_gets_the_hot_key_or_the_rows_without_one(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", thresholds)
 
 
+def test_rows_stay_where_they_are_if_the_lookup_is_small(spark):
+    fact = spark.range(9_000).selectExpr("id", "case when id % 3 = 0 then 1 else id end as k")
+    joined = lookup_join(fact, spark.range(100).selectExpr("id as k", "id as v"), "k")
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fact_with_salted_hot_policy_equals_unsalted_fact(spark):
     from covermart.operators import facts
     from covermart.plans.star import StarSchema
