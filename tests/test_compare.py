@@ -51,6 +51,13 @@ def test_repeats_count_and_order_does_not(spark):
     assert {r[1:] for r in _compare(spark, [], [])} == {(0, 0, 0, 0, 0)}
 
 
+def test_equal_rows_are_not_compared_column_by_column(spark):
+    rows = spark.createDataFrame([(k, str(k)) for k in range(20)], "k long, a string")
+    found = compare_tables(rows, rows)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("k", 20, 20, 0, 0, 0), ("a", 20, 20, 0, 0, 0)}
+
+
 def test_claim_changes_alter_claims_and_summaries_only(spark):
     source = data_dir("odd")
     found = jobs.compare_mart_builds(spark, source).collect()
