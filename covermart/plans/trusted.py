@@ -18,7 +18,7 @@ from covermart.plans.quality import MART_CHECKS, STAGING_CHECKS
 from covermart.plans.quarantine import split_rows
 from covermart.plans.refresh import MARTS, STAGING, current_run, input_fingerprint, publish_run
 from covermart.plans.star import StagedStar, StarSchema
-from covermart.sources.publish import write_and_read, write_table
+from covermart.sources.publish import stored, write_and_read, write_table
 from covermart.sources.raw import read_claim_updates, read_claims_exports, table_path
 from covermart.sources.schemas import WAREHOUSE_SOURCES
 
@@ -36,7 +36,7 @@ def staged_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     exports = read_claims_exports(spark.read.parquet(table_path(source_dir, "raw_claims_csv")))
     claims = staging.stg_claims(star.raw.claims.unionByName(exports.drop("loss_description")))
     current = merge_claim_updates(claims, read_claim_updates(spark, source_dir))
-    return {name: getattr(star, name) for name in STAGING} | {"stg_claims": current}
+    return {name: getattr(star, name) for name in STAGING} | {"stg_claims": stored(current, "current-claims")}
 
 
 def row_rules(table: str, columns: list[str]) -> list[Check]:

@@ -100,3 +100,8 @@ def test_totals_add_up_to_the_accepted_rows(spark):
     policies = rows("staging/stg_policies")
     assert tuple(sums) == (policies, policies, policies, rows("staging/stg_claims"), rows("staging/stg_transactions"))
     assert policies > 0 and all(rows(f"marts/{name}") > 0 for name in MARTS)
+
+
+def test_current_claims_are_worked_out_once(spark, scratch):
+    claims = trusted.staged_sources(spark, _source(spark, scratch))["stg_claims"]
+    assert "Exchange" not in claims._jdf.queryExecution().executedPlan().toString()
