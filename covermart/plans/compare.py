@@ -42,14 +42,12 @@ def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
     shared = {"keys_before": F.col("old"), "keys_after": F.col("new"), "added_keys": F.expr("new and not old"), "removed_keys": F.expr("old and not new")}
     counts = keys.agg(*[F.count_if(condition).alias(name) for name, condition in shared.items()])
     differing = stored(keys.where("old and new and differs_0").select("key"), "differing-keys")
-    if differing.isEmpty():
-        changed = [F.lit(0).cast("bigint")] * len(columns)
-    else:
+    changed = [0] * len(columns)
+    if not differing.isEmpty():
         narrowed = [rows.join(differing, rows[columns[0]].eqNullSafe(differing["key"]), "left_semi") for rows in (before, after)]
         found = _per_key(*narrowed, [[c] for c in columns])
-        counts = counts.crossJoin(found.agg(*[F.count_if(f"differs_{k}").alias(f"changed_{k}") for k in range(len(columns))]))
-        changed = [F.col(f"changed_{k}") for k in range(len(columns))]
-    rows = [F.struct(F.lit(c).alias("column_name"), *shared, n.alias("changed_keys")) for c, n in zip(columns, changed)]
+        changed = found.agg(*[F.count_if(f"differs_{k}") for k in range(len(columns))]).first()
+    rows = [F.struct(F.lit(c).alias("column_name"), *shared, F.lit(n).cast("bigint").alias("changed_keys")) for c, n in zip(columns, changed)]
     return counts.select(F.inline(F.array(*rows)))
 
 
