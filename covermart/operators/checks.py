@@ -180,11 +180,11 @@ def _relationship_failures(
 ) -> DataFrame:
     """All relationship checks against one parent key in a single anti join.
 
-    The non-NULL child keys of every check are stacked with the check's index
-    and counted per (check, key) first, so a key held by a large share of the
-    child rows becomes one row per task before the shuffle. One anti join
-    against the parent's distinct keys leaves the orphan keys, whose row counts
-    are summed per check; each parent's keys are shuffled once.
+    The non-NULL child keys of every check are stacked and counted per key first,
+    with one count per check, so a key held by a large share of the child rows
+    becomes one row per task before the shuffle. One anti join against the parent's
+    distinct keys leaves the orphan keys, whose row counts are summed per check.
+    Both sides are grouped by the key they are joined on, so each is shuffled once.
     """
     children = _union(
         [
@@ -193,17 +193,12 @@ def _relationship_failures(
             .where(F.col("__key").isNotNull())
             for i, c in enumerate(checks)
         ]
-    ).groupBy("__check", "__key").agg(F.count(F.lit(1)).alias("__rows"))
+    ).groupBy("__key").agg(*[F.count_if(F.col("__check") == i).alias(f"__rows{i}") for i in range(len(checks))])
     parent_keys = (
         tables[parent].select(F.col(parent_field).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     )
     orphans = children.join(parent_keys, "__key", "left_anti")
-    counted = orphans.agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col("__check") == i, F.col("__rows"))), F.lit(0)).alias(f"f{i}")
-            for i in range(len(checks))
-        ]
-    )
+    counted = orphans.agg(*[F.coalesce(F.sum(f"__rows{i}"), F.lit(0)).alias(f"f{i}") for i in range(len(checks))])
     return _stack(counted, checks)
 
 

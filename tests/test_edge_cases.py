@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from covermart.operators import dims, facts, rollups, staging
+from covermart.operators.checks import Check, run_checks
 from covermart.plans import reports
 from covermart.plans.star import StarSchema
 from covermart.sources.raw import RawTables
@@ -234,3 +235,19 @@ def test_headline_metrics_on_empty_inputs_is_one_row(spark):
     rows = query_metrics(StarSchema(spark, raw(spark)), names).collect()
     assert len(rows) == 1
     assert tuple(rows[0]) == (0, None, 0, 0, None, None, None, None)
+
+
+def test_relationship_checks_shuffle_each_key_once(spark):
+    children = {"a": [1, 1, 2, 9, 9, None], "b": [9, 8, 3, None]}
+    tables = {name: spark.createDataFrame([(k,) for k in keys], "parent long") for name, keys in children.items()}
+    tables["p"] = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "id long")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = run_checks(spark, tables, [Check("", name, "relationships", "parent", "p", "id") for name in children])
+        assert {r.table_name: r.failures for r in found.collect()} == {"a": 2, "b": 2}
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        planned = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+        assert "SortMergeJoin" in plan and planned.count("hashpartitioning(") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
