@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covermart.llm.vocabulary import Vocabulary, read_vocabulary, symbols
-from covermart.llm.words import cut, slices, text_buffers
+from covermart.llm.words import SLICE_BYTES, cut
 
 # How the vocabulary splits a normalised text into words; a published constant of the format.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -31,18 +33,23 @@ _NEVER = 1 << 40
 
 
 class TrieEncoder:
-    """Encodes sets of distinct words (as byte symbols) with one vocabulary."""
+    """Encodes sets of distinct words (as byte symbols) with one vocabulary.
+
+    Tokens are kept by id: what is remembered of borders then holds no strings of its own.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.ids, self.merges, self.end = vocabulary.ids, vocabulary.merges, vocabulary.end
+        self.tokens, self.size = vocabulary.tokens, max(vocabulary.tokens) + 1
         self.tails = {t[k:] for t in self.ids for k in range(len(t))}
-        self.edges: dict[str, tuple[list, list] | None] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.edges: dict[int, tuple[list, list] | None] = {}
+        self.fits: dict[int, bool] = {}  # by left id * size + right id
 
-    def _edges(self, token: str) -> tuple[list, list] | None:
+    def _edges(self, own: int) -> tuple[list, list] | None:
         """The pieces at a token's left and right edge while it is built, each with the rank of the
         merge that takes it up. None for a token that no text is encoded to."""
-        if token not in self.edges:
+        if own not in self.edges:
+            token = self.tokens[own]
             stem = token.removesuffix(self.end) if self.end else token
             parts = [*stem[:-1], stem[-1:] + token[len(stem) :]]
             left, right = [], []
@@ -56,10 +63,10 @@ class TrieEncoder:
                     right.append((parts[-1], rank))
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
             whole = (token, _NEVER)
-            self.edges[token] = ([*left, whole], [*right, whole]) if parts == [token] else None
-        return self.edges[token]
+            self.edges[own] = ([*left, whole], [*right, whole]) if parts == [token] else None
+        return self.edges[own]
 
-    def _border(self, one: str, two: str) -> bool:
+    def _border(self, one: int, two: int) -> bool:
         """Whether no merge crosses the border between two tokens side by side."""
         before, after = self._edges(one), self._edges(two)
         if before is None or after is None:
@@ -77,32 +84,34 @@ class TrieEncoder:
             else:
                 j += 1
 
-    def _last(self, word: str, stop: int, end: str, stack: list[tuple[str, int]]) -> tuple[str, int]:
-        """The last token of the encoding of word[:stop] + end, and where it starts."""
+    def _last(self, word: str, stop: int, end: str, stack: list[tuple[int, int]]) -> tuple[int, int]:
+        """The last token's id in the encoding of word[:stop] + end, and where it starts."""
         ids, fits = self.ids, self.fits
         for start in range(stop - 1, -1, -1):
             token = word[start:stop] + end
             if token not in self.tails:  # nor does any longer token end like this
                 break
-            if token in ids:
+            own = ids.get(token)
+            if own is not None:
                 if not start:
-                    if self._edges(token):
-                        return token, 0
+                    if self._edges(own):
+                        return own, 0
                     continue
-                pair = stack[start][0], token
+                before = stack[start][0]
+                pair = before * self.size + own
                 fit = fits.get(pair)
                 if fit is None:
-                    fit = fits[pair] = self._border(*pair)
+                    fit = fits[pair] = self._border(before, own)
                 if fit:
-                    return token, start
+                    return own, start
         raise ValueError(f"the vocabulary has no token for {word[stop - 1 : stop]!r}")
 
-    def encode(self, words: list[str]) -> dict[str, list[str]]:
-        """The tokens of each word. Sorted words are their trie in depth-first order."""
+    def encode(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each word and its token ids. Sorted words are their trie in depth-first order."""
         if len(self.fits) > 2 * REMEMBERED:
             self.fits.clear()
-        encoded, before = {}, ""
-        stack = [("", 0)]  # stack[d]: the last token of the first d symbols
+        before = ""
+        stack = [(-1, 0)]  # stack[d]: the last token of the first d symbols
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, before):
@@ -117,9 +126,8 @@ class TrieEncoder:
             while at:
                 token, at = stack[at]
                 tokens.append(token)
-            encoded[word] = tokens[::-1]
+            yield word, tokens[::-1]
             before = word
-        return encoded
 
 
 def normalise(text: str) -> str:
@@ -129,42 +137,43 @@ def normalise(text: str) -> str:
     return text.lower()
 
 
-def _codec(content, text_col: str, make: Callable, fields: list[str], types: list[pa.DataType]) -> Callable:
+def _codec(content, text_col: str, remember: Callable, make: Callable, fields: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content.value)
         encoder, known = TrieEncoder(vocabulary), {}
         special = regex.compile("(" + ("|".join(map(regex.escape, vocabulary.special)) or r"(?!)") + ")")
-        marks = {t: (str(i), vocabulary.tokens[i], 1) for t, i in vocabulary.special.items()}
-        for batch in cut(batches, text_col):
-            texts = batch.column(text_col)
-            rows = []
-            for first, last in slices(text_buffers(texts)[0]):
-                found = []
-                for text in texts.slice(first, last - first).to_pylist():
-                    parts = special.split(text or "")
-                    found.append([w for k, p in enumerate(parts) for w in ([p] if k % 2 else WORDS.findall(normalise(p)))])
-                if len(known) > REMEMBERED or not known:
-                    known = dict(marks)
-                if new := set().union(*found) - known.keys():
-                    spelled = {symbols(w): w for w in new}
-                    for word, tokens in encoder.encode(list(spelled)).items():
-                        ids = [vocabulary.ids[t] for t in tokens]
-                        decoded = " ".join(vocabulary.tokens[i] for i in ids)
-                        known[spelled[word]] = " ".join(map(str, ids)), decoded, len(ids)
-                rows += [make([known[w] for w in own]) for own in found]
-            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]
+        marks = {t: remember([i], vocabulary.tokens) for t, i in vocabulary.special.items()}
+
+        def columns(texts: pa.Array) -> list[pa.Array]:
+            nonlocal known
+            found = []
+            for text in texts.to_pylist():
+                parts = special.split(text or "")
+                found.append([w for k, p in enumerate(parts) for w in ([p] if k % 2 else WORDS.findall(normalise(p)))])
+            if len(known) > REMEMBERED or not known:
+                known = dict(marks)
+            if new := set().union(*found) - known.keys():
+                spelled = {symbols(w): w for w in new}
+                for word, ids in encoder.encode(list(spelled)):
+                    known[spelled[word]] = remember(ids, vocabulary.tokens)
+            return make([[known[w] for w in own] for own in found], vocabulary.tokens)
+
+        for batch in cut(batches, text_col, SLICE_BYTES):
             own = [batch.column(k) for k in range(batch.num_columns)]
-            yield pa.RecordBatch.from_arrays([*own, *columns], batch.schema.names + fields)
+            yield pa.RecordBatch.from_arrays([*own, *columns(batch.column(text_col))], batch.schema.names + fields)
 
     return run
 
 
-def _run(docs: DataFrame, vocabulary: str, text_col: str, make: Callable, new: list[tuple[str, T.DataType, pa.DataType]]):
-    names = [n for n, _, _ in new]
+def _run(
+    docs: DataFrame, vocabulary: str, text_col: str, remember: Callable, make: Callable, new: list[tuple[str, T.DataType]]
+) -> DataFrame:
+    """Add columns ``new``: ``make`` builds them from what ``remember`` keeps of each word's token ids."""
+    names = [n for n, _ in new]
     keep = [c for c in docs.columns if c not in names]
     content = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t, _ in new])
-    return docs.select(*keep).mapInArrow(_codec(content, text_col, make, names, [t for _, _, t in new]), schema)
+    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t in new])
+    return docs.select(*keep).mapInArrow(_codec(content, text_col, remember, make, names), schema)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, *, text_col: str = "text", decode: bool = True) -> DataFrame:
@@ -178,12 +187,21 @@ def encode_texts(docs: DataFrame, vocabulary: str, *, text_col: str = "text", de
     With ``decode=False`` the decoded text is left out.
     """
 
-    def make(found):
-        ids = [int(i) for ids, _, _ in found for i in ids.split(" ")]
-        return (ids, " ".join(d for _, d, _ in found)) if decode else (ids,)
+    def remember(ids, tokens):
+        return array("i", ids).tobytes()
 
-    new = [("token_ids", T.ArrayType(T.IntegerType()), pa.list_(pa.int32())), ("decoded", T.StringType(), pa.string())]
-    return _run(docs, vocabulary, text_col, make, new if decode else new[:1])
+    def make(texts, tokens):
+        found = [b"".join(words) for words in texts]
+        edges = np.cumsum([0, *map(len, found)]) // array("i").itemsize
+        ids = np.frombuffer(b"".join(found), np.intc)
+        columns = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))]
+        if decode:
+            spelled = [" ".join([tokens[i] for i in memoryview(own).cast("i")]) for own in found]
+            columns.append(pa.array(spelled, pa.string()))
+        return columns
+
+    new = [("token_ids", T.ArrayType(T.IntegerType())), ("decoded", T.StringType())]
+    return _run(docs, vocabulary, text_col, remember, make, new if decode else new[:1])
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str, *, text_col: str = "text") -> DataFrame:
@@ -194,13 +212,18 @@ def encoding_digests(docs: DataFrame, vocabulary: str, *, text_col: str = "text"
     compared without storing every id.
     """
 
-    def make(found):
-        ids, decoded = " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
-        return sum([f[2] for f in found]), *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded))
+    def remember(ids, tokens):
+        return " ".join(map(str, ids)), " ".join([tokens[i] for i in ids]), len(ids)
+
+    def make(texts, tokens):
+        columns = [pa.array([sum([w[2] for w in words]) for words in texts], pa.int64())]
+        for k in (0, 1):
+            joined = (" ".join([w[k] for w in words]) for words in texts)
+            columns.append(pa.array([hashlib.sha256(x.encode()).hexdigest() for x in joined], pa.string()))
+        return columns
 
-    new = [("n_tokens", T.LongType(), pa.int64())]
-    new += [(n, T.StringType(), pa.string()) for n in ("ids_sha256", "decoded_sha256")]
-    return _run(docs, vocabulary, text_col, make, new)
+    new = [("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())]
+    return _run(docs, vocabulary, text_col, remember, make, new)
 
 
 def encoding_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from covermart.llm.bpe_codec import encode_texts, encoding_digests
@@ -61,3 +63,19 @@ def test_encodings_equal_the_library(docs):
         assert own.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert own.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
     assert encode_texts(docs.limit(0), content).count() == 0
+
+
+def test_encoding_holds_little_more_than_one_slice_of_texts(docs, monkeypatch):
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, encode, schema: encode)
+    encode = encode_texts(docs.select("text"), read_vocabulary("word_bpe_49k.json"), decode=False)
+    texts = ["zqxjkvwq " * 100_000] * 4
+    found = encode(pa.RecordBatch.from_pydict({"text": t}) for t in (["zqxjkvwq"], texts))
+    once = next(found).column("token_ids")[0].as_py()
+    tracemalloc.start()
+    try:
+        several = [ids.values for batch in found for ids in batch.column("token_ids")]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(ids) for ids in several] == [100_000 * len(once)] * 4
+    assert peak < 10 * sum(map(len, texts))
